@@ -11,6 +11,7 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from panelspark.functions.tdist import t_p_values, t_quantiles
@@ -35,13 +36,13 @@ def fit_line(df: DataFrame, by: list[str], x: str, y: str) -> DataFrame:
                       "sxx", "syy", "sxy", "mean_x", "mean_y")
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _t_p(t: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(t_p_values(t.to_numpy(dtype=float, na_value=float("nan")),
                                 dof.to_numpy(dtype=float, na_value=float("nan"))))
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _t_q975(dof: pd.Series) -> pd.Series:
     return pd.Series(t_quantiles(0.975, dof.to_numpy(dtype=float, na_value=float("nan"))))
 
