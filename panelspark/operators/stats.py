@@ -47,6 +47,42 @@ def row_mean(cols: list[str]):
     return safe_div(total, count), count
 
 
+def exact_median(df: DataFrame, col: str, accuracy: int = 10000) -> float | None:
+    """Exact median of the non-null values (mean of the two middle ones for an even
+    count), without gathering all values in one task.
+
+    An approximate quantile pass brackets the middle ranks (rank error at most
+    n/accuracy); one more pass counts the values below the bracket and returns the
+    distinct values inside it with their counts, about 4n/accuracy values at most
+    plus ties, from which the middle ones are picked exactly.
+    """
+    c = F.col(col)
+    vals = df.filter(c.isNotNull() & ~F.isnan(c.cast("double"))).select(c.cast("double").alias("v"))
+    eps = 2.0 / accuracy
+    st = vals.agg(F.count(F.lit(1)).alias("n"),
+                  F.percentile_approx("v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("q"),
+                  F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
+    n = st["n"]
+    if not n:
+        return None
+    ranks = [(n + 1) // 2, n // 2 + 1]          # 1-based ranks of the middle value(s)
+    lo, hi = st["q"]
+    for bounds in ((lo, hi), (st["lo"], st["hi"])):
+        below = vals.filter(F.col("v") < F.lit(bounds[0])).count()
+        inside = (vals.filter(F.col("v").between(bounds[0], bounds[1])).groupBy("v")
+                  .agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect())
+        total = below + sum(r["c"] for r in inside)
+        if below < ranks[0] and total >= ranks[1]:
+            picked, seen = [], below
+            for r in inside:
+                for k in ranks:
+                    if seen < k <= seen + r["c"]:
+                        picked.append(r["v"])
+                seen += r["c"]
+            return (picked[0] + picked[-1]) / 2.0
+    return None
+
+
 def median_split(df: DataFrame, col: str, out_col: str = "half", high: str = "high",
                  low: str = "low") -> DataFrame:
     """Label rows high if ``col >= exact median`` of the non-null values, else low.
@@ -54,10 +90,10 @@ def median_split(df: DataFrame, col: str, out_col: str = "half", high: str = "hi
     The exact median (mean of the two middle values for an even count) is taken
     over entities, and a NULL value falls to low.
     """
-    med = df.agg(F.median(col).alias("_median"))
-    out = attach_scalars(df, med)
-    return out.withColumn(out_col, F.when(F.col(col) >= F.col("_median"), F.lit(high))
-                          .otherwise(F.lit(low))).drop("_median")
+    med = exact_median(df, col)
+    if med is None:
+        return df.withColumn(out_col, F.lit(low))
+    return df.withColumn(out_col, F.when(F.col(col) >= F.lit(med), F.lit(high)).otherwise(F.lit(low)))
 
 
 def scale_to_max(df: DataFrame, col: str, top: float = 1.0, out_col: str = "scaled") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import safe_div
 from panelspark.operators.panel import base_to_late_change, latest_value, period_mean, rebase
 from panelspark.operators.stats import (
-    attach_scalars, line_fits, median_split, row_mean, scale_to_max, standardize, weighted_line,
+    attach_scalars, exact_median, line_fits, median_split, row_mean, scale_to_max, standardize, weighted_line,
 )
 from panelspark.plans.dates import (
     BASELINE_END, BASELINE_START, INDEX_START, LATE_END, LATE_START, REFERENCE_MONTH,
@@ -90,8 +90,8 @@ def like_for_like_change(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = (ch.join(sh, SERIES).join(F.broadcast(pc), "sector_name")
             .filter(F.col("change").isNotNull() & F.col("share_2021").isNotNull()
                     & F.col("pc1").isNotNull() & (F.col("base") != 0)))
-    office = attach_scalars(kept, kept.agg(F.median("share_2021").alias("_m"))) \
-        .filter(F.col("share_2021") >= F.col("_m")).drop("_m")
+    kept = kept.persist()
+    office = kept.filter(F.col("share_2021") >= F.lit(exact_median(kept, "share_2021")))
     grouped = median_split(office, "pc1", out_col="group")
     means = grouped.groupBy("group").agg(F.avg("change").alias("group_mean"))
     return grouped.join(F.broadcast(means), "group").select(

@@ -172,10 +172,10 @@ def series_alignment(spark: SparkSession, data_dir: str, names: list[str] | None
 
 
 def default_pairs(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
-    """Every quote symbol (x) against every monthly statistical series (y)."""
+    """Every quote symbol (x) against every statistical series, monthly or daily (y)."""
     syms = [r[0] for r in read_table(spark, data_dir, "quotes").select("symbol").distinct()
             .orderBy("symbol").collect()]
-    ids = [r[0] for r in read_table(spark, data_dir, "series_obs").filter(F.col("freq") == "M")
+    ids = [r[0] for r in read_table(spark, data_dir, "series_obs")
            .select("series_id").distinct().orderBy("series_id").collect()]
     return list(product(syms, ids))
 

@@ -97,10 +97,15 @@ def run_posting_stream(spark: SparkSession, source_dir: str, state_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        out = _append_days(batch, POSTING_KEY, batch_id, paths["days"])
-        if monthly:
-            touched = out.select("sector_name", "region", "variant", "month").distinct()
-            _refresh_months(spark, touched, paths["days"], paths["months"], batch_id)
+        batch.persist()
+        try:
+            _append_days(batch, POSTING_KEY, batch_id, paths["days"])
+            if monthly:
+                touched = batch.select("sector_name", "region", "variant",
+                                       month_start("obs_date").alias("month")).distinct()
+                _refresh_months(spark, touched, paths["days"], paths["months"], batch_id)
+        finally:
+            batch.unpersist()
 
     q = (_stream(spark, source_dir, "posting_index", files_per_batch, glob).writeStream
          .foreachBatch(handle).option("checkpointLocation", paths["checkpoint"]).start())
@@ -157,51 +162,65 @@ def _day_bounds(day: dt.date) -> tuple:
     return F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(start + 86_400_000_000))
 
 
-def refresh_day(deliveries: DataFrame, day: dt.date) -> DataFrame:
-    """Monthly cells touched by deliveries on UTC day ``day``, recomputed over all
-    deliveries up to the end of that day."""
-    lo, hi = _day_bounds(day)
-    upto = deliveries.filter(F.col("published_at") < hi)
-    touched = (upto.filter(F.col("published_at") >= lo)
-               .select("sector_name", "region", "variant", month_start("obs_date").alias("month"))
-               .distinct())
-    rows = upto.withColumn("month", month_start("obs_date")) \
-        .join(touched, MONTH_KEY, "left_semi")
-    cur = latest_per_key(rows, POSTING_KEY, "published_at", ["value"]) \
-        .withColumn("value", nan_to_null("value"))
-    cells = monthly_panel(cur, ["sector_name", "region", "variant"], "obs_date", "value")
-    return (touched.join(cells, MONTH_KEY, "left")
-            .select(*MONTH_KEY, "value", F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days")))
-
+def _store_paths(store_dir: str) -> dict:
+    return {"days": f"{store_dir}/days", "months": f"{store_dir}/months"}
 
-def apply_daily_refresh(spark: SparkSession, deliveries: DataFrame, day: dt.date,
-                        store_dir: str) -> DataFrame:
-    """Merge one delivery day's changed months into the stored monthly table.
 
-    The refreshed cells are appended under the day's partition (overwriting that
-    partition only, so rerunning a day is idempotent) and the last processed day
-    is recorded. Returns the refreshed cells.
-    """
-    fresh = refresh_day(deliveries, day)
-    (fresh.withColumn("as_of", F.lit(day)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(f"{store_dir}/months"))
+def _write_marker(spark: SparkSession, store_dir: str, day: dt.date) -> None:
     marker = {"last_day": day.isoformat()}
     if "://" not in store_dir or store_dir.startswith("file:"):
         local = store_dir[len("file:"):] if store_dir.startswith("file:") else store_dir
+        os.makedirs(local, exist_ok=True)
         with open(os.path.join(local, "last_day.json"), "w") as fh:
             json.dump(marker, fh)
     else:
         spark.createDataFrame([marker]).coalesce(1).write.mode("overwrite").json(f"{store_dir}/last_day")
-    return fresh
+
+
+def load_store(spark: SparkSession, deliveries: DataFrame, day: dt.date, store_dir: str) -> None:
+    """Bulk-load everything delivered before UTC day ``day`` into a new store: the
+    day changelog (partitioned by month) and the monthly table built from it."""
+    lo, _ = _day_bounds(day)
+    paths = _store_paths(store_dir)
+    bid = day.toordinal() - 1
+    _append_days(deliveries.filter(F.col("published_at") < lo), POSTING_KEY, bid, paths["days"])
+    cur = read_current(spark, paths["days"], POSTING_KEY)
+    cells = monthly_panel(cur, ["sector_name", "region", "variant"], "obs_date", "value")
+    cells.withColumn("batch_id", F.lit(bid)).write.mode("append").parquet(paths["months"])
+    _write_marker(spark, store_dir, day - dt.timedelta(days=1))
+
+
+def apply_daily_refresh(spark: SparkSession, deliveries: DataFrame, day: dt.date,
+                        store_dir: str) -> DataFrame:
+    """Merge one UTC delivery day into the store and return the months it changed.
+
+    Only the day's deliveries are read (the delivery-time filter reaches the scan);
+    they are upserted into the day changelog, and only the (series, variant, month)
+    cells they touch are recomputed, reading just those month partitions. Rerunning
+    a day appends the same entries again and changes nothing. Returns the refreshed
+    cells that still hold a value.
+    """
+    lo, hi = _day_bounds(day)
+    paths = _store_paths(store_dir)
+    bid = day.toordinal()
+    todays = deliveries.filter((F.col("published_at") >= lo) & (F.col("published_at") < hi))
+    _append_days(todays, POSTING_KEY, bid, paths["days"])
+    touched = todays.select("sector_name", "region", "variant",
+                            month_start("obs_date").alias("month")).distinct()
+    if touched.isEmpty():
+        _write_marker(spark, store_dir, day)
+        return spark.createDataFrame([], "sector_name string, region string, variant string, "
+                                         "month date, value double, n_days long")
+    _refresh_months(spark, touched, paths["days"], paths["months"], bid)
+    _write_marker(spark, store_dir, day)
+    fresh = spark.read.parquet(paths["months"]).filter(F.col("batch_id") == bid)
+    return (fresh.filter(F.col("n_days") > 0).dropDuplicates(MONTH_KEY)
+            .select(*MONTH_KEY, "value", "n_days"))
 
 
 def read_refreshed_months(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored monthly table: the latest refresh of every cell, empty cells dropped."""
-    log = spark.read.parquet(f"{store_dir}/months")
-    best = F.max(F.struct(F.col("as_of").alias("d"), F.col("value").alias("v"), F.col("n_days").alias("n")))
-    cur = log.groupBy(*MONTH_KEY).agg(best.alias("_c"))
-    return (cur.filter(F.col("_c.n") > 0)
-            .select(*MONTH_KEY, F.col("_c.v").alias("value"), F.col("_c.n").alias("n_days")))
+    return read_monthly(spark, _store_paths(store_dir)["months"])
 
 
 def last_delivery_day(deliveries: DataFrame) -> dt.date:
@@ -210,11 +229,15 @@ def last_delivery_day(deliveries: DataFrame) -> dt.date:
 
 def posting_daily_refresh(spark: SparkSession, data_dir: str, day: dt.date | None = None,
                           store_dir: str | None = None) -> DataFrame:
-    """Monthly cells changed by one day's deliveries (the latest day by default),
-    computed over everything delivered up to the end of that day, and merged into
-    the stored monthly table."""
+    """Monthly cells changed by one UTC day's deliveries (the latest day by default),
+    computed over everything delivered up to the end of that day.
+
+    With ``store_dir`` the day is merged into that maintained store; without one, a
+    new store is first loaded with everything delivered before the day.
+    """
     deliveries = read_table(spark, data_dir, "posting_index")
     day = day or last_delivery_day(deliveries)
-    store_dir = store_dir or fresh_dir(spark, "posting_refresh")
-    apply_daily_refresh(spark, deliveries, day, store_dir)
-    return spark.read.parquet(f"{store_dir}/months").filter(F.col("as_of") == F.lit(day)).drop("as_of")
+    if store_dir is None:
+        store_dir = fresh_dir(spark, "posting_refresh")
+        load_store(spark, deliveries, day, store_dir)
+    return apply_daily_refresh(spark, deliveries, day, store_dir)

@@ -131,3 +131,13 @@ def test_first_component_matches_eigen_and_is_scale_free(spark):
     scaled = df.withColumn("b", df.b * 1000)
     got2, share2 = first_component(scaled, ["k"], COLS, "a")
     np.testing.assert_allclose(got2.toPandas().set_index("k").pc1.loc[full.k].to_numpy(), pc, atol=1e-10)
+
+
+def test_exact_median_matches_numpy(spark):
+    from panelspark.operators.stats import exact_median
+    rng = np.random.default_rng(9)
+    for n, acc in [(1, 10000), (2, 10000), (101, 10000), (1000, 50), (2000, 10)]:
+        v = np.round(rng.normal(size=n), 1)        # rounding makes ties
+        df = spark.createDataFrame([(float(x),) for x in v] + [(None,)], "v double")
+        assert abs(exact_median(df, "v", accuracy=acc) - float(np.median(v))) < 1e-12
+    assert exact_median(spark.createDataFrame([(None,)], "v double"), "v") is None

@@ -85,3 +85,16 @@ def test_daily_refresh_in_order_equals_full_run(spark):
     cols = st.MONTH_KEY + ["value", "n_days"]
     assert _rows(got, cols) == _rows(want.select(*cols), cols)
     assert not [r for r in got.collect() if r.variant == "sa"]   # the month that became empty is gone
+
+
+def test_refresh_of_last_day_from_loaded_store(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    deliveries = read_table(spark, odd, "posting_index")
+    day = st.last_delivery_day(deliveries)
+    got = st.posting_daily_refresh(spark, odd, day)
+    cur = current_postings(deliveries)
+    want = monthly_panel(cur, SERIES + ["variant"], "obs_date", "value")
+    cols = st.MONTH_KEY + ["value", "n_days"]
+    touched = {tuple(str(x) for x in r) for r in got.select(*st.MONTH_KEY).collect()}
+    assert touched
+    assert _rows(got, cols) == [r for r in _rows(want.select(*cols), cols) if r[:4] in touched]
