@@ -1,9 +1,10 @@
 """Current-row selection: the latest delivery per key, and upserts.
 
-Both reduce to one hash aggregation keyed by the business key, with the
-maximum of ``struct(order_col, payload...)`` as the aggregate. Spark combines
-map-side before the shuffle, so a key with many revisions costs no more than
-one with a single delivery, and the result does not depend on row order.
+Both reduce to one hash aggregation keyed by the business key, with
+``max_by(payload, order_col)`` and ``max(order_col)`` as the aggregates (fixed-width
+buffers, so Spark uses a code-generated hash aggregate rather than sorting).
+Spark combines map-side before the shuffle, so a key with many revisions costs no
+more than one with a single delivery, and the result does not depend on row order.
 """
 
 from __future__ import annotations
@@ -19,11 +20,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str,
     Rows that tie on ``order_col`` must be copies (the delivery feeds promise
     this), so the choice is deterministic; exact repeats count once.
     """
-    best = F.max(F.struct(F.col(order_col).alias("_o"),
-                          *[F.col(c).alias(f"_p{i}") for i, c in enumerate(payload)]))
-    out = df.groupBy(*keys).agg(best.alias("_best"))
-    return out.select(*keys, *[F.col(f"_best._p{i}").alias(c) for i, c in enumerate(payload)],
-                      F.col("_best._o").alias(order_col))
+    return df.groupBy(*keys).agg(*[F.max_by(c, order_col).alias(c) for c in payload],
+                                 F.max(order_col).alias(order_col))
 
 
 def upsert_latest(current: DataFrame, incoming: DataFrame, keys: list[str],

@@ -28,8 +28,13 @@ def _release(folder: str, batches: list) -> None:
         frame.to_parquet(os.path.join(folder, name), index=False)
 
 
+def _fmt(x):
+    # means summed in a different order may differ in the last bits
+    return f"{x:.10g}" if isinstance(x, float) else str(x)
+
+
 def _rows(df, cols):
-    return sorted(tuple(str(x) for x in r) for r in df.select(*cols).collect())
+    return sorted(tuple(_fmt(x) for x in r) for r in df.select(*cols).collect())
 
 
 def test_posting_stream_resumes_and_matches_batch(spark, data_root):
