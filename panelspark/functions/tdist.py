@@ -1,4 +1,4 @@
-"""Student t tail probabilities and quantiles, vectorised with NumPy.
+"""Student t and F tail probabilities and t quantiles.
 
 Spark SQL has no t distribution, so these run inside Arrow-batched pandas UDFs
 on coefficient rows only (a handful of rows per fitted model). The regularised
@@ -58,6 +58,15 @@ def t_two_sided_p(t: float, df: float) -> float:
     return betainc(df / 2.0, 0.5, df / (df + t * t))
 
 
+def f_sf(f: float, d1: float, d2: float) -> float:
+    """P(F > f) for the F distribution with (d1, d2) degrees of freedom."""
+    if f is None or not np.isfinite(f) or d1 <= 0 or d2 <= 0:
+        return float("nan")
+    if f <= 0:
+        return 1.0
+    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+
+
 def t_quantile(p: float, df: float) -> float:
     """Quantile of Student t (p in (0.5, 1)), by bisection on the tail."""
     if df is None or df <= 0:

@@ -89,6 +89,7 @@ class FixedEffectsFit:
     normal: np.ndarray             # entity-demeaned X'X (q x q)
     rhs: np.ndarray                # entity-demeaned X'y (q x k)
     yy: np.ndarray                 # entity-demeaned y'y (k)
+    cov: list | None = None        # clustered covariance of all slopes, per outcome
 
     def ssr_of(self, idx: list[int]) -> np.ndarray:
         """SSR of the model restricted to the columns ``idx`` (same rows)."""
@@ -289,10 +290,14 @@ def fit_fixed_effects(rows: DataFrame, entity: list[str], period: str, xs: list[
             else:
                 raise ValueError(f"unknown correction {correction!r}")
             se = np.zeros((q, k))
+            cov = []
             for l in range(k):
                 v = c * h_inv @ meat[l] @ h_inv
+                cov.append(v)
                 se[:, l] = np.sqrt(np.clip(np.diag(v), 0, None))
+        else:
+            cov = None
         return FixedEffectsFit(design.names, beta, se, n_obs, n_ent, len(periods), k_params,
-                               ssr, yy, design, m, b, yy)
+                               ssr, yy, design, m, b, yy, cov)
     finally:
         cells.unpersist()

@@ -82,3 +82,67 @@ def line_inference(fit: DataFrame, by: list[str]) -> DataFrame:
         (t_slope * t_slope).alias("f"), "loglik",
         (-2 * F.col("loglik") + 4).alias("aic"),
         (-2 * F.col("loglik") + 2 * F.log(nd)).alias("bic"))
+
+
+def _skew_z(s, n):
+    """D'Agostino's normal approximation for the sample skewness (column expression)."""
+    y = s * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
+    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = -1 + F.sqrt(2 * (beta2 - 1))
+    delta = 1 / F.sqrt(0.5 * F.log(w2))
+    alpha = F.sqrt(2 / (w2 - 1))
+    y = F.when(y == 0, F.lit(1.0)).otherwise(y)
+    return delta * F.log(y / alpha + F.sqrt((y / alpha) * (y / alpha) + 1))
+
+
+def _kurt_z(b2, n):
+    """Anscombe and Glynn's normal approximation for the sample kurtosis (column expression)."""
+    e = 3.0 * (n - 1) / (n + 1)
+    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
+    x = (b2 - e) / F.sqrt(varb2)
+    sb1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + F.sqrt(1 + 4.0 / (sb1 * sb1)))
+    term1 = 1 - 2 / (9.0 * a)
+    denom = 1 + x * F.sqrt(2 / (a - 4.0))
+    term2 = F.signum(denom) * F.pow((1 - 2 / a) / F.abs(denom), F.lit(1.0 / 3))
+    return (term1 - term2) / F.sqrt(2 / (9.0 * a))
+
+
+def residual_diagnostics(rows: DataFrame, fit: DataFrame, by: list[str], time: str,
+                         x: str, y: str) -> DataFrame:
+    """Residual checks for each fitted line, one row per group.
+
+    Durbin-Watson (residuals in time order: a window partitioned by group, whose
+    size is the group's own series length), skewness and kurtosis of residuals
+    (moment estimators; kurtosis not in excess), Jarque-Bera and the omnibus
+    normality statistic with their chi-squared(2) tail probabilities, and the
+    condition number of [1, x]'[1, x].
+    """
+    from pyspark.sql.window import Window
+
+    params = fit.select(*by, "intercept", "slope")
+    r = (rows.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+         .join(F.broadcast(params), by)
+         .filter(F.col("slope").isNotNull())
+         .withColumn("_e", F.col(y) - F.col("intercept") - F.col("slope") * F.col(x)))
+    w = Window.partitionBy(*by).orderBy(time)
+    r = r.withColumn("_de", F.col("_e") - F.lag("_e").over(w))
+    agg = r.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("_de") * F.col("_de")).alias("_sdd"),
+        F.sum(F.col("_e") * F.col("_e")).alias("_see"), F.skewness("_e").alias("skew"),
+        (F.kurtosis("_e") + 3).alias("kurtosis"), F.sum(x).alias("_sx"),
+        F.sum(F.col(x) * F.col(x)).alias("_sxx"))
+    n = F.col("n").cast("double")
+    jb = n / 6 * (F.col("skew") * F.col("skew")
+                  + (F.col("kurtosis") - 3) * (F.col("kurtosis") - 3) / 4)
+    zs, zk = _skew_z(F.col("skew"), n), _kurt_z(F.col("kurtosis"), n)
+    k2 = zs * zs + zk * zk
+    tr = n + F.col("_sxx")
+    det = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
+    disc = F.sqrt(F.greatest(tr * tr / 4 - det, F.lit(0.0)))
+    cond = F.sqrt(F.try_divide(tr / 2 + disc, tr / 2 - disc))
+    return agg.select(*by, F.col("n").cast("long"),
+                      F.try_divide(F.col("_sdd"), F.col("_see")).alias("durbin_watson"),
+                      "skew", "kurtosis", jb.alias("jarque_bera"), F.exp(-jb / 2).alias("jb_p"),
+                      F.when(n >= 8, k2).alias("omnibus"), F.when(n >= 8, F.exp(-k2 / 2)).alias("omnibus_p"),
+                      cond.alias("condition_number"))

@@ -16,12 +16,16 @@ Results are coefficient-sized tables.
 from __future__ import annotations
 
 import datetime as dt
+import math
+
+import numpy as np
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from panelspark.functions.columns import safe_log
+from panelspark.functions.tdist import f_sf
 from panelspark.operators.absorb import fit_fixed_effects
 from panelspark.operators.stats import row_mean, standardize
 from panelspark.plans.dates import PANEL_START, REFERENCE_MONTH, SHARE_PANEL_END
@@ -82,6 +86,47 @@ def posting_twfe(spark: SparkSession, data_dir: str, model_path: str | None = No
     return out
 
 
+def posting_twfe_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit statistics of the base two-way fixed-effects model, one row.
+
+    ``r2`` compares with series and week effects alone (the variation the slope
+    can explain); ``r2_within`` with series effects alone. ``f`` is the classical
+    test of the slope, ``f_robust`` its Wald form with the clustered covariance,
+    and ``f_pool`` tests the series and week effects jointly against pooled least
+    squares of value on post with an intercept (numerator degrees of freedom:
+    series + weeks - 2). p-values use the F distribution with N - K residual
+    degrees of freedom.
+    """
+    rows = treatment_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit = _twfe_fit(rows, ["post"])
+        pooled = rows.agg(F.regr_syy("value", "post").alias("syy"),
+                          F.regr_sxy("value", "post").alias("sxy"),
+                          F.regr_sxx("value", "post").alias("sxx")).collect()[0]
+    finally:
+        rows.unpersist()
+    ssr = float(fit.ssr[0])
+    ssr_effects = float(fit.ssr_of([i for i, n in enumerate(fit.names) if n.startswith("period:")])[0])
+    ssr_pooled = float(pooled.syy - (pooled.sxy ** 2 / pooled.sxx if pooled.sxx else 0.0))
+    p, n, k = 1, fit.n, fit.k_params
+    dfr = n - k
+    r2 = 1.0 - ssr / ssr_effects if ssr_effects > 0 else None
+    f = (r2 / p) / ((1 - r2) / dfr) if r2 is not None and r2 < 1 else None
+    beta = fit.coef[:p, 0]
+    f_rob = float(beta @ np.linalg.solve(fit.cov[0][:p, :p], beta) / p)
+    df_pool = fit.n_entities + fit.n_periods - 2
+    f_pool = ((ssr_pooled - ssr) / df_pool) / (ssr / dfr)
+    loglik = -n / 2 * (math.log(2 * math.pi * ssr / n) + 1)
+    row = (n, fit.n_entities, fit.n_periods, k, r2,
+           float(1 - ssr / fit.tss_within[0]), loglik, f, f_sf(f, p, dfr) if f is not None else None,
+           f_rob, f_sf(f_rob, p, dfr), f_pool, f_sf(f_pool, df_pool, dfr), p, dfr)
+    return spark.createDataFrame(
+        [tuple(float(v) if isinstance(v, (float, np.floating)) else v for v in row)],
+        "n long, n_series long, n_weeks long, k_params long, r2 double, r2_within double, "
+        "loglik double, f double, f_p double, f_robust double, f_robust_p double, f_pool double, "
+        "f_pool_p double, df_model long, df_resid long")
+
+
 def posting_twfe_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full model: post, exposure x and post*x, on rows with x defined; restricted:
     the base model on all its rows. One row per regressor with partial R-squared."""

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from panelspark.functions.columns import (
     month_start, parse_decimal, parse_grouped_long, parse_grouped_number, safe_div,
 )
-from panelspark.operators.ols import fit_line, line_inference
+from panelspark.operators.ols import fit_line, line_inference, residual_diagnostics
 from panelspark.operators.panel import latest_value, month_spine
 from panelspark.plans.dates import OLS_CUTOFF
 from panelspark.session import fresh_dir
@@ -226,6 +226,17 @@ def pre_cutoff_ols_inference(spark: SparkSession, data_dir: str, pairs=None,
     return line_inference(fit_pairs(spark, data_dir, pairs, cutoff), ["x_name", "y_name"])
 
 
+def pre_cutoff_ols_diagnostics(spark: SparkSession, data_dir: str, pairs=None,
+                               cutoff=OLS_CUTOFF) -> DataFrame:
+    """Residual diagnostics of each pre-cutoff line: Durbin-Watson, skewness,
+    kurtosis, Jarque-Bera, omnibus normality test and condition number."""
+    pairs = pairs if pairs is not None else default_pairs(spark, data_dir)
+    pv = paired_values(spark, monthly_values(spark, data_dir), pairs) \
+        .filter(F.col("month") < F.lit(cutoff))
+    fit = fit_line(pv, ["x_name", "y_name"], "x_value", "y_value")
+    return residual_diagnostics(pv, fit, ["x_name", "y_name"], "month", "x_value", "y_value")
+
+
 def series_calibration(spark: SparkSession, data_dir: str, pairs=None,
                        model_path: str | None = None) -> DataFrame:
     """Each pair's y restated in x units by inverting the stored line, over all months.

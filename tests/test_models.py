@@ -51,3 +51,28 @@ def test_path_summary_and_bands(spark, sf01):
     assert abs(s.post_mean - es[es.month > "2022-11"].beta.mean()) < 1e-12
     b = models.event_study_bands(spark, sf01).toPandas().sort_values("month")
     np.testing.assert_allclose(b.upper - b.beta, 1.96 * es.sort_values("month").se.to_numpy(), atol=1e-12)
+
+
+def test_twfe_fit_stats_match_dense(spark, sf01):
+    from panelspark.functions.tdist import f_sf
+    rows = treatment_rows(spark, sf01).toPandas()
+    ent = ["sector_name", "region"]
+    full = dense_fit(rows, ent, "iso_week", ["post"], "value", correction="panel")
+    effects = dense_fit(rows, ent, "iso_week", [], "value", correction="panel")
+    X = np.column_stack([np.ones(len(rows)), rows.post.to_numpy(float)])
+    e = rows.value.to_numpy() - X @ np.linalg.lstsq(X, rows.value.to_numpy(), rcond=None)[0]
+    got = models.posting_twfe_fit_stats(spark, sf01).collect()[0]
+    ssr, n, k = full[3], full[4], full[5]
+    assert got.n == n and got.k_params == k and got.df_resid == n - k
+    assert abs(got.r2 - (1 - ssr / effects[3])) < 1e-9
+    assert abs(got.f_robust - (full[1][0] / full[2][0]) ** 2) < 1e-6
+    groups = rows[ent].drop_duplicates().shape[0] + rows.iso_week.nunique() - 2
+    f_pool = ((e @ e - ssr) / groups) / (ssr / (n - k))
+    assert abs(got.f_pool - f_pool) / f_pool < 1e-9
+    assert abs(f_sf(4.964602743, 1, 10) - 0.05) < 1e-8
+
+
+def test_twfe_exposure_partial_r2_uses_both_samples(spark, sf01):
+    out = models.posting_twfe_exposure(spark, sf01).toPandas()
+    assert list(out.regressor) == ["post", "x", "post_x"]
+    assert out.partial_r2.nunique() == 1

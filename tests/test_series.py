@@ -78,3 +78,39 @@ def test_stored_model_round_trip(spark, sf01, tmp_path):
     c = cal[cal.y_name == "JO000M00000"]
     np.testing.assert_allclose(c.y_in_x_units, (c.y_value - row.intercept) / row.slope)
     assert len(fit) == 2
+
+
+def test_residual_diagnostics_match_numpy(spark):
+    from panelspark.operators.ols import residual_diagnostics
+    rng = np.random.default_rng(12)
+    n = 60
+    x = np.cumsum(rng.normal(size=n)) + 50
+    y = 2.0 + 0.5 * x + rng.standard_t(5, size=n)
+    pdf = pd.DataFrame({"g": "p", "t": np.arange(n), "x": x, "y": y}).sample(frac=1, random_state=1)
+    df = spark.createDataFrame(pdf)
+    fit = fit_line(df, ["g"], "x", "y")
+    d = residual_diagnostics(df, fit, ["g"], "t", "x", "y").collect()[0]
+    b, a = np.polyfit(x, y, 1)
+    e = y - a - b * x
+    m2, m3, m4 = (e ** 2).mean(), (e ** 3).mean(), (e ** 4).mean()
+    skew, kurt = m3 / m2 ** 1.5, m4 / m2 ** 2
+    assert abs(d.durbin_watson - np.sum(np.diff(e) ** 2) / np.sum(e ** 2)) < 1e-9
+    assert abs(d.skew - skew) < 1e-9 and abs(d.kurtosis - kurt) < 1e-9
+    jb = n / 6 * (skew ** 2 + (kurt - 3) ** 2 / 4)
+    assert abs(d.jarque_bera - jb) < 1e-8 and abs(d.jb_p - math.exp(-jb / 2)) < 1e-12
+    X = np.column_stack([np.ones(n), x])
+    ev = np.linalg.eigvalsh(X.T @ X)
+    assert abs(d.condition_number - math.sqrt(ev[-1] / ev[0])) / d.condition_number < 1e-6
+    # omnibus: D'Agostino skewness and Anscombe-Glynn kurtosis approximations
+    yv = skew * math.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
+    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = -1 + math.sqrt(2 * (beta2 - 1))
+    zs = 1 / math.sqrt(0.5 * math.log(w2)) * math.asinh(yv / math.sqrt(2 / (w2 - 1)))
+    e3 = 3.0 * (n - 1) / (n + 1)
+    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    xk = (kurt - e3) / math.sqrt(varb2)
+    sb1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    aa = 6.0 + 8.0 / sb1 * (2.0 / sb1 + math.sqrt(1 + 4.0 / sb1 ** 2))
+    den = 1 + xk * math.sqrt(2 / (aa - 4.0))
+    zk = ((1 - 2 / (9 * aa)) - np.sign(den) * ((1 - 2 / aa) / abs(den)) ** (1 / 3)) / math.sqrt(2 / (9 * aa))
+    assert abs(d.omnibus - (zs ** 2 + zk ** 2)) < 1e-8
