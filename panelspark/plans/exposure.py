@@ -12,7 +12,8 @@ from panelspark.operators.stats import (
     weighted_covariance, weighted_rollup,
 )
 from panelspark.plans.occupations import (
-    SOURCES, occupation_score_matrix, occupation_weights, sector_code_mapping,
+    OCCUPATION_WEIGHTS_SQL, SCORE_MATRIX_SQL, SECTOR_MAPPING_SQL, SOURCES,
+    occupation_score_matrix, occupation_weights, sector_code_mapping,
 )
 from panelspark.sources.tables import read_table
 
@@ -109,3 +110,44 @@ def unscored_panel_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return (j.filter(F.col("_p").isNull() | F.col("_e").isNull())
             .select("sector_name", F.when(F.col("_e").isNull(), F.lit("no_score"))
                     .otherwise(F.lit("no_postings")).alias("side")))
+
+
+def _weighted_sql(s: str) -> str:
+    both = f"{s} IS NOT NULL AND weight IS NOT NULL"
+    return (f"sum({s} * weight) FILTER (WHERE {both}) / "
+            f"nullif(sum(weight) FILTER (WHERE {both}), 0) AS {s}")
+
+
+WEIGHTED_SCORES_SQL = f"""
+WITH m AS ({SCORE_MATRIX_SQL}), w AS ({OCCUPATION_WEIGHTS_SQL}), s AS ({SECTOR_MAPPING_SQL}),
+r AS (SELECT s.sector_name, m.*, w.tot_emp AS weight
+      FROM m JOIN w USING (occ_code) JOIN s USING (occ_code))
+SELECT sector_name, {', '.join(_weighted_sql(s) for s in SOURCES)},
+       coalesce(sum(weight), 0)::DOUBLE AS weight
+FROM r GROUP BY sector_name
+"""
+
+STANDARDIZE_SQL = f"""
+SELECT sector_name, {', '.join(
+    f"({s} - avg({s}) OVER ()) / nullif(stddev_samp({s}) OVER (), 0) AS z_{s}" for s in SOURCES)}
+FROM ({WEIGHTED_SCORES_SQL})
+"""
+
+COMPOSITE_MEAN_SQL = f"""
+SELECT sector_name,
+       ({' + '.join(f"coalesce(z_{s}, 0)" for s in SOURCES)}) /
+       nullif({' + '.join(f"(z_{s} IS NOT NULL)::INT" for s in SOURCES)}, 0) AS composite,
+       ({' + '.join(f"(z_{s} IS NOT NULL)::INT" for s in SOURCES)})::INTEGER AS n_measures
+FROM ({STANDARDIZE_SQL})
+"""
+
+CORRELATION_MATRIX_SQL = "WITH t AS (" + WEIGHTED_SCORES_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS measure_a, '{b}' AS measure_b, regr_count({b}, {a}) AS n,
+       CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0
+            THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS r
+FROM t""" for a in SOURCES for b in SOURCES)
+
+WEIGHT_SCALING_SQL = f"""
+SELECT sector_name, weight, weight / nullif(max(weight) OVER (), 0) * 1.0 AS scaled
+FROM ({WEIGHTED_SCORES_SQL})
+"""

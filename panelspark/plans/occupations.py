@@ -224,3 +224,19 @@ SELECT o.old_code, coalesce(p.n_targets, 0) AS n_targets,
             WHEN p.target = o.old_code THEN 'same' ELSE 'renumbered' END AS kind
 FROM o LEFT JOIN p USING (old_code)
 """
+
+
+RULE_OVERLAP_SQL = """
+WITH c AS (SELECT DISTINCT occ_code FROM employment WHERE o_group = 'detailed' AND naics = '000000'),
+m AS (SELECT c.occ_code,
+             EXISTS (SELECT 1 FROM sector_rules r WHERE r.kind = 'exact' AND r.pattern = c.occ_code) AS has_exact,
+             (SELECT max(length(r.pattern)) FROM sector_rules r
+              WHERE r.kind = 'prefix' AND length(r.pattern) IN (2, 3, 4, 5)
+                AND r.pattern = substr(c.occ_code, 1, length(r.pattern)))::INTEGER AS longest_prefix
+      FROM c)
+SELECT m.occ_code, m.has_exact, m.longest_prefix,
+       CASE WHEN m.has_exact THEN 'exact' WHEN m.longest_prefix IS NOT NULL THEN 'prefix'
+            ELSE 'default' END AS decided_by,
+       s.sector_name
+FROM m JOIN (""" + SECTOR_MAPPING_SQL + """) s USING (occ_code)
+"""

@@ -4,6 +4,7 @@ same tables."""
 import pytest
 
 from panelspark.plans import deliveries as d
+from panelspark.plans import exposure as e
 from panelspark.plans import occupations as o
 from panelspark.plans import postings as p
 from panelspark.plans import series as s
@@ -41,6 +42,12 @@ CASES = [
     (o.sector_code_mapping, o.SECTOR_MAPPING_SQL, ["occ_code"]),
     (o.sector_code_counts, o.SECTOR_CODE_COUNTS_SQL, ["sector_name"]),
     (o.crosswalk_change_types, o.CROSSWALK_CHANGE_TYPES_SQL, ["old_code"]),
+    (e.sector_weighted_scores, e.WEIGHTED_SCORES_SQL, ["sector_name"]),
+    (e.exposure_standardize, e.STANDARDIZE_SQL, ["sector_name"]),
+    (e.exposure_composite_mean, e.COMPOSITE_MEAN_SQL, ["sector_name"]),
+    (e.exposure_correlation_matrix, e.CORRELATION_MATRIX_SQL, ["measure_a", "measure_b"]),
+    (e.exposure_weight_scaling, e.WEIGHT_SCALING_SQL, ["sector_name"]),
+    (o.sector_rule_overlap_audit, o.RULE_OVERLAP_SQL, ["occ_code"]),
     (st.posting_stream_current, d.CURRENT_POSTINGS_SQL, ["sector_name", "region", "variant", "obs_date"]),
     (st.posting_stream_monthly, p.MONTHLY_PANEL_SQL, ["sector_name", "region", "variant", "month"]),
 ]
