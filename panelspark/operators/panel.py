@@ -107,3 +107,37 @@ def latest_value(df: DataFrame, key: list[str], time_col: str, value_col: str) -
            .agg(F.max(F.struct(F.col(time_col).alias("t"), F.col(value_col).alias("v")))
                 .alias("_l")))
     return out.select(*key, F.col("_l.t").alias(time_col), F.col("_l.v").alias(value_col))
+
+
+def resample_monthly(df: DataFrame, keys: list[str], date_col: str, value_col: str,
+                     out_value: str = "value", count_col: str = "n_days") -> DataFrame:
+    """Monthly mean per key on a complete month spine.
+
+    Every month from a key's first to its last dated row is present; a month with
+    no non-null value has a NULL mean. ``count_col`` counts distinct days with a
+    value.
+    """
+    v = F.col(value_col)
+    m = df.withColumn("month", month_start(date_col))
+    cells = m.groupBy(*keys, "month").agg(
+        F.avg(v).alias(out_value),
+        F.count_distinct(F.when(v.isNotNull(), F.col(date_col))).alias(count_col))
+    bounds = cells.groupBy(*keys).agg(F.min("month").alias("first_month"),
+                                      F.max("month").alias("last_month"))
+    return (month_spine(bounds, keys).join(cells, keys + ["month"], "left")
+            .select(*keys, "month", out_value,
+                    F.coalesce(count_col, F.lit(0)).cast("long").alias(count_col)))
+
+
+def join_panels(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of two panels on their entity and period keys."""
+    return a.join(b, keys, "inner")
+
+
+def period_domain(panel: DataFrame, col: str, exclude=None) -> list:
+    """Sorted distinct periods of a panel, without ``exclude``. The list is as long
+    as the calendar span, not the data."""
+    rows = panel.select(col).distinct()
+    if exclude is not None:
+        rows = rows.filter(F.col(col) != F.lit(exclude))
+    return [r[0] for r in rows.orderBy(col).collect()]

@@ -251,3 +251,17 @@ def weighted_rollup(df: DataFrame, key: list[str], measures: list[str], weight:
                              F.sum(F.when(both, w))).alias(m))
     aggs.append(F.coalesce(F.sum(w), F.lit(0.0)).alias(weight))
     return df.groupBy(*key).agg(*aggs)
+
+
+def weighted_mean(df: DataFrame, x: str, w: str, by: list[str] | None = None,
+                  out_col: str = "weighted_mean") -> DataFrame:
+    """``sum(w x) / sum(w)`` per group over rows where x and w are both non-null."""
+    rows = df.filter(F.col(x).isNotNull() & F.col(w).isNotNull())
+    agg = safe_div(F.sum(F.col(w) * F.col(x)), F.sum(F.col(w))).alias(out_col)
+    return rows.groupBy(*(by or [])).agg(agg)
+
+
+def confidence_band(df: DataFrame, beta: str = "beta", se: str = "se", z: float = 1.96) -> DataFrame:
+    """Adds ``lower = beta - z se`` and ``upper = beta + z se`` (NULL with a NULL se)."""
+    return (df.withColumn("lower", F.col(beta) - F.lit(z) * F.col(se))
+            .withColumn("upper", F.col(beta) + F.lit(z) * F.col(se)))

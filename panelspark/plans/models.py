@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from panelspark.functions.columns import safe_log
 from panelspark.functions.tdist import f_sf
 from panelspark.operators.absorb import fit_fixed_effects
-from panelspark.operators.stats import row_mean, standardize
+from panelspark.operators.stats import confidence_band, row_mean, standardize
 from panelspark.plans.dates import PANEL_START, REFERENCE_MONTH, SHARE_PANEL_END
 from panelspark.plans.exposure import SOURCES, sector_exposure_index
 from panelspark.plans.postings import (
@@ -182,8 +182,7 @@ def exposure_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_study_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% band around each event-study coefficient."""
     es = exposure_event_study(spark, data_dir)
-    return es.select("month", "beta", (F.col("beta") - Z95 * F.col("se")).alias("lower"),
-                     (F.col("beta") + Z95 * F.col("se")).alias("upper"))
+    return confidence_band(es, "beta", "se", Z95).select("month", "beta", "lower", "upper")
 
 
 def event_path_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from panelspark.functions.columns import (
     month_start, parse_decimal, parse_grouped_long, parse_grouped_number, safe_div,
 )
 from panelspark.operators.ols import fit_line, line_inference, residual_diagnostics
-from panelspark.operators.panel import latest_value, month_spine
+from panelspark.operators.panel import latest_value, month_spine, resample_monthly
 from panelspark.plans.dates import OLS_CUTOFF
 from panelspark.session import fresh_dir
 from panelspark.sources.store import load_model, save_model
@@ -98,15 +98,7 @@ def daily_series_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = read_table(spark, data_dir, "series_obs").filter(F.col("freq") == "D")
     pct = parse_decimal("value") * F.when(F.col("units") == "fraction", F.lit(100.0)).otherwise(1.0)
-    s = s.withColumn("_v", pct).withColumn("month", month_start("observation_date"))
-    cells = s.groupBy("series_id", "month").agg(
-        F.avg("_v").alias("value"),
-        F.count_distinct(F.when(F.col("_v").isNotNull(), F.col("observation_date"))).alias("n_days"))
-    bounds = cells.groupBy("series_id").agg(F.min("month").alias("first_month"),
-                                            F.max("month").alias("last_month"))
-    return (month_spine(bounds, ["series_id"]).join(cells, ["series_id", "month"], "left")
-            .select("series_id", "month", "value",
-                    F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days")))
+    return resample_monthly(s.withColumn("_v", pct), ["series_id"], "observation_date", "_v")
 
 
 DAILY_MONTHLY_SQL = """
