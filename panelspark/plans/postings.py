@@ -19,6 +19,7 @@ from panelspark.plans.dates import (
     BASELINE_END, BASELINE_START, EVENT_DATE, LATE_END, LATE_START, REFERENCE_MONTH,
 )
 from panelspark.plans.deliveries import current_postings, current_shares
+from panelspark.session import materialize
 from panelspark.sources.tables import read_table
 
 SERIES = ["sector_name", "region"]
@@ -34,9 +35,17 @@ def shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_shares(read_table(spark, data_dir, "remote_share"))
 
 
-def posting_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean of the non-null current values per series, variant and month (observed cells)."""
-    return monthly_panel(postings(spark, data_dir), SERIES + ["variant"], "obs_date", "value")
+def posting_monthly_panel(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Mean of the non-null current values per series, variant and month (observed cells).
+
+    With ``store_path`` the cell table is written there (partitioned by variant)
+    and returned from storage, for reuse by later models.
+    """
+    cells = monthly_panel(postings(spark, data_dir), SERIES + ["variant"], "obs_date", "value")
+    if store_path:
+        stored = materialize(spark, cells, "posting_monthly_panel", store_path, ["variant"])
+        return stored.select(*SERIES, "variant", "month", "value", "n_days")
+    return cells
 
 
 MONTHLY_PANEL_SQL = """

@@ -61,3 +61,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
         return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
     import uuid
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df, name: str, path: str | None = None,
+                partition_by: list[str] | None = None):
+    """Write a DataFrame as Parquet (under the shared state folder unless ``path``
+    is given) and return it read back, cutting its lineage: later jobs that reuse
+    it do not recompute it, and a lost executor does not send them back to the
+    raw inputs."""
+    path = path or fresh_dir(spark, name) + "/table"
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return spark.read.parquet(path)

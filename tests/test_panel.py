@@ -60,3 +60,11 @@ def test_latest_per_key_is_order_free_and_idempotent(spark):
     cur = latest_per_key(df, ["k"], "p", ["v"])
     again = upsert_latest(cur, df, ["k"], "p", ["v"])
     assert sorted(map(tuple, again.select("k", "p").collect())) == sorted(map(tuple, cur.select("k", "p").collect()))
+
+
+def test_stored_monthly_panel_round_trip(spark, sf001, tmp_path):
+    from panelspark.plans.postings import posting_monthly_panel
+    direct = posting_monthly_panel(spark, sf001)
+    stored = posting_monthly_panel(spark, sf001, store_path=str(tmp_path / "cells"))
+    assert stored.columns == direct.columns
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
