@@ -122,7 +122,7 @@ def residual_diagnostics(rows: DataFrame, fit: DataFrame, by: list[str], time: s
 
     params = fit.select(*by, "intercept", "slope")
     r = (rows.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-         .join(F.broadcast(params), by)
+         .join(F.broadcast(params), by)  # one row per fitted group
          .filter(F.col("slope").isNotNull())
          .withColumn("_e", F.col(y) - F.col("intercept") - F.col("slope") * F.col(x)))
     w = Window.partitionBy(*by).orderBy(time)

@@ -156,6 +156,7 @@ def weighted_covariance(df: DataFrame, measures: list[str], weight: str) -> Data
         (F.sum(F.col(weight) * F.col("b")) / F.sum(weight)).alias("mb"))
     w = F.col(weight)
     da, db = F.col("a") - F.col("ma"), F.col("b") - F.col("mb")
+    # one row per pair of measures
     cen = (long.join(F.broadcast(means), keys).groupBy(*keys)
            .agg(F.first("n").alias("n"), F.first("sw").alias("sw"),
                 F.sum(w * da * db).alias("cab"), F.sum(w * da * da).alias("caa"),
@@ -181,6 +182,7 @@ def histogram(df: DataFrame, measures: list[str], bins: int = 10) -> DataFrame:
             .filter(F.col("v").isNotNull()))
     rng = long.groupBy("measure").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
+    # one row per measure
     binned = (long.join(F.broadcast(rng), "measure")
               .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
                   F.least(F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins)

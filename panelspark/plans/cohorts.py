@@ -31,6 +31,7 @@ def group_index(rebased: DataFrame, groups: DataFrame) -> DataFrame:
     ``groups`` is (sector_name, group_label, weight). idx is NULL when a member
     series lacks a rebased value that month or the weights sum to 0.
     """
+    # one row per sector; sectors come from the rule table, which does not grow with the panel
     j = rebased.join(F.broadcast(groups), "sector_name")
     w, r = F.col("weight"), F.col("rebased")
     agg = j.groupBy("group_label", "month").agg(
@@ -87,6 +88,7 @@ def like_for_like_change(spark: SparkSession, data_dir: str) -> DataFrame:
     sh = period_mean(remote_share_monthly_panel(spark, data_dir), SERIES, "month", "share",
                      BASELINE_START, BASELINE_END, out_col="share_2021")
     pc = sector_exposure_index(spark, data_dir).select("sector_name", "pc1")
+    # pc holds one row per sector (bounded by the rule table)
     kept = (ch.join(sh, SERIES).join(F.broadcast(pc), "sector_name")
             .filter(F.col("change").isNotNull() & F.col("share_2021").isNotNull()
                     & F.col("pc1").isNotNull() & (F.col("base") != 0)))
@@ -94,6 +96,7 @@ def like_for_like_change(spark: SparkSession, data_dir: str) -> DataFrame:
     office = kept.filter(F.col("share_2021") >= F.lit(exact_median(kept, "share_2021")))
     grouped = median_split(office, "pc1", out_col="group")
     means = grouped.groupBy("group").agg(F.avg("change").alias("group_mean"))
+    # two group means
     return grouped.join(F.broadcast(means), "group").select(
         *SERIES, "change", "share_2021", "pc1", "group", "group_mean")
 

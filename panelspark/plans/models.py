@@ -48,6 +48,7 @@ def regime_rows(rows: DataFrame, index: DataFrame) -> DataFrame:
     z-scored over the panel rows (sample sd); ``x = z(pre source) * (1 - post) +
     mean of the non-null post-regime z-scores * post``, NULL if either part is.
     """
+    # the index holds one row per sector (bounded by the rule table)
     scored = rows.join(F.broadcast(index.select("sector_name", *SOURCES)), "sector_name", "left")
     z = standardize(scored, SOURCES)
     m, _ = row_mean([f"z_{s}" for s in POST_REGIME_SOURCES])
@@ -152,6 +153,7 @@ def event_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = sa_monthly(spark, data_dir).filter(F.col("month") >= F.lit(PANEL_START))
     pc = sector_exposure_index(spark, data_dir).filter(F.col("pc1").isNotNull()) \
         .select("sector_name", "pc1")
+    # pc holds one row per sector (bounded by the rule table)
     return (cells.join(F.broadcast(pc), "sector_name")
             .filter(F.col("value") > 0).withColumn("y", safe_log("value")))
 
@@ -214,7 +216,7 @@ def triple_difference_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("sector_name", "pc1")
     cells = (p.join(s, SERIES + ["month"])
              .filter(F.col("month").between(F.lit(PANEL_START), F.lit(SHARE_PANEL_END)))
-             .join(F.broadcast(pc), "sector_name"))
+             .join(F.broadcast(pc), "sector_name"))  # one row per sector
     cells = decompose_share(cells)
     defined = (F.col("log_onsite").isNotNull() & F.col("log_remote").isNotNull()
                & F.col("gap").isNotNull())

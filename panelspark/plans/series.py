@@ -7,7 +7,6 @@ join of that long table to a (name, month) grid, never one join per series.
 
 from __future__ import annotations
 
-import datetime as dt
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -242,6 +241,7 @@ def series_calibration(spark: SparkSession, data_dir: str, pairs=None,
     params = load_model(spark, model_path, FIT_SCHEMA).select("x_name", "y_name", "intercept", "slope")
     use_pairs = pairs if pairs is not None else [tuple(r) for r in params.select("x_name", "y_name").collect()]
     pv = paired_values(spark, monthly_values(spark, data_dir), use_pairs)
+    # one parameter row per requested pair: bounded by the pair list
     out = pv.join(F.broadcast(params), ["x_name", "y_name"], "left")
     return out.select("x_name", "y_name", "month", "x_value", "y_value",
                       safe_div(F.col("y_value") - F.col("intercept"),
