@@ -12,8 +12,8 @@ from panelspark.operators.stats import (
     weighted_covariance, weighted_rollup,
 )
 from panelspark.plans.occupations import (
-    OCCUPATION_WEIGHTS_SQL, SCORE_MATRIX_SQL, SECTOR_MAPPING_SQL, SOURCES,
-    occupation_score_matrix, occupation_weights, sector_code_mapping,
+    OCCUPATION_WEIGHTS_SQL, SCORE_MATRIX_SQL, SECTOR_MAPPING_SQL, SOURCES, label_codes,
+    occupation_score_matrix, occupation_weights,
 )
 from panelspark.sources.tables import read_table
 
@@ -26,8 +26,7 @@ def sector_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     sector's total weight."""
     m = occupation_score_matrix(spark, data_dir)
     w = occupation_weights(spark, data_dir).select("occ_code", F.col("tot_emp").alias("weight"))
-    sec = sector_code_mapping(spark, data_dir).select("occ_code", "sector_name")
-    rows = m.join(w, "occ_code").join(sec, "occ_code")
+    rows = label_codes(spark, data_dir, m.join(w, "occ_code"))
     return weighted_rollup(rows, ["sector_name"], SOURCES, "weight")
 
 

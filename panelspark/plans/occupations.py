@@ -77,18 +77,22 @@ FROM exposure_scores WHERE source = 'task_rating' GROUP BY ALL
 
 
 def harmonised_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long table (source, occ_code, score): one row per source and new code."""
+    """Long table (source, occ_code, score): one row per source and new code.
+
+    One scan of the scores and one join to the distinct crosswalk pairs: old-system
+    codes take every new code they map to (or keep their own), fine task codes are
+    cut to seven characters, new-system codes stay as they are; then one mean per
+    source and code.
+    """
     scores = read_table(spark, data_dir, "exposure_scores")
-    xw = read_table(spark, data_dir, "code_crosswalk")
-    old = scores.filter(F.col("source").isin(OLD_CODE_SOURCES))
-    xw_d = xw.select("code_from", "code_to").distinct()
-    old_new = (old.join(xw_d, old["occ_code"] == xw_d["code_from"], "left")
-               .select("source", F.coalesce("code_to", "occ_code").alias("occ_code"), "score"))
-    fine = (scores.filter(F.col("source") == FINE_CODE_SOURCE)
-            .select("source", F.substring("occ_code", 1, 7).alias("occ_code"), "score"))
-    new = scores.filter(F.col("source").isin(NEW_CODE_SOURCES)).select("source", "occ_code", "score")
-    return (old_new.unionByName(fine).unionByName(new)
-            .groupBy("source", "occ_code").agg(F.avg("score").alias("score")))
+    xw = read_table(spark, data_dir, "code_crosswalk").select("code_from", "code_to").distinct()
+    is_old = F.col("source").isin(OLD_CODE_SOURCES)
+    paired = scores.join(xw, is_old & (scores["occ_code"] == xw["code_from"]), "left")
+    code = (F.when(is_old, F.coalesce(F.col("code_to"), F.col("occ_code")))
+            .when(F.col("source") == FINE_CODE_SOURCE, F.substring("occ_code", 1, 7))
+            .otherwise(F.col("occ_code")))
+    return (paired.filter(F.col("source").isin(SOURCES))
+            .groupBy("source", code.alias("occ_code")).agg(F.avg("score").alias("score")))
 
 
 HARMONISED_SCORES_SQL = """
@@ -140,6 +144,12 @@ def national_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _national_detailed(spark, data_dir).select("occ_code", "occ_title").distinct()
 
 
+def label_codes(spark: SparkSession, data_dir: str, codes: DataFrame) -> DataFrame:
+    """Add the sector label to a frame of national detailed codes (``occ_code``)."""
+    rules = read_table(spark, data_dir, "sector_rules")
+    return classify_codes(codes, rules, DEFAULT_SECTOR)
+
+
 def sector_code_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each national detailed code labelled with a sector: exact rule, else the
     longest prefix rule, else the default label. Store it with ``write_table``."""
