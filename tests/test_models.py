@@ -1,6 +1,7 @@
 """Model jobs on the sf0.01 tables against dense regressions of the same rows."""
 
 import numpy as np
+import pytest
 
 from panelspark.plans import models
 from panelspark.plans.dates import REFERENCE_MONTH
@@ -8,7 +9,9 @@ from panelspark.plans.postings import treatment_rows
 from tests.dense import dense_fit
 
 
-def test_event_study_matches_dense(spark, sf01):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_event_study_matches_dense(spark, data_root, scale):
+    sf01 = f"{data_root}/{scale}"
     cells = models.event_cells(spark, sf01).toPandas()
     names, beta, se, ssr, n, k = dense_fit(cells, ["sector_name", "region"], "month", [], "y",
                                            exposure="pc1", ref=REFERENCE_MONTH)
@@ -30,7 +33,9 @@ def test_partial_r2_matches_dense(spark, sf01):
     assert abs(got.partial_r2 - (restricted[3] - full[3]) / restricted[3]) < 1e-10
 
 
-def test_twfe_matches_dense(spark, sf01):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_twfe_matches_dense(spark, data_root, scale):
+    sf01 = f"{data_root}/{scale}"
     rows = treatment_rows(spark, sf01).toPandas()
     names, beta, se, ssr, n, k = dense_fit(rows, ["sector_name", "region"], "iso_week", ["post"],
                                            "value", correction="panel")
