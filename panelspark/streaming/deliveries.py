@@ -52,6 +52,17 @@ def read_current(spark: SparkSession, changelog: str, keys: list[str], months=No
     return latest_per_key(log, keys, "published_at", ["value"])
 
 
+def compact_changelog(spark: SparkSession, changelog: str, keys: list[str], out_path: str,
+                      batch_id: int) -> DataFrame:
+    """Write the current rows of a day changelog as a new changelog holding one entry
+    per key (partitioned by month), so reads stop scanning superseded entries.
+    Later batches append to ``out_path``; the old folder is left in place."""
+    cur = read_current(spark, changelog, keys)
+    out = cur.withColumn("month", month_start("obs_date")).withColumn("batch_id", F.lit(batch_id))
+    out.write.mode("overwrite").partitionBy("month").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def read_monthly(spark: SparkSession, changelog: str) -> DataFrame:
     """Current monthly table from a monthly changelog (latest batch per cell)."""
     log = spark.read.parquet(changelog)

@@ -103,3 +103,16 @@ def test_refresh_of_last_day_from_loaded_store(spark, data_root):
     touched = {tuple(str(x) for x in r) for r in got.select(*st.MONTH_KEY).collect()}
     assert touched
     assert _rows(got, cols) == [r for r in _rows(want.select(*cols), cols) if r[:4] in touched]
+
+
+def test_compacted_changelog_reads_the_same(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    src, names = _split(odd, "posting_index", 2)
+    _release(src, names)
+    paths = st.run_posting_stream(spark, src, tempfile.mkdtemp(prefix="stream-state-"),
+                                  glob="part-*.parquet", monthly=False)
+    out = tempfile.mkdtemp(prefix="compact-") + "/days"
+    st.compact_changelog(spark, paths["days"], POSTING_KEY, out, batch_id=10)
+    cols = POSTING_KEY + ["value", "published_at"]
+    assert _rows(st.read_current(spark, out, POSTING_KEY), cols) == \
+        _rows(st.read_current(spark, paths["days"], POSTING_KEY), cols)
