@@ -25,13 +25,45 @@ from panelspark.sources.tables import read_table
 SERIES = ["sector_name", "region"]
 
 
-def postings(spark: SparkSession, data_dir: str, variant: str | None = None) -> DataFrame:
-    """Current posting rows, optionally of one variant."""
+# Session settings naming stored current tables (written by ``store_current``).
+# When set, jobs read them instead of re-deriving current rows from all deliveries.
+CURRENT_POSTINGS_CONF = "panelspark.current.posting_index"
+CURRENT_SHARES_CONF = "panelspark.current.remote_share"
+
+
+def store_current(spark: SparkSession, data_dir: str, posting_path: str,
+                  share_path: str | None = None) -> None:
+    """Write the current posting (and share) tables once, partitioned by variant and
+    month of the day observed, and point the session at them."""
     cur = current_postings(read_table(spark, data_dir, "posting_index"))
+    (cur.withColumn("month", F.trunc("obs_date", "month")).write.mode("overwrite")
+     .partitionBy("variant", "month").parquet(posting_path))
+    spark.conf.set(CURRENT_POSTINGS_CONF, posting_path)
+    if share_path:
+        sh = current_shares(read_table(spark, data_dir, "remote_share"))
+        (sh.withColumn("month", F.trunc("obs_date", "month")).write.mode("overwrite")
+         .partitionBy("month").parquet(share_path))
+        spark.conf.set(CURRENT_SHARES_CONF, share_path)
+
+
+def postings(spark: SparkSession, data_dir: str, variant: str | None = None) -> DataFrame:
+    """Current posting rows, optionally of one variant (from the stored current
+    table when the session names one)."""
+    stored = spark.conf.get(CURRENT_POSTINGS_CONF, None)
+    if stored:
+        cur = spark.read.parquet(stored).select(
+            "sector_name", "region", "variant", "obs_date", "value", "published_at")
+    else:
+        cur = current_postings(read_table(spark, data_dir, "posting_index"))
     return cur if variant is None else cur.filter(F.col("variant") == variant)
 
 
 def shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current remote-share rows (from the stored table when the session names one)."""
+    stored = spark.conf.get(CURRENT_SHARES_CONF, None)
+    if stored:
+        return spark.read.parquet(stored).select(
+            "sector_name", "region", "obs_date", "value", "in_range", "published_at")
     return current_shares(read_table(spark, data_dir, "remote_share"))
 
 

@@ -68,3 +68,21 @@ def test_stored_monthly_panel_round_trip(spark, sf001, tmp_path):
     stored = posting_monthly_panel(spark, sf001, store_path=str(tmp_path / "cells"))
     assert stored.columns == direct.columns
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_jobs_read_the_stored_current_table(spark, sf001, tmp_path):
+    from panelspark.plans import postings as p
+    before = sorted(map(tuple, p.posting_pre_post_change(spark, sf001).collect()))
+    p.store_current(spark, sf001, str(tmp_path / "cur"), str(tmp_path / "shares"))
+    try:
+        after = sorted(map(tuple, p.posting_pre_post_change(spark, sf001).collect()))
+        plan = p.postings(spark, sf001, "raw").filter("obs_date >= date'2022-01-01'")._jdf \
+            .queryExecution().executedPlan().toString()
+        assert "PartitionFilters" in plan and "variant" in plan
+        shares_now = p.remote_share_monthly_panel(spark, sf001).count()
+    finally:
+        spark.conf.unset(p.CURRENT_POSTINGS_CONF)
+        spark.conf.unset(p.CURRENT_SHARES_CONF)
+    assert [r[:2] for r in after] == [r[:2] for r in before]
+    assert all(abs(a[4] - b[4]) < 1e-9 for a, b in zip(after, before) if a[4] is not None)
+    assert shares_now == p.remote_share_monthly_panel(spark, sf001).count()
