@@ -14,8 +14,10 @@ from panelspark.operators.stats import (
 from panelspark.plans.dates import (
     BASELINE_END, BASELINE_START, INDEX_START, LATE_END, LATE_START, REFERENCE_MONTH,
 )
-from panelspark.plans.exposure import MEASURES, SOURCES, sector_exposure_index
-from panelspark.plans.postings import SERIES, remote_share_monthly_panel, sa_monthly, sector_changes
+from panelspark.plans.exposure import MEASURES, SOURCES, WEIGHTED_SCORES_SQL, sector_exposure_index
+from panelspark.plans.postings import (
+    SECTOR_PRE_POST_CHANGE_SQL, SERIES, remote_share_monthly_panel, sa_monthly, sector_changes,
+)
 
 
 def rebased_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +143,37 @@ def change_vs_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_line_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line of the sector change on each exposure measure, with r, r2 and x range."""
     return line_fits(change_exposure_rows(spark, data_dir), "pct_change", MEASURES)
+
+
+def _z_sql(s: str) -> str:
+    return f"({s} - avg({s}) OVER ()) / nullif(stddev_samp({s}) OVER (), 0) AS z_{s}"
+
+
+CHANGE_VS_EXPOSURE_SQL = f"""
+WITH c AS ({SECTOR_PRE_POST_CHANGE_SQL}),
+j AS (SELECT c.sector_name, c.pct_change, e.* EXCLUDE (sector_name)
+      FROM c JOIN ({WEIGHTED_SCORES_SQL}) e USING (sector_name) WHERE c.pct_change IS NOT NULL),
+z AS (SELECT pct_change, weight / nullif(max(weight) OVER (), 0) AS w, {', '.join(_z_sql(s) for s in SOURCES)} FROM j),
+m AS (SELECT pct_change AS y, w,
+             ({' + '.join(f"coalesce(z_{s}, 0)" for s in SOURCES)}) /
+             nullif({' + '.join(f"(z_{s} IS NOT NULL)::INT" for s in SOURCES)}, 0) AS x
+      FROM z),
+u AS (SELECT * FROM m WHERE x IS NOT NULL AND w > 0),
+wm AS (SELECT sum(w * x) / sum(w) AS mx, sum(w * y) / sum(w) AS my,
+              sum(w * w * x) / sum(w * w) AS mx2, sum(w * w * y) / sum(w * w) AS my2 FROM u),
+s AS (SELECT count(*) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy,
+             avg(x) AS ax, avg(y) AS ay,
+             sum(w * (x - mx) * (y - my)) AS cxy, sum(w * (x - mx) * (x - mx)) AS cxx,
+             sum(w * (y - my) * (y - my)) AS cyy,
+             sum(w * w * (x - mx2) * (y - my2)) AS c2xy, sum(w * w * (x - mx2) * (x - mx2)) AS c2xx,
+             any_value(mx2) AS mx2, any_value(my2) AS my2
+      FROM u, wm)
+SELECT n,
+       CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS r,
+       CASE WHEN cxx > 0 AND cyy > 0 THEN cxy / sqrt(cxx * cyy) END AS r_weighted,
+       CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope,
+       CASE WHEN n >= 2 AND sxx > 0 THEN ay - sxy / sxx * ax END AS intercept,
+       CASE WHEN c2xx > 0 THEN c2xy / c2xx END AS slope_w2,
+       CASE WHEN c2xx > 0 THEN my2 - c2xy / c2xx * mx2 END AS intercept_w2
+FROM s
+"""

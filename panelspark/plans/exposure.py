@@ -150,3 +150,14 @@ WEIGHT_SCALING_SQL = f"""
 SELECT sector_name, weight, weight / nullif(max(weight) OVER (), 0) * 1.0 AS scaled
 FROM ({WEIGHTED_SCORES_SQL})
 """
+
+
+UNSCORED_SECTORS_SQL = f"""
+WITH p AS (SELECT DISTINCT sector_name FROM posting_index),
+e AS (SELECT sector_name FROM ({WEIGHTED_SCORES_SQL})
+      WHERE {' AND '.join(f"{s} IS NOT NULL" for s in SOURCES)})
+SELECT coalesce(p.sector_name, e.sector_name) AS sector_name,
+       CASE WHEN e.sector_name IS NULL THEN 'no_score' ELSE 'no_postings' END AS side
+FROM p FULL JOIN e ON p.sector_name = e.sector_name
+WHERE p.sector_name IS NULL OR e.sector_name IS NULL
+"""

@@ -305,3 +305,38 @@ SELECT series_id, observation_date, count(*) AS n_rows, count(DISTINCT value) AS
        count(DISTINCT value) > 1 AS conflict
 FROM series_obs WHERE freq = 'M' GROUP BY ALL HAVING count(*) > 1
 """
+
+
+SERIES_ALIGNMENT_SQL = f"""
+WITH v AS ({MONTHLY_VALUES_SQL}),
+m AS (SELECT DISTINCT month FROM v), n AS (SELECT DISTINCT name FROM v)
+SELECT m.month, n.name, v.value FROM m CROSS JOIN n LEFT JOIN v USING (month, name)
+"""
+
+_PAIRED_SQL = f"""
+v AS ({MONTHLY_VALUES_SQL}),
+p AS (SELECT s.symbol AS x_name, i.series_id AS y_name
+      FROM (SELECT DISTINCT symbol FROM quotes) s CROSS JOIN (SELECT DISTINCT series_id FROM series_obs) i),
+pv AS (SELECT p.x_name, p.y_name, x.month, x.value AS x_value, y.value AS y_value
+       FROM p JOIN v x ON x.name = p.x_name JOIN v y ON y.name = p.y_name AND y.month = x.month
+       WHERE x.value IS NOT NULL AND y.value IS NOT NULL)"""
+
+PRE_CUTOFF_OLS_SQL = f"""
+WITH {_PAIRED_SQL},
+f AS (SELECT x_name, y_name, count(*) AS n, regr_sxx(y_value, x_value) AS sxx,
+             regr_syy(y_value, x_value) AS syy, regr_sxy(y_value, x_value) AS sxy,
+             avg(x_value) AS mx, avg(y_value) AS my
+      FROM pv WHERE month < DATE '2020-03-01' GROUP BY ALL)
+SELECT p.x_name, p.y_name, coalesce(f.n, 0) AS n,
+       CASE WHEN f.n >= 2 AND f.sxx > 0 THEN f.my - f.sxy / f.sxx * f.mx END AS intercept,
+       CASE WHEN f.n >= 2 AND f.sxx > 0 THEN f.sxy / f.sxx END AS slope,
+       CASE WHEN f.n >= 2 AND f.sxx > 0 AND f.syy > 0 THEN f.sxy * f.sxy / (f.sxx * f.syy) END AS r2
+FROM p LEFT JOIN f USING (x_name, y_name)
+"""
+
+SERIES_CALIBRATION_SQL = f"""
+WITH {_PAIRED_SQL}, fit AS ({PRE_CUTOFF_OLS_SQL})
+SELECT pv.x_name, pv.y_name, pv.month, pv.x_value, pv.y_value,
+       CASE WHEN fit.slope <> 0 THEN (pv.y_value - fit.intercept) / fit.slope END AS y_in_x_units
+FROM pv JOIN fit USING (x_name, y_name)
+"""

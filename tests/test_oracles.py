@@ -3,6 +3,7 @@ same tables."""
 
 import pytest
 
+from panelspark.plans import cohorts as c
 from panelspark.plans import deliveries as d
 from panelspark.plans import exposure as e
 from panelspark.plans import occupations as o
@@ -48,6 +49,11 @@ CASES = [
     (e.exposure_correlation_matrix, e.CORRELATION_MATRIX_SQL, ["measure_a", "measure_b"]),
     (e.exposure_weight_scaling, e.WEIGHT_SCALING_SQL, ["sector_name"]),
     (o.sector_rule_overlap_audit, o.RULE_OVERLAP_SQL, ["occ_code"]),
+    (s.series_alignment, s.SERIES_ALIGNMENT_SQL, ["month", "name"]),
+    (s.pre_cutoff_ols, s.PRE_CUTOFF_OLS_SQL, ["x_name", "y_name"]),
+    (s.series_calibration, s.SERIES_CALIBRATION_SQL, ["x_name", "y_name", "month"]),
+    (c.change_vs_exposure, c.CHANGE_VS_EXPOSURE_SQL, None),
+    (e.unscored_panel_sectors, e.UNSCORED_SECTORS_SQL, ["sector_name"]),
     (st.posting_stream_current, d.CURRENT_POSTINGS_SQL, ["sector_name", "region", "variant", "obs_date"]),
     (st.posting_stream_monthly, p.MONTHLY_PANEL_SQL, ["sector_name", "region", "variant", "month"]),
 ]
