@@ -16,12 +16,17 @@ from panelspark.functions.columns import safe_div
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row.
+    """Attach the columns of a one-row aggregate to every row, as typed literals.
 
-    ``one_row`` must be a global aggregate (exactly one row), so broadcasting it
-    is bounded whatever the data size.
+    ``one_row`` must be a global aggregate (exactly one row): its values are
+    fetched (a few scalars) and become constants of the plan, so no join is needed.
     """
-    return df.join(F.broadcast(one_row), how="inner")
+    rows = one_row.collect()
+    if len(rows) != 1:
+        raise ValueError("attach_scalars expects exactly one row")
+    row = rows[0]
+    return df.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name)
+                            for f in one_row.schema.fields])
 
 
 def standardize(df: DataFrame, cols: list[str], prefix: str = "z_",

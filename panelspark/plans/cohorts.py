@@ -130,7 +130,7 @@ def change_vs_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("slope").alias("slope_w2"), F.col("intercept").alias("intercept_w2"))
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
     slope = F.when(ok, F.col("sxy") / F.col("sxx"))
-    out = base.join(wm, how="inner").join(wl, how="inner")
+    out = attach_scalars(attach_scalars(base, wm), wl)
     return out.select(
         F.col("n").cast("long"),
         F.when(ok & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("r"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import iso_week, safe_log
+from panelspark.operators.stats import attach_scalars
 from panelspark.operators.panel import (
     base_to_late_change, event_window, monthly_panel, period_mean, pre_post_change, rebase,
 )
@@ -215,8 +216,7 @@ def posting_panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("c").alias("week_rows_mean"), F.max("c").alias("week_rows_max"))
     total = rows.agg(F.count(F.lit(1)).alias("n_rows"), F.min("obs_date").alias("first_date"),
                      F.max("obs_date").alias("last_date"))
-    # three one-row aggregates side by side
-    out = total.join(F.broadcast(per_series), how="inner").join(F.broadcast(per_week), how="inner")
+    out = attach_scalars(attach_scalars(total, per_series), per_week)
     return out.select(F.col("n_rows").cast("long"), F.col("n_series").cast("long"),
                       F.col("n_weeks").cast("long"), "first_date", "last_date",
                       F.col("series_rows_min").cast("long"), "series_rows_mean",
