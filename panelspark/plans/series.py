@@ -163,12 +163,20 @@ def series_alignment(spark: SparkSession, data_dir: str, names: list[str] | None
 
 
 def default_pairs(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
-    """Every quote symbol (x) against every statistical series, monthly or daily (y)."""
+    """Each quote symbol (x) against the lead monthly series (the first monthly id),
+    and the lead symbol (the first symbol) against every statistical series.
+
+    The list grows with symbols plus series, not their product.
+    """
     syms = [r[0] for r in read_table(spark, data_dir, "quotes").select("symbol").distinct()
             .orderBy("symbol").collect()]
-    ids = [r[0] for r in read_table(spark, data_dir, "series_obs")
-           .select("series_id").distinct().orderBy("series_id").collect()]
-    return list(product(syms, ids))
+    obs = read_table(spark, data_dir, "series_obs")
+    ids = [r[0] for r in obs.select("series_id").distinct().orderBy("series_id").collect()]
+    lead = obs.filter(F.col("freq") == "M").agg(F.min("series_id")).collect()[0][0]
+    pairs = [(x, lead) for x in syms] if lead is not None else []
+    if syms:
+        pairs += [(syms[0], y) for y in ids if (syms[0], y) not in pairs]
+    return pairs
 
 
 def paired_values(spark: SparkSession, values: DataFrame, pairs) -> DataFrame:
@@ -315,8 +323,10 @@ SELECT m.month, n.name, v.value FROM m CROSS JOIN n LEFT JOIN v USING (month, na
 
 _PAIRED_SQL = f"""
 v AS ({MONTHLY_VALUES_SQL}),
-p AS (SELECT s.symbol AS x_name, i.series_id AS y_name
-      FROM (SELECT DISTINCT symbol FROM quotes) s CROSS JOIN (SELECT DISTINCT series_id FROM series_obs) i),
+p AS (SELECT DISTINCT symbol AS x_name,
+             (SELECT min(series_id) FROM series_obs WHERE freq = 'M') AS y_name FROM quotes
+      UNION
+      SELECT DISTINCT (SELECT min(symbol) FROM quotes), series_id FROM series_obs),
 pv AS (SELECT p.x_name, p.y_name, x.month, x.value AS x_value, y.value AS y_value
        FROM p JOIN v x ON x.name = p.x_name JOIN v y ON y.name = p.y_name AND y.month = x.month
        WHERE x.value IS NOT NULL AND y.value IS NOT NULL)"""
