@@ -128,16 +128,22 @@ def posting_twfe_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "f_pool_p double, df_model long, df_resid long")
 
 
-def posting_twfe_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_twfe_exposure(spark: SparkSession, data_dir: str, common_sample: bool = False) -> DataFrame:
     """Full model: post, exposure x and post*x, on rows with x defined; restricted:
-    the base model on all its rows. One row per regressor with partial R-squared."""
+    the base model on all its rows. One row per regressor with partial R-squared.
+
+    By default the two models use different samples (rows of unscored sectors stay
+    in the restricted one); ``common_sample=True`` fits the restricted model on the
+    full model's rows instead.
+    """
     rows = treatment_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     xs = ["post", "x", "post_x"]
     try:
         index = sector_exposure_index(spark, data_dir)
         full_rows = regime_rows(rows, index).filter(F.col("x").isNotNull())
         full = _twfe_fit(full_rows, xs)
-        base = fit_fixed_effects(rows, SERIES, "iso_week", ["post"], ["value"], with_se=False)
+        base_rows = full_rows if common_sample else rows
+        base = fit_fixed_effects(base_rows, SERIES, "iso_week", ["post"], ["value"], with_se=False)
     finally:
         rows.unpersist()
     partial = float((base.ssr[0] - full.ssr[0]) / base.ssr[0]) if base.ssr[0] > 0 else None

@@ -25,14 +25,16 @@ NEW_CODE_SOURCES = ["observed_usage", "applicability"]
 FINE_CODE_SOURCE = "task_rating"
 
 
-def _national_detailed(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = read_table(spark, data_dir, "employment")
-    return e.filter((F.col("o_group") == "detailed") & (F.col("naics") == "000000"))
+def _national_detailed(spark: SparkSession, data_dir: str, industry: str | None = "000000") -> DataFrame:
+    e = read_table(spark, data_dir, "employment").filter(F.col("o_group") == "detailed")
+    return e if industry is None else e.filter(F.col("naics") == industry)
 
 
-def occupation_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National employment per detailed occupation; suppressed counts are NULL."""
-    e = _national_detailed(spark, data_dir)
+def occupation_weights(spark: SparkSession, data_dir: str, industry: str | None = "000000") -> DataFrame:
+    """Employment per detailed occupation in one industry (cross-industry by
+    default; ``None`` keeps every industry row and takes the largest count per
+    code); suppressed counts are NULL."""
+    e = _national_detailed(spark, data_dir, industry)
     return e.groupBy("occ_code").agg(
         F.min("occ_title").alias("occ_title"),
         F.max(F.trim("tot_emp").try_cast("long")).cast("double").alias("tot_emp"))

@@ -81,3 +81,10 @@ def test_twfe_exposure_partial_r2_uses_both_samples(spark, sf01):
     out = models.posting_twfe_exposure(spark, sf01).toPandas()
     assert list(out.regressor) == ["post", "x", "post_x"]
     assert out.partial_r2.nunique() == 1
+
+
+def test_twfe_exposure_common_sample(spark, sf001):
+    a = models.posting_twfe_exposure(spark, sf001).toPandas()
+    b = models.posting_twfe_exposure(spark, sf001, common_sample=True).toPandas()
+    np.testing.assert_allclose(a.coef, b.coef)
+    assert (b.partial_r2 >= 0).all() and b.partial_r2.nunique() == 1
