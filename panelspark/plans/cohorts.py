@@ -104,9 +104,13 @@ def like_for_like_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_exposure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sectors with a pooled pre/post change joined to their exposure index."""
+    """Sectors with a pooled pre/post change joined to their exposure index.
+
+    Kept in memory: one row per sector, reused by the several one-row statistics
+    taken over it.
+    """
     ch = sector_changes(spark, data_dir).filter(F.col("pct_change").isNotNull())
-    return ch.join(sector_exposure_index(spark, data_dir), "sector_name")
+    return ch.join(sector_exposure_index(spark, data_dir), "sector_name").persist()
 
 
 def change_vs_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,9 +239,12 @@ def triple_difference_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 def remote_triple_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event studies of log on-site, log remote and their gap on pc1 (z-scored
     again over the cells kept), one shared design, side by side per month."""
-    cells = triple_difference_cells(spark, data_dir).filter(F.col("defined"))
-    cells = standardize(cells, ["pc1"])
-    fit = _event_fit(cells, ["log_onsite", "log_remote", "gap"], "z_pc1")
+    cells = triple_difference_cells(spark, data_dir).filter(F.col("defined")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit = _event_fit(standardize(cells, ["pc1"]), ["log_onsite", "log_remote", "gap"], "z_pc1")
+    finally:
+        cells.unpersist()
     paths = [_path_rows(fit, l) for l in range(3)]
     rows = [(a[0], a[1], a[2], b[1], b[2], c[1], c[2]) for a, b, c in zip(*paths)]
     return spark.createDataFrame(
