@@ -66,11 +66,9 @@ def compact_changelog(spark: SparkSession, changelog: str, keys: list[str], out_
 def read_monthly(spark: SparkSession, changelog: str) -> DataFrame:
     """Current monthly table from a monthly changelog (latest batch per cell)."""
     log = spark.read.parquet(changelog)
-    best = F.max(F.struct(F.col("batch_id").alias("b"), F.col("value").alias("v"),
-                          F.col("n_days").alias("n")))
-    cur = log.groupBy(*MONTH_KEY).agg(best.alias("_c"))
-    return (cur.filter(F.col("_c.n") > 0)
-            .select(*MONTH_KEY, F.col("_c.v").alias("value"), F.col("_c.n").alias("n_days")))
+    cur = log.groupBy(*MONTH_KEY).agg(F.max_by("value", "batch_id").alias("value"),
+                                      F.max_by("n_days", "batch_id").alias("n_days"))
+    return cur.filter(F.col("n_days") > 0)
 
 
 def _append_days(batch: DataFrame, keys: list[str], batch_id: int, path: str) -> DataFrame:
