@@ -96,14 +96,23 @@ def posting_twfe_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     and ``f_pool`` tests the series and week effects jointly against pooled least
     squares of value on post with an intercept (numerator degrees of freedom:
     series + weeks - 2). p-values use the F distribution with N - K residual
-    degrees of freedom.
+    degrees of freedom. ``r2_between`` and ``r2_overall`` apply the fitted slope,
+    without effects or intercept, to the series means (one per series) and to the
+    raw rows; as the model has no intercept their totals are uncentred, so they can
+    be negative.
     """
     rows = treatment_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit = _twfe_fit(rows, ["post"])
+        b = F.lit(float(fit.coef[0, 0]))
         pooled = rows.agg(F.regr_syy("value", "post").alias("syy"),
                           F.regr_sxy("value", "post").alias("sxy"),
-                          F.regr_sxx("value", "post").alias("sxx")).collect()[0]
+                          F.regr_sxx("value", "post").alias("sxx"),
+                          F.sum(F.pow(F.col("value") - b * F.col("post"), 2)).alias("ssr_o"),
+                          F.sum(F.col("value") * F.col("value")).alias("tss_o")).collect()[0]
+        between = (rows.groupBy(*SERIES).agg(F.avg("value").alias("yb"), F.avg("post").alias("xb"))
+                   .agg(F.sum(F.pow(F.col("yb") - b * F.col("xb"), 2)).alias("ssr_b"),
+                        F.sum(F.col("yb") * F.col("yb")).alias("tss_b")).collect()[0])
     finally:
         rows.unpersist()
     ssr = float(fit.ssr[0])
@@ -118,14 +127,18 @@ def posting_twfe_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     df_pool = fit.n_entities + fit.n_periods - 2
     f_pool = ((ssr_pooled - ssr) / df_pool) / (ssr / dfr)
     loglik = -n / 2 * (math.log(2 * math.pi * ssr / n) + 1)
+    r2_between = 1 - between.ssr_b / between.tss_b if between.tss_b else None
+    r2_overall = 1 - pooled.ssr_o / pooled.tss_o if pooled.tss_o else None
     row = (n, fit.n_entities, fit.n_periods, k, r2,
-           float(1 - ssr / fit.tss_within[0]), loglik, f, f_sf(f, p, dfr) if f is not None else None,
+           float(1 - ssr / fit.tss_within[0]), r2_between, r2_overall, loglik, f,
+           f_sf(f, p, dfr) if f is not None else None,
            f_rob, f_sf(f_rob, p, dfr), f_pool, f_sf(f_pool, df_pool, dfr), p, dfr)
     return spark.createDataFrame(
         [tuple(float(v) if isinstance(v, (float, np.floating)) else v for v in row)],
         "n long, n_series long, n_weeks long, k_params long, r2 double, r2_within double, "
-        "loglik double, f double, f_p double, f_robust double, f_robust_p double, f_pool double, "
-        "f_pool_p double, df_model long, df_resid long")
+        "r2_between double, r2_overall double, loglik double, f double, f_p double, "
+        "f_robust double, f_robust_p double, f_pool double, f_pool_p double, df_model long, "
+        "df_resid long")
 
 
 def posting_twfe_exposure(spark: SparkSession, data_dir: str, common_sample: bool = False) -> DataFrame:

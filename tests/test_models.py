@@ -75,6 +75,12 @@ def test_twfe_fit_stats_match_dense(spark, sf01):
     f_pool = ((e @ e - ssr) / groups) / (ssr / (n - k))
     assert abs(got.f_pool - f_pool) / f_pool < 1e-9
     assert abs(f_sf(4.964602743, 1, 10) - 0.05) < 1e-8
+    b = full[1][0]
+    means = rows.groupby(ent)[["value", "post"]].mean()
+    r2b = 1 - ((means.value - b * means.post) ** 2).sum() / (means.value ** 2).sum()
+    r2o = 1 - ((rows.value - b * rows.post) ** 2).sum() / (rows.value ** 2).sum()
+    assert abs(got.r2_between - r2b) < 1e-9 and abs(got.r2_overall - r2o) < 1e-9
+    assert abs(got.f - got.r2 / ((1 - got.r2) / got.df_resid)) < 1e-6
 
 
 def test_twfe_exposure_partial_r2_uses_both_samples(spark, sf01):
