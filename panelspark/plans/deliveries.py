@@ -40,6 +40,13 @@ def posting_quarantine(current_raw: DataFrame) -> DataFrame:
     return current_raw.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+def posting_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current posting rows held back from analysis: value NULL, NaN or not positive,
+    with the reason."""
+    cur = current_postings_raw(read_table(spark, data_dir, "posting_index"))
+    return posting_quarantine(cur).select(*POSTING_KEY, "value", "published_at", "reason")
+
+
 def posting_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current posting table: one row per series, variant and day."""
     return current_postings(read_table(spark, data_dir, "posting_index"))
@@ -71,6 +78,12 @@ def share_quarantine(current: DataFrame) -> DataFrame:
     return current.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+def share_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current remote-share rows that are NULL or outside 0 to 100, with the reason."""
+    cur = current_shares(read_table(spark, data_dir, "remote_share"))
+    return share_quarantine(cur).select(*SHARE_KEY, "value", "published_at", "reason")
+
+
 def remote_share_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current remote-share table: one row per series and day, range-checked."""
     return current_shares(read_table(spark, data_dir, "remote_share"))
@@ -189,3 +202,20 @@ FROM (SELECT *, row_number() OVER (PARTITION BY sector_name, region, variant, ob
 WHERE rn = 1
 GROUP BY sector_name, variant
 """
+
+
+POSTING_QUARANTINE_SQL = """
+SELECT sector_name, region, variant, obs_date, value, published_at,
+       CASE WHEN value IS NULL THEN 'null' WHEN isnan(value) THEN 'nan' ELSE 'nonpositive' END AS reason
+FROM (SELECT *, row_number() OVER (PARTITION BY sector_name, region, variant, obs_date
+                                   ORDER BY published_at DESC) AS rn
+      FROM posting_index)
+WHERE rn = 1 AND (value IS NULL OR isnan(value) OR value <= 0)
+"""
+
+SHARE_QUARANTINE_SQL = f"""
+SELECT sector_name, region, obs_date, value, published_at,
+       CASE WHEN value IS NULL THEN 'null' ELSE 'out_of_range' END AS reason
+FROM ({CURRENT_SHARES_SQL})
+WHERE value IS NULL OR NOT in_range
+"""

@@ -54,6 +54,8 @@ CASES = [
     (s.series_calibration, s.SERIES_CALIBRATION_SQL, ["x_name", "y_name", "month"]),
     (c.change_vs_exposure, c.CHANGE_VS_EXPOSURE_SQL, None),
     (e.unscored_panel_sectors, e.UNSCORED_SECTORS_SQL, ["sector_name"]),
+    (d.posting_quarantine_rows, d.POSTING_QUARANTINE_SQL, ["sector_name", "region", "variant", "obs_date"]),
+    (d.share_quarantine_rows, d.SHARE_QUARANTINE_SQL, ["sector_name", "region", "obs_date"]),
     (st.posting_stream_current, d.CURRENT_POSTINGS_SQL, ["sector_name", "region", "variant", "obs_date"]),
     (st.posting_stream_monthly, p.MONTHLY_PANEL_SQL, ["sector_name", "region", "variant", "month"]),
 ]
