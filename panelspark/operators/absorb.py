@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_PERIODS = 2000
+ENTITY_BLOCK = 20000   # entities handled at once inside a task
 
 
 @dataclass
@@ -134,6 +135,16 @@ def _entity_sums(eid, n_ent, n, sx, z, dpos, ipos, q, p):
     return s, ng
 
 
+def _entity_blocks(pdf: pd.DataFrame, entity: list[str]):
+    """Cells of one task in blocks of whole entities, so per-entity arrays stay
+    bounded (about ENTITY_BLOCK entities at a time) however large the partition."""
+    eid = pdf.groupby(entity, sort=False).ngroup().to_numpy()
+    n_ent = int(eid.max()) + 1
+    for lo in range(0, n_ent, ENTITY_BLOCK):
+        mask = (eid >= lo) & (eid < lo + ENTITY_BLOCK)
+        yield pdf[mask]
+
+
 def _normal_partials(design: Design, entity: list[str], tindex: dict):
     p, k, q = len(design.xs), len(design.ys), design.q
 
@@ -141,7 +152,14 @@ def _normal_partials(design: Design, entity: list[str], tindex: dict):
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True)
+        pdf_all = pd.concat(frames, ignore_index=True)
+        total = None
+        for pdf in _entity_blocks(pdf_all, entity):
+            vec = _normal_block(pdf)
+            total = vec if total is None else total + vec
+        yield pd.DataFrame({"k": np.arange(len(total), dtype=np.int32), "v": total})
+
+    def _normal_block(pdf):
         eid, t, n, sx, sxx, sxy, sy, syy, z = _cell_arrays(pdf, entity, design, tindex)
         n_ent = int(eid.max()) + 1
         dpos, ipos = design.dpos[t], design.ipos[t]
@@ -168,8 +186,7 @@ def _normal_partials(design: Design, entity: list[str], tindex: dict):
         m -= s.T @ (s / ng[:, None])
         b -= s.T @ (syg / ng[:, None])
         yy = syy.sum(axis=0) - (syg ** 2 / ng[:, None]).sum(axis=0)
-        vec = np.concatenate([m.ravel(), b.ravel(), yy, [n.sum(), float(n_ent)]])
-        yield pd.DataFrame({"k": np.arange(len(vec), dtype=np.int32), "v": vec})
+        return np.concatenate([m.ravel(), b.ravel(), yy, [n.sum(), float(n_ent)]])
 
     return run
 
@@ -182,7 +199,14 @@ def _score_partials(design: Design, entity: list[str], tindex: dict, beta: np.nd
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True)
+        pdf_all = pd.concat(frames, ignore_index=True)
+        total = None
+        for pdf in _entity_blocks(pdf_all, entity):
+            vec = _score_block(pdf)
+            total = vec if total is None else total + vec
+        yield pd.DataFrame({"k": np.arange(len(total), dtype=np.int32), "v": total})
+
+    def _score_block(pdf):
         eid, t, n, sx, sxx, sxy, sy, syy, z = _cell_arrays(pdf, entity, design, tindex)
         n_ent = int(eid.max()) + 1
         dpos, ipos = design.dpos[t], design.ipos[t]
@@ -201,8 +225,7 @@ def _score_partials(design: Design, entity: list[str], tindex: dict, beta: np.nd
         rho_g = np.zeros((n_ent, k))
         np.add.at(rho_g, eid, rho)
         u -= s[:, :, None] * (rho_g / ng[:, None])[:, None, :]
-        vec = np.concatenate([(u[:, :, l].T @ u[:, :, l]).ravel() for l in range(k)])
-        yield pd.DataFrame({"k": np.arange(len(vec), dtype=np.int32), "v": vec})
+        return np.concatenate([(u[:, :, l].T @ u[:, :, l]).ravel() for l in range(k)])
 
     return run
 

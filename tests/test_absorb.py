@@ -66,3 +66,16 @@ def test_missing_reference_period_raises(spark):
     with pytest.raises(ValueError, match="reference period"):
         fit_fixed_effects(spark.createDataFrame(pdf), ["sector"], "t", [], ["y"], exposure="z",
                           ref_period=3)
+
+
+def test_entity_blocks_give_the_same_fit(spark, monkeypatch):
+    import panelspark.operators.absorb as absorb
+    pdf = _panel(seed=21)
+    whole = fit_fixed_effects(spark.createDataFrame(pdf), ["sector"], "t", ["x1"], ["y"],
+                              exposure="z", ref_period=3, correction="cr1")
+    monkeypatch.setattr(absorb, "ENTITY_BLOCK", 3)
+    blocks = absorb.fit_fixed_effects(spark.createDataFrame(pdf).repartition(2), ["sector"], "t", ["x1"],
+                                      ["y"], exposure="z", ref_period=3, correction="cr1")
+    np.testing.assert_allclose(blocks.coef, whole.coef, atol=1e-10)
+    np.testing.assert_allclose(blocks.se, whole.se, atol=1e-10)
+    assert blocks.n == whole.n and blocks.n_entities == whole.n_entities
