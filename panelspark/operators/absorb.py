@@ -100,6 +100,22 @@ class FixedEffectsFit:
         return self.yy - 2 * np.einsum("qk,qk->k", beta, b) + np.einsum("qk,qr,rk->k", beta, m, beta)
 
 
+def _identified_columns(m: np.ndarray, tol: float = 1e-10) -> list[int]:
+    """A maximal set of linearly independent columns of the normal matrix, taken in
+    order (slopes, then period effects, then exposure terms); the others are not
+    identified by the data and get NULL coefficients."""
+    scale = np.sqrt(np.clip(np.diag(m), 0, None))
+    keep: list[int] = []
+    for i in range(m.shape[0]):
+        if scale[i] <= tol * max(scale.max(), 1.0):
+            continue
+        trial = keep + [i]
+        sub = m[np.ix_(trial, trial)] / np.outer(scale[trial], scale[trial])
+        if np.linalg.eigvalsh(sub).min() > tol:
+            keep = trial
+    return keep
+
+
 def _sxx(j, k):
     return f"_sxx_{j}_{k}" if j <= k else f"_sxx_{k}_{j}"
 
@@ -295,13 +311,14 @@ def fit_fixed_effects(rows: DataFrame, entity: list[str], period: str, xs: list[
         b = vec[q * q:q * q + q * k].reshape(q, k)
         yy = vec[q * q + q * k:q * q + q * k + k]
         n_obs, n_ent = int(round(vec[-2])), int(round(vec[-1]))
-        if np.linalg.matrix_rank(m) < q:
-            raise ValueError("the design is rank deficient (a regressor is constant within "
-                             "entities, or a period holds too few entities)")
-        h_inv = np.linalg.pinv(m, rcond=1e-12, hermitian=True)
+        keep = _identified_columns(m)
+        if not keep:
+            raise ValueError("no regressor is identified (each is constant within entities)")
+        h_inv = np.zeros((q, q))
+        h_inv[np.ix_(keep, keep)] = np.linalg.inv(m[np.ix_(keep, keep)])
         beta = h_inv @ b
         ssr = yy - 2 * np.einsum("qk,qk->k", beta, b) + np.einsum("qk,qr,rk->k", beta, m, beta)
-        k_params = n_ent + q
+        k_params = n_ent + len(keep)
         se = None
         if with_se:
             meat = _reduce(cells_sel.mapInPandas(_score_partials(design, entity, tindex, beta),
@@ -318,8 +335,10 @@ def fit_fixed_effects(rows: DataFrame, entity: list[str], period: str, xs: list[
                 v = c * h_inv @ meat[l] @ h_inv
                 cov.append(v)
                 se[:, l] = np.sqrt(np.clip(np.diag(v), 0, None))
+            se[[i for i in range(q) if i not in keep]] = np.nan
         else:
             cov = None
+        beta[[i for i in range(q) if i not in keep]] = np.nan
         return FixedEffectsFit(design.names, beta, se, n_obs, n_ent, len(periods), k_params,
                                ssr, yy, design, m, b, yy, cov)
     finally:

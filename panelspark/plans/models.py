@@ -65,6 +65,12 @@ def regime_exposure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*SERIES, "obs_date", "post", "x", "post_x")
 
 
+def _num(v) -> float | None:
+    """A coefficient as a plain float, NULL when it is not identified."""
+    v = float(v)
+    return None if math.isnan(v) else v
+
+
 def _twfe_fit(rows: DataFrame, xs: list[str]):
     return fit_fixed_effects(rows, SERIES, "iso_week", xs, ["value"], correction="panel")
 
@@ -76,10 +82,12 @@ def posting_twfe(spark: SparkSession, data_dir: str, model_path: str | None = No
     With ``model_path`` the one-row result is stored there.
     """
     fit = _twfe_fit(treatment_rows(spark, data_dir), ["post"])
-    coef, se = float(fit.coef[0, 0]), float(fit.se[0, 0])
+    coef, se = _num(fit.coef[0, 0]), _num(fit.se[0, 0])
     r2w = float(1.0 - fit.ssr[0] / fit.tss_within[0]) if fit.tss_within[0] > 0 else None
+    lo = coef - Z95 * se if coef is not None and se is not None else None
+    hi = coef + Z95 * se if coef is not None and se is not None else None
     out = spark.createDataFrame(
-        [(fit.n, fit.n_entities, coef, se, coef - Z95 * se, coef + Z95 * se, r2w)],
+        [(fit.n, fit.n_entities, coef, se, lo, hi, r2w)],
         "n long, n_series long, coef double, se double, ci_low double, ci_high double, "
         "r2_within double")
     if model_path:
@@ -160,7 +168,7 @@ def posting_twfe_exposure(spark: SparkSession, data_dir: str, common_sample: boo
     finally:
         rows.unpersist()
     partial = float((base.ssr[0] - full.ssr[0]) / base.ssr[0]) if base.ssr[0] > 0 else None
-    out = [(name, float(full.coef[i, 0]), float(full.se[i, 0]), full.n, partial)
+    out = [(name, _num(full.coef[i, 0]), _num(full.se[i, 0]), full.n, partial)
            for i, name in enumerate(xs)]
     return spark.createDataFrame(out, "regressor string, coef double, se double, n long, "
                                       "partial_r2 double")
@@ -188,7 +196,9 @@ def _path_rows(fit, outcome: int):
         if name.startswith("exposure:"):
             m = dt.date.fromisoformat(name.split(":", 1)[1])
             se = float(fit.se[i, outcome]) if fit.se is not None else None
-            out.append((m.strftime("%Y-%m"), float(fit.coef[i, outcome]), se))
+            beta = float(fit.coef[i, outcome])
+            out.append((m.strftime("%Y-%m"), None if np.isnan(beta) else beta,
+                        None if se is None or np.isnan(se) else se))
     return out
 
 

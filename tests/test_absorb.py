@@ -79,3 +79,19 @@ def test_entity_blocks_give_the_same_fit(spark, monkeypatch):
     np.testing.assert_allclose(blocks.coef, whole.coef, atol=1e-10)
     np.testing.assert_allclose(blocks.se, whole.se, atol=1e-10)
     assert blocks.n == whole.n and blocks.n_entities == whole.n_entities
+
+
+def test_unidentified_exposure_term_is_null_and_others_unchanged(spark):
+    pdf = _panel(seed=31)
+    lone = pdf[pdf.sector == "s0"].head(2).copy()
+    lone["t"] = 9                                   # a period only one entity reaches
+    pdf = pd.concat([pdf, lone], ignore_index=True)
+    fit = fit_fixed_effects(spark.createDataFrame(pdf), ["sector"], "t", [], ["y"], exposure="z",
+                            ref_period=3, correction="cr1")
+    names, beta, se, ssr, n, k = dense_fit(pdf, ["sector"], "t", [], "y", exposure="z", ref=3)
+    i9 = fit.names.index("exposure:9")
+    assert np.isnan(fit.coef[i9, 0]) and np.isnan(fit.se[i9, 0])
+    for i, name in enumerate(fit.names):
+        if name.startswith("exposure:") and name != "exposure:9":
+            assert abs(fit.coef[i, 0] - beta[names.index(name)]) < 1e-9
+    assert abs(fit.ssr[0] - ssr) < 1e-8
