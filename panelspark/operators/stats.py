@@ -58,26 +58,26 @@ def exact_median(df: DataFrame, col: str, accuracy: int = 10000) -> float | None
 
     An approximate quantile pass brackets the middle ranks (rank error at most
     n/accuracy); one more pass counts the values below the bracket and returns the
-    distinct values inside it with their counts, about 4n/accuracy values at most
-    plus ties, from which the middle ones are picked exactly.
+    distinct values inside it with their counts, about 4n/accuracy values plus ties,
+    from which the middle ones are picked exactly. A bracket that misses is widened
+    fourfold and tried again.
     """
     c = F.col(col)
     vals = df.filter(c.isNotNull() & ~F.isnan(c.cast("double"))).select(c.cast("double").alias("v"))
-    eps = 2.0 / accuracy
-    st = vals.agg(F.count(F.lit(1)).alias("n"),
-                  F.percentile_approx("v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("q"),
-                  F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
-    n = st["n"]
+    n = vals.count()
     if not n:
         return None
     ranks = [(n + 1) // 2, n // 2 + 1]          # 1-based ranks of the middle value(s)
-    lo, hi = st["q"]
-    for bounds in ((lo, hi), (st["lo"], st["hi"])):
-        below = vals.filter(F.col("v") < F.lit(bounds[0])).count()
-        inside = (vals.filter(F.col("v").between(bounds[0], bounds[1])).groupBy("v")
+    for attempt in range(4):
+        eps = 2.0 * 4 ** attempt / accuracy
+        if eps >= 0.5:
+            lo, hi = vals.agg(F.min("v"), F.max("v")).collect()[0]
+        else:
+            lo, hi = vals.agg(F.percentile_approx("v", [0.5 - eps, 0.5 + eps], accuracy)).collect()[0][0]
+        below = vals.filter(F.col("v") < F.lit(lo)).count()
+        inside = (vals.filter(F.col("v").between(lo, hi)).groupBy("v")
                   .agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect())
-        total = below + sum(r["c"] for r in inside)
-        if below < ranks[0] and total >= ranks[1]:
+        if below < ranks[0] and below + sum(r["c"] for r in inside) >= ranks[1]:
             picked, seen = [], below
             for r in inside:
                 for k in ranks:
@@ -85,7 +85,9 @@ def exact_median(df: DataFrame, col: str, accuracy: int = 10000) -> float | None
                         picked.append(r["v"])
                 seen += r["c"]
             return (picked[0] + picked[-1]) / 2.0
-    return None
+        if eps >= 0.5:
+            break
+    raise RuntimeError("median bracket did not converge")
 
 
 def median_split(df: DataFrame, col: str, out_col: str = "half", high: str = "high",
