@@ -116,7 +116,8 @@ def test_first_component_matches_eigen_and_is_scale_free(spark):
     base = rng.normal(size=15)
     pdf = pd.DataFrame({"k": [f"k{i}" for i in range(15)], "a": base + 0.3 * rng.normal(size=15),
                         "b": base + 0.5 * rng.normal(size=15), "c": -base + rng.normal(size=15)})
-    pdf.loc[15] = ["incomplete", 1.0, None, 0.0]
+    pdf = pd.concat([pdf, pd.DataFrame({"k": ["incomplete"], "a": [1.0], "b": [np.nan], "c": [0.0]})],
+                    ignore_index=True)
     df = spark.createDataFrame(pdf)
     got, share = first_component(df, ["k"], COLS, "a")
     got = got.toPandas().set_index("k").pc1
