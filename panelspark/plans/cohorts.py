@@ -14,9 +14,12 @@ from panelspark.operators.stats import (
 from panelspark.plans.dates import (
     BASELINE_END, BASELINE_START, INDEX_START, LATE_END, LATE_START, REFERENCE_MONTH,
 )
-from panelspark.plans.exposure import MEASURES, SOURCES, WEIGHTED_SCORES_SQL, sector_exposure_index
+from panelspark.plans.exposure import (
+    EXPOSURE_INDEX_SQL, MEASURES, SOURCES, WEIGHTED_SCORES_SQL, sector_exposure_index,
+)
 from panelspark.plans.postings import (
-    SECTOR_PRE_POST_CHANGE_SQL, SERIES, remote_share_monthly_panel, sa_monthly, sector_changes,
+    SA_MONTHLY_SQL, SECTOR_PRE_POST_CHANGE_SQL, SERIES, SHARE_MONTHLY_PANEL_SQL,
+    remote_share_monthly_panel, sa_monthly, sector_changes,
 )
 
 
@@ -181,3 +184,73 @@ SELECT n,
        CASE WHEN c2xx > 0 THEN my2 - c2xy / c2xx * mx2 END AS intercept_w2
 FROM s
 """
+
+
+_REBASED_HALVES_SQL = f"""
+e AS ({EXPOSURE_INDEX_SQL}),
+h AS (SELECT sector_name, weight,
+             CASE WHEN pc1 >= (SELECT median(pc1) FROM e) THEN 'high' ELSE 'low' END AS grp FROM e),
+p AS ({SA_MONTHLY_SQL}),
+b AS (SELECT sector_name, region, value AS base FROM p WHERE month = DATE '2022-11-01'),
+r AS (SELECT p.sector_name, p.region, p.month,
+             CASE WHEN b.base <> 0 THEN 100 * p.value / b.base END AS rebased
+      FROM p LEFT JOIN b USING (sector_name, region) WHERE p.month >= DATE '2022-01-01'),
+j AS (SELECT h.grp, r.month, h.weight, r.rebased FROM r JOIN h USING (sector_name))"""
+
+GROUP_INDEX_SQL = f"""
+WITH {_REBASED_HALVES_SQL}
+SELECT grp AS group_label, month,
+       CASE WHEN count(*) FILTER (WHERE rebased IS NULL) > 0 THEN NULL
+            WHEN sum(weight) <> 0 THEN sum(weight * rebased) / sum(weight) END AS idx,
+       count(*) AS n_series
+FROM j GROUP BY grp, month
+"""
+
+HALVES_INDEX_SQL = f"""
+SELECT group_label AS half, month, idx FROM ({GROUP_INDEX_SQL})
+"""
+
+HALVES_LATEST_GAP_SQL = f"""
+SELECT half, month AS last_month, idx, idx - 100 AS gap
+FROM (SELECT *, row_number() OVER (PARTITION BY half ORDER BY month DESC) AS rn
+      FROM ({HALVES_INDEX_SQL}) WHERE idx IS NOT NULL)
+WHERE rn = 1
+"""
+
+LIKE_FOR_LIKE_SQL = f"""
+WITH p AS ({SA_MONTHLY_SQL}),
+ch AS (SELECT sector_name, region,
+              max(value) FILTER (WHERE month = DATE '2022-11-01') AS base,
+              avg(value) FILTER (WHERE month BETWEEN DATE '2026-03-01' AND DATE '2026-06-01') AS late
+       FROM p GROUP BY ALL),
+c2 AS (SELECT *, CASE WHEN base <> 0 THEN (late / base - 1) * 100 END AS change FROM ch),
+sh AS (SELECT sector_name, region, avg(share) AS share_2021 FROM ({SHARE_MONTHLY_PANEL_SQL})
+       WHERE month BETWEEN DATE '2021-01-01' AND DATE '2021-12-01' GROUP BY ALL),
+e AS ({EXPOSURE_INDEX_SQL}),
+k AS (SELECT c2.sector_name, c2.region, c2.change, sh.share_2021, e.pc1
+      FROM c2 JOIN sh USING (sector_name, region) JOIN e USING (sector_name)
+      WHERE c2.change IS NOT NULL AND sh.share_2021 IS NOT NULL AND e.pc1 IS NOT NULL AND c2.base <> 0),
+o AS (SELECT * FROM k WHERE share_2021 >= (SELECT median(share_2021) FROM k)),
+g AS (SELECT *, CASE WHEN pc1 >= (SELECT median(pc1) FROM o) THEN 'high' ELSE 'low' END AS "group" FROM o)
+SELECT sector_name, region, change, share_2021, pc1, "group",
+       avg(change) OVER (PARTITION BY "group") AS group_mean
+FROM g
+"""
+
+LINE_FITS_SQL = f"""
+WITH c AS ({SECTOR_PRE_POST_CHANGE_SQL}),
+j AS (SELECT c.pct_change AS y, e.* FROM c JOIN ({EXPOSURE_INDEX_SQL}) e USING (sector_name)
+      WHERE c.pct_change IS NOT NULL),
+l AS ({' UNION ALL '.join(f"SELECT '{m}' AS measure, {m}::DOUBLE AS x, y FROM j" for m in MEASURES)}),
+f AS (SELECT measure, count(*) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy,
+             regr_sxy(y, x) AS sxy, avg(x) AS mx, avg(y) AS my, min(x) AS x_min, max(x) AS x_max
+      FROM l WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY measure),
+m AS (SELECT unnest([{', '.join(f"'{m}'" for m in MEASURES)}]) AS measure)
+SELECT m.measure, coalesce(f.n, 0) AS n,
+       CASE WHEN f.n >= 2 AND f.sxx > 0 THEN f.sxy / f.sxx END AS slope,
+       CASE WHEN f.n >= 2 AND f.sxx > 0 THEN f.my - f.sxy / f.sxx * f.mx END AS intercept,
+       CASE WHEN f.n >= 2 AND f.sxx > 0 AND f.syy > 0 THEN f.sxy / sqrt(f.sxx * f.syy) END AS r,
+       CASE WHEN f.n >= 2 AND f.sxx > 0 AND f.syy > 0 THEN f.sxy * f.sxy / (f.sxx * f.syy) END AS r2,
+       f.x_min, f.x_max
+FROM m LEFT JOIN f USING (measure)
+"""

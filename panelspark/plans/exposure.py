@@ -161,3 +161,77 @@ SELECT coalesce(p.sector_name, e.sector_name) AS sector_name,
 FROM p FULL JOIN e ON p.sector_name = e.sector_name
 WHERE p.sector_name IS NULL OR e.sector_name IS NULL
 """
+
+
+def _pc1_sql() -> str:
+    """SQL of pc1 per sector: z-scores of the complete sectors, the top eigenvector of
+    their correlation matrix by power iteration, signed to the anchor, rescaled to
+    population sd 1; also the variance share."""
+    k = len(SOURCES)
+    idx = range(k)
+    corr = ", ".join(f"corr({SOURCES[i]}, {SOURCES[j]}) AS r{i}{j}" for i in idx for j in idx if i < j)
+
+    def r(i, j):
+        return "1.0::DOUBLE" if i == j else (f"r{min(i, j)}{max(i, j)}")
+
+    step = ", ".join(" + ".join(f"{r(i, j)} * v{j}" for j in idx) + f" AS w{i}" for i in idx)
+    norm = "sqrt(" + " + ".join(f"w{i} * w{i}" for i in idx) + ")"
+    start = ", ".join(f"{1.0 - 0.1 * i}::DOUBLE AS v{i}" for i in idx)
+    lam = " + ".join(f"v{i} * ({' + '.join(f'{r(i, j)} * v{j}' for j in idx)})" for i in idx)
+    complete = " AND ".join(f"{s} IS NOT NULL" for s in SOURCES)
+    zsum = " + ".join(f"sg * v{i} * (c.{SOURCES[i]} - st.m{i}) / st.s{i}" for i in idx)
+    return f"""
+WITH RECURSIVE s AS ({WEIGHTED_SCORES_SQL}),
+c AS (SELECT * FROM s WHERE {complete}),
+st AS (SELECT count(*) AS n, {', '.join(f'avg({x}) AS m{i}, stddev_samp({x}) AS s{i}' for i, x in enumerate(SOURCES))} FROM c),
+r AS (SELECT {corr} FROM c),
+it AS (SELECT 0 AS i, {start}
+       UNION ALL
+       SELECT i + 1, {', '.join(f'w{j} / {norm}' for j in idx)}
+       FROM (SELECT it.i, {step} FROM it, r) WHERE i < 400),
+v AS (SELECT it.*, r.*, CASE WHEN v0 < 0 THEN -1.0 ELSE 1.0 END AS sg, {lam} AS lam
+      FROM it, r WHERE i = 400)
+SELECT c.sector_name, ({zsum}) / sqrt(v.lam * (st.n - 1) / st.n) AS pc1,
+       v.lam / {k}.0::DOUBLE AS variance_share
+FROM c, st, v
+"""
+
+
+FIRST_COMPONENT_SQL = _pc1_sql()
+
+EXPOSURE_INDEX_SQL = f"""
+SELECT s.*, p.pc1 FROM ({WEIGHTED_SCORES_SQL}) s LEFT JOIN ({FIRST_COMPONENT_SQL}) p USING (sector_name)
+"""
+
+MEDIAN_SPLIT_SQL = f"""
+WITH e AS ({EXPOSURE_INDEX_SQL})
+SELECT sector_name, pc1,
+       CASE WHEN pc1 >= (SELECT median(pc1) FROM e) THEN 'high' ELSE 'low' END AS half
+FROM e
+"""
+
+HISTOGRAM_SQL = f"""
+WITH e AS ({EXPOSURE_INDEX_SQL}),
+l AS ({' UNION ALL '.join(f"SELECT '{m}' AS measure, {m}::DOUBLE AS v FROM e" for m in SOURCES + ['pc1'])}),
+b AS (SELECT measure, min(v) AS lo, max(v) AS hi FROM l WHERE v IS NOT NULL GROUP BY measure),
+h AS (SELECT l.measure,
+             CASE WHEN b.hi = b.lo THEN 1
+                  ELSE least(floor((l.v - b.lo) / (b.hi - b.lo) * 10)::INTEGER + 1, 10) END AS bin
+      FROM l JOIN b USING (measure) WHERE l.v IS NOT NULL),
+g AS (SELECT b.measure, b.lo, b.hi, x.bin FROM b, (SELECT unnest(range(1, 11)) AS bin) x)
+SELECT g.measure, g.bin::INTEGER AS bin, g.lo + (g.bin - 1) * (g.hi - g.lo) / 10 AS lower,
+       CASE WHEN g.bin = 10 THEN g.hi ELSE g.lo + g.bin * (g.hi - g.lo) / 10 END AS upper,
+       (SELECT count(*) FROM h WHERE h.measure = g.measure AND h.bin = g.bin) AS count
+FROM g
+"""
+
+WEIGHTED_CORRELATION_SQL = f"WITH e AS ({EXPOSURE_INDEX_SQL})\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS measure_a, '{b}' AS measure_b, count(*) AS n,
+       CASE WHEN count(*) > 0 THEN sum(weight * ({a} - ma) * ({b} - mb)) / sum(weight) END AS cov,
+       CASE WHEN sum(weight * ({a} - ma) * ({a} - ma)) > 0 AND sum(weight * ({b} - mb) * ({b} - mb)) > 0
+            THEN sum(weight * ({a} - ma) * ({b} - mb))
+                 / sqrt(sum(weight * ({a} - ma) * ({a} - ma)) * sum(weight * ({b} - mb) * ({b} - mb))) END AS r
+FROM (SELECT *, sum(weight * {a}) OVER () / sum(weight) OVER () AS ma,
+             sum(weight * {b}) OVER () / sum(weight) OVER () AS mb
+      FROM e WHERE {a} IS NOT NULL AND {b} IS NOT NULL AND weight IS NOT NULL AND weight > 0)"""
+    for a in MEASURES for b in MEASURES)

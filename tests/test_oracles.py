@@ -56,6 +56,16 @@ CASES = [
     (e.unscored_panel_sectors, e.UNSCORED_SECTORS_SQL, ["sector_name"]),
     (d.posting_quarantine_rows, d.POSTING_QUARANTINE_SQL, ["sector_name", "region", "variant", "obs_date"]),
     (d.share_quarantine_rows, d.SHARE_QUARANTINE_SQL, ["sector_name", "region", "obs_date"]),
+    (e.exposure_first_component, e.FIRST_COMPONENT_SQL, ["sector_name"]),
+    (e.sector_exposure_index, e.EXPOSURE_INDEX_SQL, ["sector_name"]),
+    (e.exposure_median_split, e.MEDIAN_SPLIT_SQL, ["sector_name"]),
+    (e.exposure_histogram, e.HISTOGRAM_SQL, ["measure", "bin"]),
+    (e.weighted_exposure_correlation, e.WEIGHTED_CORRELATION_SQL, ["measure_a", "measure_b"]),
+    (c.exposure_halves_index, c.HALVES_INDEX_SQL, ["half", "month"]),
+    (c.weighted_group_index, c.GROUP_INDEX_SQL, ["group_label", "month"]),
+    (c.halves_latest_gap, c.HALVES_LATEST_GAP_SQL, ["half"]),
+    (c.like_for_like_change, c.LIKE_FOR_LIKE_SQL, ["sector_name", "region"]),
+    (c.exposure_line_fits, c.LINE_FITS_SQL, ["measure"]),
     (st.posting_stream_current, d.CURRENT_POSTINGS_SQL, ["sector_name", "region", "variant", "obs_date"]),
     (st.posting_stream_monthly, p.MONTHLY_PANEL_SQL, ["sector_name", "region", "variant", "month"]),
 ]
