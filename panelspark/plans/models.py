@@ -29,9 +29,12 @@ from panelspark.functions.tdist import f_sf
 from panelspark.operators.absorb import fit_fixed_effects
 from panelspark.operators.stats import confidence_band, row_mean, standardize
 from panelspark.plans.dates import PANEL_START, REFERENCE_MONTH, SHARE_PANEL_END
-from panelspark.plans.exposure import SOURCES, sector_exposure_index
+from panelspark.plans.exposure import (
+    EXPOSURE_INDEX_SQL, SOURCES, WEIGHTED_SCORES_SQL, sector_exposure_index,
+)
 from panelspark.plans.postings import (
-    SERIES, decompose_share, remote_share_monthly_panel, sa_monthly, treatment_rows,
+    SA_MONTHLY_SQL, SERIES, SHARE_MONTHLY_PANEL_SQL, TREATMENT_FEATURES_SQL, decompose_share,
+    remote_share_monthly_panel, sa_monthly, treatment_rows,
 )
 from panelspark.sources.store import save_model
 
@@ -273,3 +276,28 @@ def remote_triple_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "month string, beta_onsite double, se_onsite double, beta_remote double, "
               "se_remote double, beta_gap double, se_gap double")
+
+
+REGIME_FEATURES_SQL = f"""
+WITH t AS ({TREATMENT_FEATURES_SQL}),
+j AS (SELECT t.*, {', '.join(f's.{x}' for x in SOURCES)}
+      FROM t LEFT JOIN ({WEIGHTED_SCORES_SQL}) s USING (sector_name)),
+z AS (SELECT *, {', '.join(f"({x} - avg({x}) OVER ()) / nullif(stddev_samp({x}) OVER (), 0) AS z_{x}" for x in SOURCES)}
+      FROM j),
+m AS (SELECT *, ({' + '.join(f"coalesce(z_{x}, 0)" for x in POST_REGIME_SOURCES)}) /
+                nullif({' + '.join(f"(z_{x} IS NOT NULL)::INT" for x in POST_REGIME_SOURCES)}, 0) AS mpost
+      FROM z),
+x AS (SELECT *, z_{PRE_REGIME_SOURCE} * (1 - post) + mpost * post AS x FROM m)
+SELECT sector_name, region, obs_date, post, x, post * x + 0.0 AS post_x FROM x
+"""
+
+TRIPLE_DIFFERENCE_DROPS_SQL = f"""
+WITH p AS ({SA_MONTHLY_SQL}), s AS ({SHARE_MONTHLY_PANEL_SQL}),
+e AS (SELECT sector_name, pc1 FROM ({EXPOSURE_INDEX_SQL}) WHERE pc1 IS NOT NULL),
+c AS (SELECT p.value AS total, s.share
+      FROM p JOIN s USING (sector_name, region, month) JOIN e USING (sector_name)
+      WHERE month BETWEEN DATE '2021-01-01' AND DATE '2026-05-01')
+SELECT count(*) AS n_cells,
+       count(*) FILTER (WHERE NOT (total * (1 - share / 100) > 0 AND total * share / 100 > 0)) AS n_dropped
+FROM c
+"""

@@ -350,3 +350,11 @@ SELECT pv.x_name, pv.y_name, pv.month, pv.x_value, pv.y_value,
        CASE WHEN fit.slope <> 0 THEN (pv.y_value - fit.intercept) / fit.slope END AS y_in_x_units
 FROM pv JOIN fit USING (x_name, y_name)
 """
+
+
+QUOTE_DIVIDENDS_SQL = r"""
+SELECT symbol, try_strptime(trim(trade_date), '%b %-d, %Y')::DATE AS trade_date,
+       TRY_CAST(trim(regexp_extract(open, '^\s*([0-9.,]+)', 1)) AS DOUBLE) AS amount
+FROM (SELECT DISTINCT * FROM quotes)
+WHERE trim(open) LIKE '%Dividend'
+"""

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import month_start, nan_to_null, utc_date
 from panelspark.operators.latest import latest_per_key
 from panelspark.operators.panel import monthly_panel
-from panelspark.plans.deliveries import POSTING_KEY, SHARE_KEY
+from panelspark.plans.deliveries import CURRENT_SHARES_SQL, POSTING_KEY, SHARE_KEY
+from panelspark.plans.postings import MONTHLY_PANEL_SQL
 from panelspark.session import fresh_dir
 from panelspark.sources.tables import SCHEMAS, read_table
 
@@ -250,3 +251,16 @@ def posting_daily_refresh(spark: SparkSession, data_dir: str, day: dt.date | Non
         store_dir = fresh_dir(spark, "posting_refresh")
         load_store(spark, deliveries, day, store_dir)
     return apply_daily_refresh(spark, deliveries, day, store_dir)
+
+
+SHARE_STREAM_CURRENT_SQL = f"""
+SELECT sector_name, region, obs_date, value, published_at FROM ({CURRENT_SHARES_SQL})
+"""
+
+LAST_DAY_REFRESH_SQL = f"""
+WITH d AS (SELECT max(CAST(timezone('UTC', published_at) AS DATE)) AS day FROM posting_index),
+t AS (SELECT DISTINCT sector_name, region, variant, date_trunc('month', obs_date)::DATE AS month
+      FROM posting_index, d WHERE CAST(timezone('UTC', published_at) AS DATE) = d.day),
+m AS ({MONTHLY_PANEL_SQL})
+SELECT m.* FROM m JOIN t USING (sector_name, region, variant, month)
+"""

@@ -6,6 +6,7 @@ import pytest
 from panelspark.plans import cohorts as c
 from panelspark.plans import deliveries as d
 from panelspark.plans import exposure as e
+from panelspark.plans import models as m
 from panelspark.plans import occupations as o
 from panelspark.plans import postings as p
 from panelspark.plans import series as s
@@ -66,6 +67,11 @@ CASES = [
     (c.halves_latest_gap, c.HALVES_LATEST_GAP_SQL, ["half"]),
     (c.like_for_like_change, c.LIKE_FOR_LIKE_SQL, ["sector_name", "region"]),
     (c.exposure_line_fits, c.LINE_FITS_SQL, ["measure"]),
+    (s.quote_dividends, s.QUOTE_DIVIDENDS_SQL, ["symbol", "trade_date"]),
+    (m.regime_exposure_features, m.REGIME_FEATURES_SQL, ["sector_name", "region", "obs_date"]),
+    (m.triple_difference_drops, m.TRIPLE_DIFFERENCE_DROPS_SQL, None),
+    (st.remote_share_stream_current, st.SHARE_STREAM_CURRENT_SQL, ["sector_name", "region", "obs_date"]),
+    (st.posting_daily_refresh, st.LAST_DAY_REFRESH_SQL, ["sector_name", "region", "variant", "month"]),
     (st.posting_stream_current, d.CURRENT_POSTINGS_SQL, ["sector_name", "region", "variant", "obs_date"]),
     (st.posting_stream_monthly, p.MONTHLY_PANEL_SQL, ["sector_name", "region", "variant", "month"]),
 ]
