@@ -358,3 +358,48 @@ SELECT symbol, try_strptime(trim(trade_date), '%b %-d, %Y')::DATE AS trade_date,
 FROM (SELECT DISTINCT * FROM quotes)
 WHERE trim(open) LIKE '%Dividend'
 """
+
+
+def _omnibus_sql(s: str, k: str, n: str) -> str:
+    """D'Agostino-Pearson K² from skewness ``s`` and kurtosis ``k`` (SQL expressions)."""
+    y = f"({s} * sqrt(({n} + 1) * ({n} + 3) / (6.0 * ({n} - 2))))"
+    beta2 = f"(3.0 * ({n} * {n} + 27 * {n} - 70) * ({n} + 1) * ({n} + 3) / (({n} - 2) * ({n} + 5) * ({n} + 7) * ({n} + 9)))"
+    w2 = f"(-1 + sqrt(2 * ({beta2} - 1)))"
+    yy = f"(CASE WHEN {y} = 0 THEN 1.0 ELSE {y} END)"
+    alpha = f"sqrt(2 / ({w2} - 1))"
+    zs = f"(1 / sqrt(0.5 * ln({w2})) * ln({yy} / {alpha} + sqrt(({yy} / {alpha}) * ({yy} / {alpha}) + 1)))"
+    e = f"(3.0 * ({n} - 1) / ({n} + 1))"
+    var = f"(24.0 * {n} * ({n} - 2) * ({n} - 3) / (({n} + 1) * ({n} + 1) * ({n} + 3) * ({n} + 5)))"
+    x = f"(({k} - {e}) / sqrt({var}))"
+    sb1 = (f"(6.0 * ({n} * {n} - 5 * {n} + 2) / (({n} + 7) * ({n} + 9)) * "
+           f"sqrt(6.0 * ({n} + 3) * ({n} + 5) / ({n} * ({n} - 2) * ({n} - 3))))")
+    a = f"(6.0 + 8.0 / {sb1} * (2.0 / {sb1} + sqrt(1 + 4.0 / ({sb1} * {sb1}))))"
+    den = f"(1 + {x} * sqrt(2 / ({a} - 4.0)))"
+    zk = f"(((1 - 2 / (9.0 * {a})) - sign({den}) * pow((1 - 2 / {a}) / abs({den}), 1.0 / 3)) / sqrt(2 / (9.0 * {a})))"
+    return f"({zs} * {zs} + {zk} * {zk})"
+
+
+RESIDUAL_DIAGNOSTICS_SQL = f"""
+WITH {_PAIRED_SQL},
+pre AS (SELECT * FROM pv WHERE month < DATE '2020-03-01'),
+f AS (SELECT x_name, y_name, regr_intercept(y_value, x_value) AS a, regr_slope(y_value, x_value) AS b
+      FROM pre GROUP BY ALL HAVING count(*) >= 2 AND regr_sxx(y_value, x_value) > 0),
+e AS (SELECT pre.x_name, pre.y_name, pre.month, pre.x_value, pre.y_value - f.a - f.b * pre.x_value AS e
+      FROM pre JOIN f USING (x_name, y_name)),
+d AS (SELECT *, e - lag(e) OVER (PARTITION BY x_name, y_name ORDER BY month) AS de,
+             e - avg(e) OVER (PARTITION BY x_name, y_name) AS c FROM e),
+g AS (SELECT x_name, y_name, count(*)::DOUBLE AS n, sum(de * de) AS sdd, sum(e * e) AS see,
+             avg(c * c) AS m2, avg(c * c * c) AS m3, avg(c * c * c * c) AS m4,
+             sum(x_value) AS sx, sum(x_value * x_value) AS sxx
+      FROM d GROUP BY ALL),
+h AS (SELECT *, m3 / pow(m2, 1.5) AS skew, m4 / (m2 * m2) AS kurtosis,
+             (n + sxx) / 2 AS half_tr, n * sxx - sx * sx AS det FROM g),
+j AS (SELECT *, n / 6 * (skew * skew + (kurtosis - 3) * (kurtosis - 3) / 4) AS jb,
+             {_omnibus_sql("skew", "kurtosis", "n")} AS k2,
+             sqrt(greatest(half_tr * half_tr - det, 0)) AS disc FROM h)
+SELECT x_name, y_name, n::BIGINT AS n, sdd / see AS durbin_watson, skew, kurtosis,
+       jb AS jarque_bera, exp(-jb / 2) AS jb_p,
+       CASE WHEN n >= 8 THEN k2 END AS omnibus, CASE WHEN n >= 8 THEN exp(-k2 / 2) END AS omnibus_p,
+       sqrt((half_tr + disc) / (half_tr - disc)) AS condition_number
+FROM j
+"""

@@ -72,6 +72,7 @@ CASES = [
     (m.triple_difference_drops, m.TRIPLE_DIFFERENCE_DROPS_SQL, None),
     (st.remote_share_stream_current, st.SHARE_STREAM_CURRENT_SQL, ["sector_name", "region", "obs_date"]),
     (st.posting_daily_refresh, st.LAST_DAY_REFRESH_SQL, ["sector_name", "region", "variant", "month"]),
+    (s.pre_cutoff_ols_diagnostics, s.RESIDUAL_DIAGNOSTICS_SQL, ["x_name", "y_name"]),
     (st.posting_stream_current, d.CURRENT_POSTINGS_SQL, ["sector_name", "region", "variant", "obs_date"]),
     (st.posting_stream_monthly, p.MONTHLY_PANEL_SQL, ["sector_name", "region", "variant", "month"]),
 ]
