@@ -35,6 +35,9 @@ def build_session(master: str = "local[*]", app: str = "panelspark",
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def state_root(spark: SparkSession) -> str:
     """Shared folder for stream checkpoints and stored tables.
 
@@ -46,9 +49,14 @@ def state_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="panelspark-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="panelspark-")
+            try:
+                spark.conf.set("spark.checkpoint.dir", _LOCAL_ROOTS[app])
+            except Exception:
+                pass  # some deployments forbid changing core settings at run time
+        return _LOCAL_ROOTS[app]
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
