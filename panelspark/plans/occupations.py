@@ -185,6 +185,7 @@ def sector_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SECTOR_CODE_COUNTS_SQL = f"""
 SELECT sector_name, count(DISTINCT occ_code) AS n_codes FROM ({SECTOR_MAPPING_SQL}) GROUP BY ALL
+ORDER BY n_codes DESC, sector_name
 """
 
 

@@ -141,6 +141,7 @@ g AS (
 SELECT sector_name, region, pre_avg, post_avg,
        CASE WHEN pre_avg <> 0 THEN (post_avg - pre_avg) / pre_avg * 100 END AS pct_change
 FROM g WHERE n_pre > 0
+ORDER BY pct_change DESC NULLS LAST, sector_name, region
 """
 
 
@@ -174,6 +175,7 @@ g AS (
 SELECT sector_name, pre_avg, post_avg,
        CASE WHEN pre_avg <> 0 THEN (post_avg - pre_avg) / pre_avg * 100 END AS pct_change
 FROM g WHERE n_pre > 0
+ORDER BY pct_change DESC NULLS LAST, sector_name
 """
 
 

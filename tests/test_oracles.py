@@ -83,3 +83,14 @@ CASES = [
 def test_matches_sql(spark, data_root, job, sql, keys, scale):
     data_dir = f"{data_root}/{scale}"
     assert_same(job(spark, data_dir), duck(data_dir), sql, keys)
+
+
+ORDERED = [(p.posting_pre_post_change, p.PRE_POST_CHANGE_SQL), (p.sector_pre_post_change, p.SECTOR_PRE_POST_CHANGE_SQL),
+           (o.sector_code_counts, o.SECTOR_CODE_COUNTS_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", ORDERED, ids=[j[0].__name__ for j in ORDERED])
+def test_ordered_jobs_keep_the_stated_order(spark, sf01, job, sql):
+    got = [r[0] for r in job(spark, sf01).collect()]
+    want = duck(sf01).execute(sql).df().iloc[:, 0].tolist()
+    assert got == want
