@@ -125,17 +125,21 @@ GROUP BY sector_name, region, variant
 
 
 def posting_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series-day delivered at more than one time, with first and final values."""
+    """Every series-day delivered at more than one time, with first and final values.
+
+    Deliveries equal in key and time are copies, so they collapse to one version
+    first; versions are then counted and their first and final values taken, both
+    as hash aggregations.
+    """
     raw = read_table(spark, data_dir, "posting_index")
-    ver = F.struct(F.col("published_at").alias("t"), nan_to_null("value").alias("v"))
-    out = (raw.groupBy(*POSTING_KEY)
-           .agg(F.count_distinct("published_at").alias("n_versions"),
-                F.min(ver).alias("_first"), F.max(ver).alias("_final")))
-    return (out.filter(F.col("n_versions") > 1)
-            .select(*POSTING_KEY, F.col("n_versions").cast("long"),
-                    F.col("_first.v").alias("first_value"), F.col("_final.v").alias("final_value"),
-                    F.col("_first.t").alias("first_published"),
-                    F.col("_final.t").alias("final_published")))
+    versions = raw.groupBy(*POSTING_KEY, "published_at").agg(F.max(nan_to_null("value")).alias("v"))
+    out = versions.groupBy(*POSTING_KEY).agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.min_by("v", "published_at").alias("first_value"),
+        F.max_by("v", "published_at").alias("final_value"),
+        F.min("published_at").alias("first_published"),
+        F.max("published_at").alias("final_published"))
+    return out.filter(F.col("n_versions") > 1)
 
 
 REVISION_AUDIT_SQL = """
