@@ -59,3 +59,41 @@ def test_upsert_in_two_steps_equals_one(spark, drawn, cut):
     def norm(df):
         return sorted((r.k1, r.k2, r.t, str(_norm(r.v))) for r in df.collect())
     assert norm(merged) == norm(once)
+
+
+EVENT = dt.date(2022, 11, 30)
+day = st.sampled_from([dt.date(2021, 11, 29), dt.date(2021, 11, 30), dt.date(2022, 6, 1),
+                       dt.date(2022, 11, 29), EVENT, dt.date(2023, 5, 1), dt.date(2023, 11, 29),
+                       dt.date(2023, 11, 30)])
+obs = st.tuples(st.sampled_from(["p", "q", "r"]), day,
+                st.one_of(st.none(), st.just(0.0), st.floats(-50, 200, allow_nan=False)))
+
+
+def _brute_change(rows):
+    lo, hi = dt.date(2021, 11, 30), dt.date(2023, 11, 30)
+    out = {}
+    for e in {r[0] for r in rows}:
+        vals = [(d, v) for k, d, v in rows if k == e and v is not None and lo <= d < hi]
+        pre = [v for d, v in vals if d < EVENT]
+        post = [v for d, v in vals if d >= EVENT]
+        if not pre:
+            continue
+        pre_avg = sum(pre) / len(pre)
+        post_avg = sum(post) / len(post) if post else None
+        pct = (post_avg - pre_avg) / pre_avg * 100 if post_avg is not None and pre_avg != 0 else None
+        out[e] = (pre_avg, post_avg, pct)
+    return out
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(obs, min_size=1, max_size=25))
+def test_pre_post_change_matches_brute_force(spark, rows):
+    from panelspark.operators.panel import pre_post_change
+    df = spark.createDataFrame(rows, "e string, d date, v double")
+    got = {r.e: (r.pre_avg, r.post_avg, r.pct_change) for r in pre_post_change(df, ["e"], "d", "v", EVENT).collect()}
+    want = _brute_change(rows)
+    assert set(got) == set(want)
+    for e, w in want.items():
+        for a, b in zip(got[e], w):
+            assert (a is None and b is None) or (a is not None and b is not None
+                                                 and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9))
