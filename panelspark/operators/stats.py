@@ -189,11 +189,14 @@ def histogram(df: DataFrame, measures: list[str], bins: int = 10) -> DataFrame:
             .filter(F.col("v").isNotNull()))
     rng = long.groupBy("measure").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
+    # a value's bin is the number of lower edges it reaches, with the same edge
+    # expressions that are reported, so bins and edges always agree
+    edges_reached = sum((F.col("v") >= F.col("lo") + F.lit(k) * width).cast("int")
+                        for k in range(1, bins))
     # one row per measure
     binned = (long.join(F.broadcast(rng), "measure")
-              .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-                  F.least(F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins)
-                          .cast("int") + 1, F.lit(bins))))
+              .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1))
+                          .otherwise(F.lit(1) + edges_reached))
               .groupBy("measure", "bin").agg(F.count("*").alias("count")))
     spine = rng.select("measure", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (spine.join(binned, ["measure", "bin"], "left")

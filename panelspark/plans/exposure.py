@@ -216,11 +216,11 @@ l AS ({' UNION ALL '.join(f"SELECT '{m}' AS measure, {m}::DOUBLE AS v FROM e" fo
 b AS (SELECT measure, min(v) AS lo, max(v) AS hi FROM l WHERE v IS NOT NULL GROUP BY measure),
 h AS (SELECT l.measure,
              CASE WHEN b.hi = b.lo THEN 1
-                  ELSE least(floor((l.v - b.lo) / (b.hi - b.lo) * 10)::INTEGER + 1, 10) END AS bin
+                  ELSE 1 + {' + '.join(f"(l.v >= b.lo + {k} * ((b.hi - b.lo) / 10))::INTEGER" for k in range(1, 10))} END AS bin
       FROM l JOIN b USING (measure) WHERE l.v IS NOT NULL),
 g AS (SELECT b.measure, b.lo, b.hi, x.bin FROM b, (SELECT unnest(range(1, 11)) AS bin) x)
-SELECT g.measure, g.bin::INTEGER AS bin, g.lo + (g.bin - 1) * (g.hi - g.lo) / 10 AS lower,
-       CASE WHEN g.bin = 10 THEN g.hi ELSE g.lo + g.bin * (g.hi - g.lo) / 10 END AS upper,
+SELECT g.measure, g.bin::INTEGER AS bin, g.lo + (g.bin - 1) * ((g.hi - g.lo) / 10) AS lower,
+       CASE WHEN g.bin = 10 THEN g.hi ELSE g.lo + g.bin * ((g.hi - g.lo) / 10) END AS upper,
        (SELECT count(*) FROM h WHERE h.measure = g.measure AND h.bin = g.bin) AS count
 FROM g
 """

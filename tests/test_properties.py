@@ -97,3 +97,27 @@ def test_pre_post_change_matches_brute_force(spark, rows):
         for a, b in zip(got[e], w):
             assert (a is None and b is None) or (a is not None and b is not None
                                                  and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9))
+
+
+values = st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float),
+                            st.floats(-3, 3, allow_nan=False)), min_size=1, max_size=30)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values)
+def test_histogram_bins_agree_with_reported_edges(spark, vals):
+    from panelspark.operators.stats import histogram
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    out = sorted(histogram(df, ["v"], bins=10).collect(), key=lambda r: r.bin)
+    xs = [v for v in vals if v is not None]
+    if not xs:
+        assert out == []
+        return
+    assert [r.bin for r in out] == list(range(1, 11))
+    for r in out:
+        inside = [x for x in xs if (x >= r.lower and (x < r.upper or r.bin == 10))
+                  or (min(xs) == max(xs) and r.bin == 1)]
+        if min(xs) == max(xs):
+            inside = xs if r.bin == 1 else []
+        assert r["count"] == len(inside)
+    assert sum(r["count"] for r in out) == len(xs)
