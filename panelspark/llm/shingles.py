@@ -92,11 +92,10 @@ def shingle_hashes(texts: list[bytes], width: int = WIDTH) -> tuple[np.ndarray,
         return h, np.zeros(len(texts) + 1, np.int64)
     padded = np.concatenate([h, np.zeros(width - 1, np.uint64)])
     total = np.zeros(len(h), np.uint64)
-    factor = np.uint64(1)
+    factors = _powers(width)
     left = np.repeat(first[1:], n) - np.arange(len(h))  # words of the text from here on
     for k in range(width):
-        total += np.where(left > k, padded[k:k + len(h)], np.uint64(0)) * factor
-        factor = factor * _BASE
+        total += np.where(left > k, padded[k:k + len(h)], np.uint64(0)) * factors[k]
     short = n < width
     keep = (left >= width) | (np.repeat(short, n) & (left == np.repeat(n, n)))
     counts = np.where(short, np.minimum(n, 1), n - width + 1)
