@@ -25,6 +25,8 @@ CHUNKS, CHUNK_SYMBOLS = 10, 6
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 SKETCH_BITS = 2       # low bits of every symbol kept for comparing two signatures
 SKETCH_DISTANCE = 36  # differing bits of 120; 15 are expected at a similarity of 0.75, with a deviation of 3.7
+PARITY_WORDS = 8      # 64-bit words of the bitmap that bounds how many shingles two sets differ in
+CENTRAL_ROUNDS = 2    # rounds that compare with central documents before all remaining pairs
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 2**32, SYMBOLS, dtype=np.uint32) | np.uint32(1)
@@ -53,8 +55,18 @@ def sketches(signature: np.ndarray) -> np.ndarray:
     return np.packbits(flat, axis=1).view(np.int64)
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """For each of 512 classes of shingles whether the set holds an odd number of them.
+
+    Every shingle that only one of two sets holds changes one bit: the bitmaps of two sets
+    never differ in more bits than the sets in shingles.
+    """
+    odd = np.bincount((hashes % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sign(batches):
-    """Id, set size, 128-bit key of the set, chunk keys and sketch of each text."""
+    """Id, set size, 128-bit key of the set, chunk keys, sketch and parity bitmap of each text."""
     for batch in batches:
         texts = encoded(batch.column(1))
         for a, z in chunks(texts):
@@ -72,7 +84,8 @@ def _sign(batches):
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.array([pick(keys.view(np.int64), i) for i in range(z - a)], pa.list_(pa.int64())),
                 pa.array([pick(sketch[:, 0], i) for i in range(z - a)], pa.int64()),
-                pa.array([pick(sketch[:, 1], i) for i in range(z - a)], pa.int64())], ["id", "n", "set", "keys", "low", "high"])
+                pa.array([pick(sketch[:, 1], i) for i in range(z - a)], pa.int64()),
+                pa.array(map(parities, sets), pa.list_(pa.int64()))], ["id", "n", "set", "keys", "low", "high", "parity"])
 
 
 def _similar(batches):
@@ -101,11 +114,13 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _close(one: str, two: str):
-    """Whether set sizes and sketches allow the similarity."""
+    """Whether set sizes, sketches and parity bitmaps allow the similarity, and how many bits the sketches differ in."""
     field = lambda row, name: F.col(f"{row}.{name}")
     apart = reduce(lambda x, y: x + y, (F.bit_count(field(one, c).bitwiseXOR(field(two, c))) for c in ("low", "high")))
     sizes = F.least(field(one, "n"), field(two, "n")) * 100 >= F.greatest(field(one, "n"), field(two, "n")) * SIMILARITY_PERCENT
-    return sizes & (apart <= SKETCH_DISTANCE), apart
+    bits = reduce(lambda x, y: x + y, (F.bit_count(field(one, f"p{i}").bitwiseXOR(field(two, f"p{i}"))) for i in range(PARITY_WORDS)))
+    few = bits * (100 + SIMILARITY_PERCENT) <= (field(one, "n") + field(two, "n")) * (100 - SIMILARITY_PERCENT)
+    return sizes & (apart <= SKETCH_DISTANCE) & few, apart
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -116,38 +131,48 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     the document with that id is kept. Texts without words, and rows with a null id, are
     linked with nothing. Rows that share an id count as one document with several texts.
 
-    Equal sets are collapsed first. Then each document is compared with the closest of the
-    first documents of its buckets, one comparison a document however large the buckets
-    are; that joins most of every group. What remains are pairs within a bucket whose
-    documents are still in different groups, and all of those are compared too.
+    Equal sets are collapsed first. Then each document is compared with the closest of its
+    buckets' central documents, one comparison a document and round however large the
+    buckets are; that joins most of every group. What remains are pairs within a bucket
+    whose documents are still in different groups, and all of those are compared too.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     signed = materialize(spark, rows.mapInArrow(
-        _sign, f"id {kind}, n bigint, `set` binary, keys array<bigint>, low bigint, high bigint"), "signatures")
+        _sign, f"id {kind}, n bigint, `set` binary, keys array<bigint>, low bigint, high bigint, parity array<bigint>"), "signatures")
     usable = signed.where("n > 0 and id is not null")
     first = materialize(spark, usable.groupBy("set").agg(
-        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "keys", "low", "high")]), "distinct-sets")
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "keys", "low", "high", "parity")]), "distinct-sets")
     copies = usable.select("id", "set").join(first.select("set", F.col("id").alias("b")), "set").where("id <> b").select(F.col("id").alias("a"), "b")
 
     keyed = first.select("id", F.explode("keys").alias("key"))
-    buckets = keyed.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = materialize(spark, keyed.join(buckets, "key"), "shared-keys")
-    traits = first.select("id", F.struct("n", "low", "high").alias("own"))
-    heads = traits.select(F.col("id").alias("head"), F.col("own").alias("other"))
-    allowed, apart = _close("own", "other")
-    closest = (shared.where("id <> head").select("id", "head").distinct().join(traits, "id").join(heads, "head").where(allowed)
-               .groupBy(F.col("id").alias("a")).agg(F.min(F.struct(apart.alias("apart"), F.col("head").alias("b"))).alias("best"))
-               .select("a", "best.b"))
     texts = materialize(spark, rows.join(shared.select("id").distinct(), "id", "left_semi"), "shared-texts")
-    links = confirmed(closest, texts)
-    groups = connected_components(links)
+    # documents in the middle of a group meet the most others
+    traits = materialize(spark, shared.groupBy("id").agg(F.sum("size").alias("met")).join(
+        first.select("id", F.struct(
+            "n", "low", "high", *[F.get("parity", F.lit(i)).alias(f"p{i}") for i in range(PARITY_WORDS)]).alias("own")), "id"), "traits")
+
+    links = tried = spark.createDataFrame([], f"a {kind}, b {kind}")
+    groups = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    for done in range(CENTRAL_ROUNDS + 1):
+        labelled = (shared.select("key", "id").join(groups, "id", "left")
+                    .select("key", "id", F.coalesce("component", "id").alias("component")))
+        mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        open_rows = materialize(spark, labelled.join(mixed.select("key"), "key").join(traits, "id"), "open-keys")
+        if done == CENTRAL_ROUNDS or open_rows.isEmpty():
+            break
+        central = open_rows.groupBy("key").agg(F.max_by(F.struct("id", "own", "component"), F.struct("met", "id")).alias("head"))
+        allowed, apart = _close("own", "head.own")
+        closest = (open_rows.join(central, "key").where((F.col("component") != F.col("head.component")) & allowed)
+                   .select(F.col("id").alias("a"), F.col("head.id").alias("b"), apart.alias("apart"))
+                   .join(tried, ["a", "b"], "left_anti").groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best")).select("a", "best.b"))
+        closest = materialize(spark, closest, "central-pairs")
+        tried, links = tried.union(closest), links.union(confirmed(closest, texts))
+        groups = connected_components(links)
 
-    labelled = (shared.select("key", "id").join(groups, "id", "left")
-                .select("key", "id", F.coalesce("component", "id").alias("component")))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_rows = materialize(spark, labelled.join(mixed, "key").join(traits, "id"), "open-keys")
     one, two = open_rows.alias("one"), open_rows.alias("two")
     allowed, _ = _close("one.own", "two.own")
     rest = (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.component") < F.col("two.component")) & allowed)
