@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,13 +29,15 @@ BLOCK_IDS = 1 << 16
 PLANES = 4
 MARK = b"TOKPLANE"
 END_ID = 1
+PLAIN = re.compile("[a-z]+").fullmatch
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that ignores letter case and the kind and amount of
     white space, so that each distinct word goes through the tokenizer once.
 
-    Words are known by a 64-bit hash. A full stop or similar mark after a letter counts as
+    Words of plain letters go straight to the tokenizer's model, which gets exactly them after
+    normalising and splitting. Words are known by a 64-bit hash. A full stop or similar mark after a letter counts as
     a word of its own, which such tokenizers split off too. Texts that may hold special
     tokens (``<|``) are encoded whole.
     """
@@ -56,7 +59,10 @@ class WordEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        found = self._whole(words)
+        plain = [PLAIN(w) is not None for w in words]
+        others = iter(self._whole([w for w, p in zip(words, plain) if not p]))
+        tokenize = self.tokenizer.model.tokenize
+        found = [[t.id for t in tokenize(w)] if p else next(others) for w, p in zip(words, plain)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         begins = len(self.pool) + np.cumsum(counts) - counts
         self.pool = np.concatenate([self.pool, np.array([i for ids in found for i in ids], np.uint32)])
