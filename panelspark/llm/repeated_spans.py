@@ -14,6 +14,7 @@ import hashlib
 import pickle
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ LENGTH = 200           # bytes of the strings that may not repeat
 PIECE = 64             # bytes of an anchor's piece
 REACH = LENGTH - PIECE  # an anchor lies at most this far behind the start of its string
 RUN_SUFFIXES = 100_000  # suffixes that are merged in one place on average
+PAIRWISE = 64          # contexts of one piece that are compared pair by pair at most
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 
 
@@ -117,23 +119,45 @@ def merge_runs(runs: list[list[tuple[int, bytes]]]) -> Iterator[tuple[int, bytes
             node //= 2
 
 
-def repeats_among(contexts: list[tuple[bytes, bytes]]) -> list[list[int]]:
-    """For texts around one common piece (before it, and from it on): the distances from the
-    start of a string to the piece for which the string occurs with another of the texts."""
-    found: list[list[int]] = [[] for _ in contexts]
-    if len(contexts) == 2:
-        (left, right), (left2, right2) = contexts
-        before, after = shared_prefix(left[::-1], left2[::-1]), shared_prefix(right, right2)
-        return [list(range(max(0, LENGTH - after), min(before, REACH) + 1))] * 2
-    for back in range(REACH + 1):
-        seen: dict[bytes, int] = {}
-        for i, (left, right) in enumerate(contexts):
-            if len(left) >= back and len(right) >= LENGTH - back:
-                other = seen.setdefault(left[len(left) - back:] + right[:LENGTH - back], i)
-                if other != i:
-                    found[i].append(back)
-                    if not found[other] or found[other][-1] != back:
-                        found[other].append(back)
+class Context(NamedTuple):
+    """Text around an anchor's piece, and all places that have exactly this text."""
+
+    right: bytes    # from the piece on
+    left: bytes     # before the piece, backwards
+    shared: int     # bytes that ``right`` shares with the context before
+    places: list
+
+
+def repeats_among(group: list[Context]) -> list[tuple[int, int] | None]:
+    """For contexts of one common piece, sorted by ``right``: the least and the greatest
+    distance from the piece back to the start of a string that occurs at another place.
+
+    A context with several places repeats as far as its text reaches. The others are
+    compared with each neighbour, or in large groups string by string.
+    """
+    whole = [(max(0, LENGTH - len(c.right)), min(REACH, len(c.left))) for c in group]
+    found: list[tuple[int, int] | None] = [w if len(c.places) > 1 and w[0] <= w[1] else None for c, w in zip(group, whole)]
+    single = [i for i, c in enumerate(group) if len(c.places) == 1 and whole[i][0] <= whole[i][1]]
+    add = lambda i, low, high: (min(found[i][0], low), max(found[i][1], high)) if found[i] else (low, high)
+    if len(group) > PAIRWISE and single:
+        for back in range(REACH + 1):
+            seen: dict[bytes, int] = {}
+            for i, c in enumerate(group):
+                if whole[i][0] <= back <= whole[i][1]:
+                    other = seen.setdefault(c.left[:back] + b"|" + c.right[:LENGTH - back], i)
+                    if other != i:
+                        found[i], found[other] = add(i, back, back), add(other, back, back)
+        return found
+    for i in single:
+        for others in (range(i - 1, -1, -1), range(i + 1, len(group))):
+            after = LENGTH
+            for j in others:
+                after = min(after, group[max(j, i) if j > i else j + 1].shared)
+                low, high = max(0, LENGTH - after), shared_prefix(group[i].left, group[j].left)
+                if low <= high:
+                    found[i] = add(i, low, high)
+                if found[i] == whole[i]:
+                    break
     return found
 
 
@@ -151,15 +175,16 @@ def _measure(batches):
 
 def _sorted_runs(places: int):
     def write(batches):
-        runs: dict[int, list] = {}
+        runs: dict[int, dict] = {}
         for batch in batches:
             for key, text, at in zip(*(batch.column(i) for i in range(3))):
                 key, text = key.as_py(), text.as_py()
                 for p in at.as_py():
-                    runs.setdefault(zlib.crc32(text[p:p + PIECE]) % places, []).append((text[p:p + LENGTH], text[max(0, p - REACH):p], key, p))
-        for place, rows in runs.items():
-            rows.sort()
-            data = pickle.dumps((front_code([r[0] for r in rows]), [r[1:] for r in rows]))
+                    around = text[p:p + LENGTH], text[max(0, p - REACH):p][::-1]
+                    runs.setdefault(zlib.crc32(text[p:p + PIECE]) % places, {}).setdefault(around, []).append((key, p))
+        for place, contexts in runs.items():
+            rows = sorted(contexts.items())
+            data = pickle.dumps((front_code([r[0][0] for r in rows]), [(r[0][1], r[1]) for r in rows]))
             yield pa.RecordBatch.from_arrays([pa.array([place], pa.int64()), pa.array([zlib.compress(data, 1)], pa.binary())], ["place", "run"])
     return write
 
@@ -167,20 +192,30 @@ def _sorted_runs(places: int):
 def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated stretches around the anchors, for one place of merging after another."""
     def stretches(runs):
-        group: list[tuple[bytes, bytes, bytes, int]] = []
+        group: list[Context] = []
+        known: dict[bytes, Context] = {}  # by the left side, among contexts with the same right side
         out: list[tuple[bytes, int, int]] = []
 
         def finish():
-            for (_, _, key, p), backs in zip(group, repeats_among([(g[1], g[0]) for g in group]) if len(group) > 1 else ()):
+            for c, backs in zip(group, repeats_among(group)):
                 if backs:  # all these strings hold the piece, so they form one stretch
-                    out.append((key, p - backs[-1], p - backs[0] + LENGTH))
+                    out.extend((key, p - backs[1], p - backs[0] + LENGTH) for key, p in c.places)
 
-        for shared, suffix, run, i in merge_runs([r[0] for r in runs]):
+        least = 0  # shared with the last context of the group
+        for shared, right, run, i in merge_runs([r[0] for r in runs]):
             if shared < PIECE:
                 finish()
-                group = []
-            left, key, p = runs[run][1][i]
-            group.append((suffix, left, key, p))
+                group, known, least = [], {}, LENGTH
+            left, places = runs[run][1][i]
+            if not group or right != group[-1].right:
+                known = {}
+            least = min(least, shared)
+            if left in known:
+                known[left].places.extend(places)
+            else:
+                known[left] = Context(right, left, least, places)
+                group.append(known[left])
+                least = LENGTH
         finish()
         columns = list(zip(*out)) or [(), (), ()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64()))], ["text_key", "start", "end"])
@@ -236,7 +271,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         _measure, f"id {kind}, text_key binary, n_bytes bigint, sha256 string, places array<bigint>, pieces array<bigint>"), "anchors")
     copies = measured.where(F.col("n_bytes") >= LENGTH).groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.first("places").alias("places"), F.first("pieces").alias("pieces"))
     found = copies.select("text_key", F.explode(F.arrays_zip("places", "pieces")).alias("a")).select("text_key", "a.places", "a.pieces")
-    repeated = found.groupBy("pieces").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("pieces")
+    repeated = materialize(spark, found.groupBy("pieces").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("pieces"), "repeated-pieces")
     wanted = found.join(repeated, "pieces").groupBy("text_key").agg(F.collect_list("places").alias("places"))
     texts = rows.select(F.unhex(F.md5("text")).alias("text_key"), "text").join(wanted, "text_key")
     texts = materialize(spark, texts.groupBy("text_key").agg(F.first("text").alias("text"), F.first("places").alias("places")), "repeating-texts")
