@@ -22,7 +22,7 @@ How it runs (Frisch-Waugh-Lovell):
 4. A second task pass forms each entity's score vector and the sum of their
    outer products for the cluster-robust sandwich.
 
-The number of periods is bounded by ``MAX_PERIODS``; entities and rows are not.
+Periods are calendar months or weeks, so their number stays small; entities and rows may grow.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PERIODS = 2000
 ENTITY_BLOCK = 20000   # entities handled at once inside a task
 
 
@@ -284,10 +283,7 @@ def fit_fixed_effects(rows: DataFrame, entity: list[str], period: str, xs: list[
     cells = build_cells(rows, entity, period, xs, ys, exposure)
     cells = cells.repartition(*entity).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        periods = [r[0] for r in cells.select("_period").distinct().orderBy("_period")
-                   .limit(MAX_PERIODS + 1).collect()]
-        if len(periods) > MAX_PERIODS:
-            raise ValueError(f"more than {MAX_PERIODS} periods; aggregate to a coarser period first")
+        periods = [r[0] for r in cells.select("_period").distinct().orderBy("_period").collect()]
         if not periods:
             raise ValueError("no complete rows to fit")
         tindex = {v: i for i, v in enumerate(periods)}

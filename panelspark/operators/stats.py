@@ -7,6 +7,7 @@ unpartitioned window, which would move every row into one task.
 
 from __future__ import annotations
 
+import sys
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
@@ -52,42 +53,37 @@ def row_mean(cols: list[str]):
     return safe_div(total, count), count
 
 
-def exact_median(df: DataFrame, col: str, accuracy: int = 10000) -> float | None:
+def exact_median(df: DataFrame, col: str, buckets: int = 1024) -> float | None:
     """Exact median of the non-null values (mean of the two middle ones for an even
     count), without gathering all values in one task.
 
-    An approximate quantile pass brackets the middle ranks (rank error at most
-    n/accuracy); one more pass counts the values below the bracket and returns the
-    distinct values inside it with their counts, about 4n/accuracy values plus ties,
-    from which the middle ones are picked exactly. A bracket that misses is widened
-    fourfold and tried again.
+    Each pass counts the values in equal-width buckets of the current range and goes on
+    with the bucket that holds the middle rank, until that bucket has a single value. A
+    pass returns at most ``buckets`` rows, and every bucket it leaves out holds a value,
+    so the search always ends.
     """
-    c = F.col(col)
-    vals = df.filter(c.isNotNull() & ~F.isnan(c.cast("double"))).select(c.cast("double").alias("v"))
-    n = vals.count()
+    value = F.col(col).cast("double")
+    largest = sys.float_info.max
+    vals = (df.filter(value.isNotNull() & ~F.isnan(value))
+            .select(F.greatest(F.least(value, F.lit(largest)), F.lit(-largest)).alias("v")))
+    n, lo, hi = vals.agg(F.count("v"), F.min("v"), F.max("v")).collect()[0]
     if not n:
         return None
-    ranks = [(n + 1) // 2, n // 2 + 1]          # 1-based ranks of the middle value(s)
-    for attempt in range(4):
-        eps = 2.0 * 4 ** attempt / accuracy
-        if eps >= 0.5:
-            lo, hi = vals.agg(F.min("v"), F.max("v")).collect()[0]
-        else:
-            lo, hi = vals.agg(F.percentile_approx("v", [0.5 - eps, 0.5 + eps], accuracy)).collect()[0][0]
-        below = vals.filter(F.col("v") < F.lit(lo)).count()
-        inside = (vals.filter(F.col("v").between(lo, hi)).groupBy("v")
-                  .agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect())
-        if below < ranks[0] and below + sum(r["c"] for r in inside) >= ranks[1]:
-            picked, seen = [], below
-            for r in inside:
-                for k in ranks:
-                    if seen < k <= seen + r["c"]:
-                        picked.append(r["v"])
-                seen += r["c"]
-            return (picked[0] + picked[-1]) / 2.0
-        if eps >= 0.5:
-            break
-    raise RuntimeError("median bracket did not converge")
+    rank, below = (n + 1) // 2, 0
+    while lo < hi:
+        share = (F.col("v") / 2 - lo / 2) / (hi / 2 - lo / 2)
+        bucket = F.least(F.floor(share * buckets), F.lit(buckets - 1)).alias("bucket")
+        counts = (vals.filter(F.col("v").between(lo, hi)).groupBy(bucket)
+                  .agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).orderBy("bucket").collect())
+        for r in counts:
+            if below + r["n"] >= rank:
+                lo, hi = r["lo"], r["hi"]
+                break
+            below += r["n"]
+    if n % 2:
+        return lo
+    upto, following = vals.agg(F.count_if(F.col("v") <= lo), F.min(F.when(F.col("v") > lo, F.col("v")))).collect()[0]
+    return lo if upto > rank else lo / 2 + following / 2
 
 
 def median_split(df: DataFrame, col: str, out_col: str = "half", high: str = "high",

@@ -21,6 +21,7 @@ from panelspark.plans.postings import (
     SA_MONTHLY_SQL, SECTOR_PRE_POST_CHANGE_SQL, SERIES, SHARE_MONTHLY_PANEL_SQL,
     remote_share_monthly_panel, sa_monthly, sector_changes,
 )
+from panelspark.session import local_copy, materialize
 
 
 def rebased_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def like_for_like_change(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = (ch.join(sh, SERIES).join(F.broadcast(pc), "sector_name")
             .filter(F.col("change").isNotNull() & F.col("share_2021").isNotNull()
                     & F.col("pc1").isNotNull() & (F.col("base") != 0)))
-    kept = kept.persist()
+    kept = materialize(spark, kept, "like_for_like")
     office = kept.filter(F.col("share_2021") >= F.lit(exact_median(kept, "share_2021")))
     grouped = median_split(office, "pc1", out_col="group")
     means = grouped.groupBy("group").agg(F.avg("change").alias("group_mean"))
@@ -109,11 +110,10 @@ def like_for_like_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_exposure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors with a pooled pre/post change joined to their exposure index.
 
-    Kept in memory: one row per sector, reused by the several one-row statistics
-    taken over it.
+    One row per sector, fetched once for the several one-row statistics taken over it.
     """
     ch = sector_changes(spark, data_dir).filter(F.col("pct_change").isNotNull())
-    return ch.join(sector_exposure_index(spark, data_dir), "sector_name").persist()
+    return local_copy(ch.join(sector_exposure_index(spark, data_dir), "sector_name"))
 
 
 def change_vs_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

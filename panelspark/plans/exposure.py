@@ -15,6 +15,7 @@ from panelspark.plans.occupations import (
     OCCUPATION_WEIGHTS_SQL, SCORE_MATRIX_SQL, SECTOR_MAPPING_SQL, SOURCES, label_codes,
     occupation_score_matrix, occupation_weights,
 )
+from panelspark.session import local_copy
 from panelspark.sources.tables import read_table
 
 MEASURES = SOURCES + ["pc1"]
@@ -53,7 +54,7 @@ def sector_exposure_index(spark: SparkSession, data_dir: str) -> DataFrame:
     Write it with ``write_table``; ``score_coverage_audit`` lists source codes
     that carry no employment weight.
     """
-    return exposure_index(sector_weighted_scores(spark, data_dir).persist())
+    return local_copy(exposure_index(local_copy(sector_weighted_scores(spark, data_dir))))
 
 
 def exposure_standardize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,31 +26,31 @@ from panelspark.sources.tables import read_table
 SERIES = ["sector_name", "region"]
 
 
-# Session settings naming stored current tables (written by ``store_current``).
-# When set, jobs read them instead of re-deriving current rows from all deliveries.
-CURRENT_POSTINGS_CONF = "panelspark.current.posting_index"
-CURRENT_SHARES_CONF = "panelspark.current.remote_share"
+def stored_conf(table: str, data_dir: str) -> str:
+    """Session setting that names the stored current rows (see ``store_current``) of a table
+    in one folder. When set, jobs over that folder read them instead of all deliveries."""
+    return f"panelspark.current.{table}.{data_dir.rstrip('/')}"
 
 
 def store_current(spark: SparkSession, data_dir: str, posting_path: str,
                   share_path: str | None = None) -> None:
     """Write the current posting (and share) tables once, partitioned by variant and
-    month of the day observed, and point the session at them."""
+    month of the day observed, and let the session's later jobs over ``data_dir`` read them."""
     cur = current_postings(read_table(spark, data_dir, "posting_index"))
     (cur.withColumn("month", F.trunc("obs_date", "month")).write.mode("overwrite")
      .partitionBy("variant", "month").parquet(posting_path))
-    spark.conf.set(CURRENT_POSTINGS_CONF, posting_path)
+    spark.conf.set(stored_conf("posting_index", data_dir), posting_path)
     if share_path:
         sh = current_shares(read_table(spark, data_dir, "remote_share"))
         (sh.withColumn("month", F.trunc("obs_date", "month")).write.mode("overwrite")
          .partitionBy("month").parquet(share_path))
-        spark.conf.set(CURRENT_SHARES_CONF, share_path)
+        spark.conf.set(stored_conf("remote_share", data_dir), share_path)
 
 
 def postings(spark: SparkSession, data_dir: str, variant: str | None = None) -> DataFrame:
     """Current posting rows, optionally of one variant (from the stored current
     table when the session names one)."""
-    stored = spark.conf.get(CURRENT_POSTINGS_CONF, None)
+    stored = spark.conf.get(stored_conf("posting_index", data_dir), None)
     if stored:
         cur = spark.read.parquet(stored).select(
             "sector_name", "region", "variant", "obs_date", "value", "published_at")
@@ -61,7 +61,7 @@ def postings(spark: SparkSession, data_dir: str, variant: str | None = None) ->
 
 def shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current remote-share rows (from the stored table when the session names one)."""
-    stored = spark.conf.get(CURRENT_SHARES_CONF, None)
+    stored = spark.conf.get(stored_conf("remote_share", data_dir), None)
     if stored:
         return spark.read.parquet(stored).select(
             "sector_name", "region", "obs_date", "value", "in_range", "published_at")

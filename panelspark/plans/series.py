@@ -23,8 +23,6 @@ from panelspark.session import fresh_dir
 from panelspark.sources.store import load_model, save_model
 from panelspark.sources.tables import read_table
 
-MAX_MONTHS = 5000  # bound on the month axis of an alignment (about 400 years)
-
 
 def _quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     q = read_table(spark, data_dir, "quotes").distinct()
@@ -146,10 +144,7 @@ def align_series(spark: SparkSession, values: DataFrame, names: list[str] | None
         name_df = _names_frame(spark, sorted(set(names)))
     else:
         name_df = values.select("name").distinct()
-    months = [r[0] for r in values.select("month").distinct().orderBy("month")
-              .limit(MAX_MONTHS + 1).collect()]
-    if len(months) > MAX_MONTHS:
-        raise ValueError(f"more than {MAX_MONTHS} months to align")
+    months = [r[0] for r in values.select("month").distinct().orderBy("month").collect()]
     if not months:
         return spark.createDataFrame([], "month date, name string, value double")
     grid = name_df.select("name", F.explode(F.array(*[F.lit(m) for m in months])).alias("month"))

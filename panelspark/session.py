@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,14 +61,21 @@ def state_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared state root."""
-    root = state_root(spark)
-    if root.startswith("file:") or "://" not in root:
-        local = root[len("file:"):] if root.startswith("file:") else root
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    """A new, unused folder name under the shared state root; whoever writes there first creates it."""
+    return f"{state_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system Spark resolves it to."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def local_copy(df):
+    """The rows of a table of known small size (such as one row per sector), fetched once.
+
+    Later steps neither recompute it nor keep anything cached."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def materialize(spark: SparkSession, df, name: str, path: str | None = None,

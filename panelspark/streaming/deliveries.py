@@ -20,21 +20,21 @@ a monthly changelog; a month whose values all became NULL gets a tombstone.
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelspark.functions.columns import month_start, nan_to_null, utc_date
 from panelspark.operators.latest import latest_per_key
 from panelspark.operators.panel import monthly_panel
 from panelspark.plans.deliveries import CURRENT_SHARES_SQL, POSTING_KEY, SHARE_KEY
 from panelspark.plans.postings import MONTHLY_PANEL_SQL
-from panelspark.session import fresh_dir
-from panelspark.sources.tables import SCHEMAS, read_table
+from panelspark.session import fresh_dir, path_exists
+from panelspark.sources.tables import SCHEMAS, read_table, table_path
 
 MONTH_KEY = ["sector_name", "region", "variant", "month"]
+MONTH_CELLS = "sector_name string, region string, variant string, month date, value double, n_days long"
 
 
 def _stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int,
@@ -45,11 +45,26 @@ def _stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: i
     return r.parquet(source_dir)
 
 
-def read_current(spark: SparkSession, changelog: str, keys: list[str], months=None) -> DataFrame:
-    """Current rows from a day changelog: the latest (published_at, value) per key."""
+def _table_stream(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """Where a table's deliveries arrive, and the file name to watch for if the table is one file."""
+    path = table_path(data_dir, table)
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    single = where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isFile()
+    return (data_dir, f"{table}.parquet") if single else (path, None)
+
+
+def read_current(spark: SparkSession, changelog: str, keys: list[str], months=None, before=None) -> DataFrame:
+    """Current rows from a day changelog: the latest (published_at, value) per key, of the
+    deliveries before a time if one is given. A changelog without a batch yet is empty."""
+    if not path_exists(spark, changelog):
+        kinds = {f.name: f.dataType for f in SCHEMAS["posting_index"]}
+        empty = T.StructType([T.StructField(c, kinds[c]) for c in [*keys, "value", "published_at"]])
+        return spark.createDataFrame([], empty)
     log = spark.read.parquet(changelog)
     if months is not None:
         log = log.filter(F.col("month").isin(list(months)))
+    if before is not None:
+        log = log.filter(F.col("published_at") < before)
     return latest_per_key(log, keys, "published_at", ["value"])
 
 
@@ -66,6 +81,8 @@ def compact_changelog(spark: SparkSession, changelog: str, keys: list[str], out_
 
 def read_monthly(spark: SparkSession, changelog: str) -> DataFrame:
     """Current monthly table from a monthly changelog (latest batch per cell)."""
+    if not path_exists(spark, changelog):
+        return spark.createDataFrame([], MONTH_CELLS)
     log = spark.read.parquet(changelog)
     cur = log.groupBy(*MONTH_KEY).agg(F.max_by("value", "batch_id").alias("value"),
                                       F.max_by("n_days", "batch_id").alias("n_days"))
@@ -81,10 +98,11 @@ def _append_days(batch: DataFrame, keys: list[str], batch_id: int, path: str) ->
 
 
 def _refresh_months(spark: SparkSession, touched: DataFrame, day_log: str, month_log: str,
-                    batch_id) -> DataFrame:
-    """Recompute the touched (series, variant, month) cells and append them."""
+                    batch_id, before=None) -> DataFrame:
+    """Recompute the touched (series, variant, month) cells, from the deliveries before a
+    time if one is given, and append them."""
     months = [r[0] for r in touched.select("month").distinct().collect()]
-    cur = read_current(spark, day_log, POSTING_KEY, months).withColumn("month", month_start("obs_date"))
+    cur = read_current(spark, day_log, POSTING_KEY, months, before).withColumn("month", month_start("obs_date"))
     cells = monthly_panel(cur, ["sector_name", "region", "variant"], "obs_date", "value")
     fresh = (touched.join(cells, MONTH_KEY, "left")
              .select(*MONTH_KEY, "value", F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
@@ -148,14 +166,16 @@ def posting_stream_current(spark: SparkSession, data_dir: str, state_dir: str |
     """Current posting value per series, variant and day, maintained from the
     delivery stream of the ``posting_index`` table in ``data_dir``."""
     state_dir = state_dir or fresh_dir(spark, "posting_stream")
-    paths = run_posting_stream(spark, data_dir, state_dir, glob="posting_index.parquet", monthly=False)
+    source, glob = _table_stream(spark, data_dir, "posting_index")
+    paths = run_posting_stream(spark, source, state_dir, glob=glob, monthly=False)
     return read_current(spark, paths["days"], POSTING_KEY).select(*POSTING_KEY, "value", "published_at")
 
 
 def posting_stream_monthly(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Monthly posting means per series and variant, kept up to date by the stream."""
     state_dir = state_dir or fresh_dir(spark, "posting_stream")
-    paths = run_posting_stream(spark, data_dir, state_dir, glob="posting_index.parquet", monthly=True)
+    source, glob = _table_stream(spark, data_dir, "posting_index")
+    paths = run_posting_stream(spark, source, state_dir, glob=glob, monthly=True)
     return read_monthly(spark, paths["months"])
 
 
@@ -163,7 +183,8 @@ def remote_share_stream_current(spark: SparkSession, data_dir: str,
                                 state_dir: str | None = None) -> DataFrame:
     """Current remote share per series and day, maintained from the delivery stream."""
     state_dir = state_dir or fresh_dir(spark, "share_stream")
-    paths = run_share_stream(spark, data_dir, state_dir, glob="remote_share.parquet")
+    source, glob = _table_stream(spark, data_dir, "remote_share")
+    paths = run_share_stream(spark, source, state_dir, glob=glob)
     return read_current(spark, paths["days"], SHARE_KEY).select(*SHARE_KEY, "value", "published_at")
 
 
@@ -177,14 +198,15 @@ def _store_paths(store_dir: str) -> dict:
 
 
 def _write_marker(spark: SparkSession, store_dir: str, day: dt.date) -> None:
-    marker = {"last_day": day.isoformat()}
-    if "://" not in store_dir or store_dir.startswith("file:"):
-        local = store_dir[len("file:"):] if store_dir.startswith("file:") else store_dir
-        os.makedirs(local, exist_ok=True)
-        with open(os.path.join(local, "last_day.json"), "w") as fh:
-            json.dump(marker, fh)
-    else:
-        spark.createDataFrame([marker]).coalesce(1).write.mode("overwrite").json(f"{store_dir}/last_day")
+    """Note that the store holds everything delivered up to the end of a day."""
+    spark.createDataFrame([(day,)], "last_day date").coalesce(1).write.mode("append").parquet(f"{store_dir}/last_day")
+
+
+def last_stored_day(spark: SparkSession, store_dir: str) -> dt.date | None:
+    """The last day that was merged into the store; reruns of earlier days don't move it back."""
+    if not path_exists(spark, f"{store_dir}/last_day"):
+        return None
+    return spark.read.parquet(f"{store_dir}/last_day").agg(F.max("last_day")).first()[0]
 
 
 def load_store(spark: SparkSession, deliveries: DataFrame, day: dt.date, store_dir: str) -> None:
@@ -200,30 +222,53 @@ def load_store(spark: SparkSession, deliveries: DataFrame, day: dt.date, store_d
     _write_marker(spark, store_dir, day - dt.timedelta(days=1))
 
 
+def _merge_day(spark: SparkSession, deliveries: DataFrame, day: dt.date, store_dir: str) -> None:
+    """Upsert one day's deliveries and recompute the cells that they touch, as of the end of that day."""
+    lo, hi = _day_bounds(day)
+    paths = _store_paths(store_dir)
+    todays = deliveries.filter((F.col("published_at") >= lo) & (F.col("published_at") < hi))
+    touched = todays.select("sector_name", "region", "variant",
+                            month_start("obs_date").alias("month")).distinct()
+    if not touched.isEmpty():
+        _append_days(todays, POSTING_KEY, day.toordinal(), paths["days"])
+        _refresh_months(spark, touched, paths["days"], paths["months"], day.toordinal(), hi)
+    _write_marker(spark, store_dir, day)
+
+
+def _earlier_result(deliveries: DataFrame, day: dt.date) -> DataFrame:
+    """The cells that one day's deliveries touch, as of the end of that day."""
+    lo, hi = _day_bounds(day)
+    known = deliveries.filter(F.col("published_at") < hi).withColumn("value", nan_to_null("value"))
+    touched = (known.filter(F.col("published_at") >= lo)
+               .select("sector_name", "region", "variant", month_start("obs_date").alias("month")).distinct())
+    cells = monthly_panel(latest_per_key(known, POSTING_KEY, "published_at", ["value"]),
+                          ["sector_name", "region", "variant"], "obs_date", "value")
+    return cells.join(touched, MONTH_KEY, "left_semi").select(*MONTH_KEY, "value", "n_days")
+
+
 def apply_daily_refresh(spark: SparkSession, deliveries: DataFrame, day: dt.date,
                         store_dir: str) -> DataFrame:
     """Merge one UTC delivery day into the store and return the months it changed.
 
     Only the day's deliveries are read (the delivery-time filter reaches the scan);
     they are upserted into the day changelog, and only the (series, variant, month)
-    cells they touch are recomputed, reading just those month partitions. Rerunning
-    a day appends the same entries again and changes nothing. Returns the refreshed
-    cells that still hold a value.
+    cells they touch are recomputed, reading just those month partitions. Days between
+    the last stored one and this one are merged first, in order. A day that the store
+    already holds is computed again from the deliveries up to its end, and the store
+    stays as it is. Returns the refreshed cells that still hold a value.
     """
-    lo, hi = _day_bounds(day)
-    paths = _store_paths(store_dir)
-    bid = day.toordinal()
-    todays = deliveries.filter((F.col("published_at") >= lo) & (F.col("published_at") < hi))
-    _append_days(todays, POSTING_KEY, bid, paths["days"])
-    touched = todays.select("sector_name", "region", "variant",
-                            month_start("obs_date").alias("month")).distinct()
-    if touched.isEmpty():
-        _write_marker(spark, store_dir, day)
-        return spark.createDataFrame([], "sector_name string, region string, variant string, "
-                                         "month date, value double, n_days long")
-    _refresh_months(spark, touched, paths["days"], paths["months"], bid)
-    _write_marker(spark, store_dir, day)
-    fresh = spark.read.parquet(paths["months"]).filter(F.col("batch_id") == bid)
+    last = last_stored_day(spark, store_dir)
+    if last is not None and day <= last:
+        return _earlier_result(deliveries, day)
+    if last is not None and last < day - dt.timedelta(days=1):
+        skipped = deliveries.filter((F.col("published_at") >= _day_bounds(last)[1]) & (F.col("published_at") < _day_bounds(day)[0]))
+        for r in skipped.select(utc_date("published_at").alias("day")).distinct().orderBy("day").collect():
+            _merge_day(spark, deliveries, r["day"], store_dir)
+    _merge_day(spark, deliveries, day, store_dir)
+    months = _store_paths(store_dir)["months"]
+    if not path_exists(spark, months):
+        return spark.createDataFrame([], MONTH_CELLS)
+    fresh = spark.read.parquet(months).filter(F.col("batch_id") == day.toordinal())
     return (fresh.filter(F.col("n_days") > 0).dropDuplicates(MONTH_KEY)
             .select(*MONTH_KEY, "value", "n_days"))
 

@@ -81,8 +81,8 @@ def test_jobs_read_the_stored_current_table(spark, sf001, tmp_path):
         assert "PartitionFilters" in plan and "variant" in plan
         shares_now = p.remote_share_monthly_panel(spark, sf001).count()
     finally:
-        spark.conf.unset(p.CURRENT_POSTINGS_CONF)
-        spark.conf.unset(p.CURRENT_SHARES_CONF)
+        spark.conf.unset(p.stored_conf("posting_index", sf001))
+        spark.conf.unset(p.stored_conf("remote_share", sf001))
     assert [r[:2] for r in after] == [r[:2] for r in before]
     assert all(abs(a[4] - b[4]) < 1e-9 for a, b in zip(after, before) if a[4] is not None)
     assert shares_now == p.remote_share_monthly_panel(spark, sf001).count()

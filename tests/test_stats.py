@@ -137,8 +137,15 @@ def test_first_component_matches_eigen_and_is_scale_free(spark):
 def test_exact_median_matches_numpy(spark):
     from panelspark.operators.stats import exact_median
     rng = np.random.default_rng(9)
-    for n, acc in [(1, 10000), (2, 10000), (101, 10000), (1000, 50), (2000, 10)]:
+    for n, buckets in [(1, 1024), (2, 1024), (101, 1024), (1000, 50), (2000, 2)]:
         v = np.round(rng.normal(size=n), 1)        # rounding makes ties
         df = spark.createDataFrame([(float(x),) for x in v] + [(None,)], "v double")
-        assert abs(exact_median(df, "v", accuracy=acc) - float(np.median(v))) < 1e-12
+        assert abs(exact_median(df, "v", buckets=buckets) - float(np.median(v))) < 1e-12
     assert exact_median(spark.createDataFrame([(None,)], "v double"), "v") is None
+
+
+def test_exact_median_of_many_distinct_and_extreme_values(spark):
+    from panelspark.operators.stats import exact_median
+    v = np.concatenate([np.random.default_rng(3).normal(size=5000), [1e300, -1e300, 1e-300]])
+    df = spark.createDataFrame([(float(x),) for x in v], "v double")
+    assert exact_median(df, "v") == float(np.median(v))

@@ -6,6 +6,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from panelspark.plans.deliveries import posting_delivery_ingest
 from panelspark.functions.columns import utc_date
 from panelspark.plans.deliveries import POSTING_KEY, SHARE_KEY, current_postings, current_shares
 from panelspark.plans.postings import SERIES
@@ -116,3 +117,25 @@ def test_compacted_changelog_reads_the_same(spark, data_root):
     cols = POSTING_KEY + ["value", "published_at"]
     assert _rows(st.read_current(spark, out, POSTING_KEY), cols) == \
         _rows(st.read_current(spark, paths["days"], POSTING_KEY), cols)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/posting_index.parquet").limit(3000)
+    table.repartition(3).write.parquet(str(tmp_path / "posting_index.parquet"))
+    got = st.posting_stream_current(spark, str(tmp_path))
+    want = posting_delivery_ingest(spark, str(tmp_path))
+    columns = ["sector_name", "region", "variant", "obs_date", "value"]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.select(columns).collect()))
+
+
+def test_rerun_of_an_earlier_day_and_skipped_days(spark, tmp_path):
+    at = lambda day: dt.datetime(2024, 2, day, 6, tzinfo=dt.timezone.utc)
+    rows = [("A", "R", "raw", dt.date(2024, 1, 5), value, at(day)) for day, value in [(1, 10.0), (2, 20.0), (4, 50.0)]]
+    deliveries = spark.createDataFrame(rows, "sector_name string, region string, variant string, obs_date date, "
+                                             "value double, published_at timestamp")
+    refresh = lambda day: [r["value"] for r in st.apply_daily_refresh(spark, deliveries, dt.date(2024, 2, day), str(tmp_path / "s")).collect()]
+    assert refresh(1) == [10.0]
+    assert refresh(4) == [50.0]    # the skipped second day is merged on the way
+    assert refresh(1) == [10.0] and refresh(2) == [20.0]
+    assert st.last_stored_day(spark, str(tmp_path / "s")) == dt.date(2024, 2, 4)
+    assert [r["value"] for r in st.read_refreshed_months(spark, str(tmp_path / "s")).collect()] == [50.0]
