@@ -67,6 +67,17 @@ def f_sf(f: float, d1: float, d2: float) -> float:
     return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
 
 
+def chi2_sf(x: float, df: int) -> float:
+    """P(X > x) for chi-square with a whole number of degrees of freedom."""
+    if x <= 0:
+        return 1.0
+    half = x / 2.0
+    tail, k = (math.exp(-half), 2) if df % 2 == 0 else (math.erfc(math.sqrt(half)), 1)
+    for d in range(k, df, 2):
+        tail += math.exp(d / 2.0 * math.log(half) - half - math.lgamma(d / 2.0 + 1.0))
+    return min(tail, 1.0)
+
+
 def t_quantile(p: float, df: float) -> float:
     """Quantile of Student t (p in (0.5, 1)), by bisection on the tail."""
     if df is None or df <= 0:

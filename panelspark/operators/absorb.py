@@ -10,10 +10,12 @@ more outcomes sharing the design.
 
 How it runs (Frisch-Waugh-Lovell):
 
-1. Spark reduces rows to (entity, period) cells holding counts, sums and
-   cross-products (a hash aggregation with map-side combine, so a hot entity
-   costs no more than a cold one).
-2. Cells are hash-partitioned by entity. Each task builds, with NumPy, the
+1. Spark reduces rows to (entity, period) cells holding counts, means and
+   covariances (a hash aggregation with map-side combine, so a hot entity
+   costs no more than a cold one). Means are taken from the values before any
+   product is formed, so a large common level of y costs no precision.
+2. Cells are hash-partitioned by entity and sorted, and each task reads them a
+   batch at a time. It builds, with NumPy, the
    entity-demeaned normal equations of its entities: the period dummies and
    interactions are expanded implicitly from the cell counts, so no dense
    design matrix and no pairs of rows are ever formed.
@@ -35,8 +37,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ENTITY_BLOCK = 20000   # entities handled at once inside a task
-
 
 @dataclass
 class Design:
@@ -89,6 +89,7 @@ class FixedEffectsFit:
     normal: np.ndarray             # entity-demeaned X'X (q x q)
     rhs: np.ndarray                # entity-demeaned X'y (q x k)
     yy: np.ndarray                 # entity-demeaned y'y (k)
+    solution: np.ndarray           # q x k: one least-squares solution, undetermined columns included
     cov: list | None = None        # clustered covariance of all slopes, per outcome
 
     def ssr_of(self, idx: list[int]) -> np.ndarray:
@@ -99,44 +100,57 @@ class FixedEffectsFit:
         return self.yy - 2 * np.einsum("qk,qk->k", beta, b) + np.einsum("qk,qr,rk->k", beta, m, beta)
 
 
-def _identified_columns(m: np.ndarray, tol: float = 1e-10) -> list[int]:
-    """A maximal set of linearly independent columns of the normal matrix, taken in
-    order (slopes, then period effects, then exposure terms); the others are not
-    identified by the data and get NULL coefficients."""
+def _independent_columns(m: np.ndarray, tol: float = 1e-10) -> tuple[list[int], list[int]]:
+    """Linearly independent columns of the normal matrix, taken in order (slopes, then
+    period effects, then exposure terms), and those of them whose coefficients the data
+    determine: the ones that no dropped column could stand in for."""
     scale = np.sqrt(np.clip(np.diag(m), 0, None))
+    usable = scale > tol * max(scale.max(), 1.0)
+    unit = np.where(usable, scale, 1.0)
+    scaled = m / np.outer(unit, unit)
+    factor = np.zeros_like(m)  # rows of a Cholesky factor over the columns kept
     keep: list[int] = []
-    for i in range(m.shape[0]):
-        if scale[i] <= tol * max(scale.max(), 1.0):
-            continue
-        trial = keep + [i]
-        sub = m[np.ix_(trial, trial)] / np.outer(scale[trial], scale[trial])
-        if np.linalg.eigvalsh(sub).min() > tol:
-            keep = trial
-    return keep
+    for i in np.flatnonzero(usable):
+        done = factor[:len(keep)]
+        rest = scaled[i] - done[:, i] @ done
+        if rest[i] > tol:
+            factor[len(keep)] = rest / np.sqrt(rest[i])
+            keep.append(int(i))
+    dropped = [i for i in np.flatnonzero(usable) if i not in set(keep)]
+    share = np.linalg.solve(scaled[np.ix_(keep, keep)], scaled[np.ix_(keep, dropped)])
+    return keep, [i for i, row in zip(keep, share) if not (np.abs(row) > 1e-6).any()]
 
 
-def _sxx(j, k):
-    return f"_sxx_{j}_{k}" if j <= k else f"_sxx_{k}_{j}"
+def _cxx(j, k):
+    return f"_cxx_{j}_{k}" if j <= k else f"_cxx_{k}_{j}"
 
 
 def _cell_arrays(pdf: pd.DataFrame, entity: list[str], design: Design, tindex: dict):
+    """Counts, sums and cross-products per cell, of x and y less their entity's means."""
     p, k = len(design.xs), len(design.ys)
-    eid = pdf.groupby(entity, sort=False).ngroup().to_numpy()
+    eid = pdf.groupby(entity, sort=False, dropna=False).ngroup().to_numpy()
     t = pdf["_period"].map(tindex).to_numpy().astype(np.int64)
     n = pdf["_n"].to_numpy(dtype=float)
-    sx = pdf[[f"_sx_{j}" for j in range(p)]].to_numpy(dtype=float).reshape(len(pdf), p)
-    sxx = np.zeros((len(pdf), p, p))
-    for j in range(p):
-        for m in range(p):
-            sxx[:, j, m] = pdf[_sxx(j, m)].to_numpy(dtype=float)
-    sxy = np.zeros((len(pdf), p, k))
-    for j in range(p):
-        for l in range(k):
-            sxy[:, j, l] = pdf[f"_sxy_{j}_{l}"].to_numpy(dtype=float)
-    sy = pdf[[f"_sy_{l}" for l in range(k)]].to_numpy(dtype=float).reshape(len(pdf), k)
-    syy = pdf[[f"_syy_{l}" for l in range(k)]].to_numpy(dtype=float).reshape(len(pdf), k)
+    ng = np.bincount(eid, weights=n)
+
+    def columns(names, *shape):
+        return pdf[names].to_numpy(dtype=float).reshape(len(pdf), *shape)
+
+    def from_entity_mean(means):
+        for _ in range(2):  # the second pass removes what rounding left of a large level
+            total = np.stack([np.bincount(eid, weights=n * c) for c in means.T], axis=1) if means.size else np.zeros((len(ng), 0))
+            means = means - (total / ng[:, None])[eid]
+        return means
+
+    mx = from_entity_mean(columns([f"_mx_{j}" for j in range(p)], p))
+    my = from_entity_mean(columns([f"_my_{l}" for l in range(k)], k))
+    cxx = columns([_cxx(j, m) for j in range(p) for m in range(p)], p, p)
+    cxy = columns([f"_cxy_{j}_{l}" for j in range(p) for l in range(k)], p, k)
+    cyy = columns([f"_cyy_{l}" for l in range(k)], k)
     z = pdf["_z"].to_numpy(dtype=float) if design.has_exposure else np.zeros(len(pdf))
-    return eid, t, n, sx, sxx, sxy, sy, syy, z
+    w = n[:, None, None]
+    return (eid, t, n, n[:, None] * mx, w * (cxx + mx[:, :, None] * mx[:, None, :]),
+            w * (cxy + mx[:, :, None] * my[:, None, :]), n[:, None] * my, n[:, None] * (cyy + my ** 2), z)
 
 
 def _entity_sums(eid, n_ent, n, sx, z, dpos, ipos, q, p):
@@ -150,30 +164,37 @@ def _entity_sums(eid, n_ent, n, sx, z, dpos, ipos, q, p):
     return s, ng
 
 
-def _entity_blocks(pdf: pd.DataFrame, entity: list[str]):
-    """Cells of one task in blocks of whole entities, so per-entity arrays stay
-    bounded (about ENTITY_BLOCK entities at a time) however large the partition."""
-    eid = pdf.groupby(entity, sort=False).ngroup().to_numpy()
-    n_ent = int(eid.max()) + 1
-    for lo in range(0, n_ent, ENTITY_BLOCK):
-        mask = (eid >= lo) & (eid < lo + ENTITY_BLOCK)
-        yield pdf[mask]
+def _whole_entities(batches, entity: list[str]):
+    """The sorted cells of one task, a batch at a time, with no entity split over two."""
+    held = None
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        pdf = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
+        eid = pdf.groupby(entity, sort=False, dropna=False).ngroup()
+        last = eid == eid.iloc[-1]
+        if not last.all():
+            yield pdf[~last]
+        held = pdf[last]
+    if held is not None:
+        yield held
+
+
+def _summed(block, entity: list[str]):
+    """A task that adds up what ``block`` returns for all its entities."""
+    def run(batches):
+        total = None
+        for pdf in _whole_entities(batches, entity):
+            vec = block(pdf)
+            total = vec if total is None else total + vec
+        if total is not None:
+            yield pd.DataFrame({"k": np.arange(len(total), dtype=np.int32), "v": total})
+    return run
 
 
 def _normal_partials(design: Design, entity: list[str], tindex: dict):
     p, k, q = len(design.xs), len(design.ys), design.q
 
-    def run(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf_all = pd.concat(frames, ignore_index=True)
-        total = None
-        for pdf in _entity_blocks(pdf_all, entity):
-            vec = _normal_block(pdf)
-            total = vec if total is None else total + vec
-        yield pd.DataFrame({"k": np.arange(len(total), dtype=np.int32), "v": total})
-
     def _normal_block(pdf):
         eid, t, n, sx, sxx, sxy, sy, syy, z = _cell_arrays(pdf, entity, design, tindex)
         n_ent = int(eid.max()) + 1
@@ -203,24 +224,13 @@ def _normal_partials(design: Design, entity: list[str], tindex: dict):
         yy = syy.sum(axis=0) - (syg ** 2 / ng[:, None]).sum(axis=0)
         return np.concatenate([m.ravel(), b.ravel(), yy, [n.sum(), float(n_ent)]])
 
-    return run
+    return _summed(_normal_block, entity)
 
 
 def _score_partials(design: Design, entity: list[str], tindex: dict, beta: np.ndarray):
     p, k, q = len(design.xs), len(design.ys), design.q
     beta_ext = np.vstack([beta, np.zeros((1, k))])
 
-    def run(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf_all = pd.concat(frames, ignore_index=True)
-        total = None
-        for pdf in _entity_blocks(pdf_all, entity):
-            vec = _score_block(pdf)
-            total = vec if total is None else total + vec
-        yield pd.DataFrame({"k": np.arange(len(total), dtype=np.int32), "v": total})
-
     def _score_block(pdf):
         eid, t, n, sx, sxx, sxy, sy, syy, z = _cell_arrays(pdf, entity, design, tindex)
         n_ent = int(eid.max()) + 1
@@ -242,7 +252,7 @@ def _score_partials(design: Design, entity: list[str], tindex: dict, beta: np.nd
         u -= s[:, :, None] * (rho_g / ng[:, None])[:, None, :]
         return np.concatenate([(u[:, :, l].T @ u[:, :, l]).ravel() for l in range(k)])
 
-    return run
+    return _summed(_score_block, entity)
 
 
 def _reduce(parts: DataFrame, size: int) -> np.ndarray:
@@ -254,18 +264,16 @@ def _reduce(parts: DataFrame, size: int) -> np.ndarray:
 
 def build_cells(rows: DataFrame, entity: list[str], period: str, xs: list[str],
                 ys: list[str], exposure: str | None = None) -> DataFrame:
-    """Reduce complete rows to (entity, period) cells of counts and cross-products."""
+    """Reduce complete rows to (entity, period) cells of counts, means and covariances."""
     need = xs + ys + ([exposure] if exposure else [])
     for c in need:
         rows = rows.filter(F.col(c).isNotNull() & ~F.isnan(F.col(c)))
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sum(F.col(x)).alias(f"_sx_{j}") for j, x in enumerate(xs)]
-    aggs += [F.sum(F.col(xs[j]) * F.col(xs[m])).alias(_sxx(j, m))
-             for j in range(len(xs)) for m in range(j, len(xs))]
-    aggs += [F.sum(F.col(xs[j]) * F.col(y)).alias(f"_sxy_{j}_{l}")
-             for j in range(len(xs)) for l, y in enumerate(ys)]
-    aggs += [F.sum(F.col(y)).alias(f"_sy_{l}") for l, y in enumerate(ys)]
-    aggs += [F.sum(F.col(y) * F.col(y)).alias(f"_syy_{l}") for l, y in enumerate(ys)]
+    aggs += [F.avg(x).alias(f"_mx_{j}") for j, x in enumerate(xs)]
+    aggs += [F.avg(y).alias(f"_my_{l}") for l, y in enumerate(ys)]
+    aggs += [F.covar_pop(xs[j], xs[m]).alias(_cxx(j, m)) for j in range(len(xs)) for m in range(j, len(xs))]
+    aggs += [F.covar_pop(x, y).alias(f"_cxy_{j}_{l}") for j, x in enumerate(xs) for l, y in enumerate(ys)]
+    aggs += [F.var_pop(y).alias(f"_cyy_{l}") for l, y in enumerate(ys)]
     if exposure:
         aggs.append(F.max(F.col(exposure)).alias("_z"))
     return rows.groupBy(*entity, F.col(period).alias("_period")).agg(*aggs)
@@ -281,7 +289,7 @@ def fit_fixed_effects(rows: DataFrame, entity: list[str], period: str, xs: list[
     Rows with a NULL or NaN in any used column are dropped first.
     """
     cells = build_cells(rows, entity, period, xs, ys, exposure)
-    cells = cells.repartition(*entity).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = cells.repartition(*entity).sortWithinPartitions(*entity).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         periods = [r[0] for r in cells.select("_period").distinct().orderBy("_period").collect()]
         if not periods:
@@ -296,18 +304,14 @@ def fit_fixed_effects(rows: DataFrame, entity: list[str], period: str, xs: list[
         base = ref_index if ref_index is not None else 0
         design = Design(xs, ys, periods, ref_index, exposure is not None, base)
         q, k = design.q, len(ys)
-        cols = list(entity) + ["_period", "_n"] + [c for c in cells.columns if c.startswith("_s")]
-        if exposure:
-            cols.append("_z")
-        cells_sel = cells.select(*cols)
         schema = "k int, v double"
         size = q * q + q * k + k + 2
-        vec = _reduce(cells_sel.mapInPandas(_normal_partials(design, entity, tindex), schema), size)
+        vec = _reduce(cells.mapInPandas(_normal_partials(design, entity, tindex), schema), size)
         m = vec[:q * q].reshape(q, q)
         b = vec[q * q:q * q + q * k].reshape(q, k)
         yy = vec[q * q + q * k:q * q + q * k + k]
         n_obs, n_ent = int(round(vec[-2])), int(round(vec[-1]))
-        keep = _identified_columns(m)
+        keep, determined = _independent_columns(m)
         if not keep:
             raise ValueError("no regressor is identified (each is constant within entities)")
         h_inv = np.zeros((q, q))
@@ -317,8 +321,7 @@ def fit_fixed_effects(rows: DataFrame, entity: list[str], period: str, xs: list[
         k_params = n_ent + len(keep)
         se = None
         if with_se:
-            meat = _reduce(cells_sel.mapInPandas(_score_partials(design, entity, tindex, beta),
-                                                 schema), k * q * q).reshape(k, q, q)
+            meat = _reduce(cells.mapInPandas(_score_partials(design, entity, tindex, beta), schema), k * q * q).reshape(k, q, q)
             if correction == "panel":
                 c = n_obs / (n_obs - k_params)
             elif correction == "cr1":
@@ -331,11 +334,12 @@ def fit_fixed_effects(rows: DataFrame, entity: list[str], period: str, xs: list[
                 v = c * h_inv @ meat[l] @ h_inv
                 cov.append(v)
                 se[:, l] = np.sqrt(np.clip(np.diag(v), 0, None))
-            se[[i for i in range(q) if i not in keep]] = np.nan
+            se[[i for i in range(q) if i not in determined]] = np.nan
         else:
             cov = None
-        beta[[i for i in range(q) if i not in keep]] = np.nan
+        solution = beta.copy()
+        beta[[i for i in range(q) if i not in determined]] = np.nan
         return FixedEffectsFit(design.names, beta, se, n_obs, n_ent, len(periods), k_params,
-                               ssr, yy, design, m, b, yy, cov)
+                               ssr, yy, design, m, b, yy, solution, cov)
     finally:
         cells.unpersist()

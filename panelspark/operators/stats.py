@@ -8,7 +8,7 @@ unpartitioned window, which would move every row into one task.
 from __future__ import annotations
 
 import sys
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -225,6 +225,20 @@ def line_fits(df: DataFrame, y: str, measures: list[str]) -> DataFrame:
             .withColumn("n", F.coalesce("n", F.lit(0)).cast("long")))
 
 
+def pair_lines(df: DataFrame, measures: list[str]) -> DataFrame:
+    """Least-squares line between each two measures; the one listed first is x.
+
+    One row per pair, also for a pair without complete rows. Slope and intercept are NULL
+    for fewer than two complete rows or a constant x.
+    """
+    def line(x, y):
+        known = F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), F.col(x))
+        return F.struct(F.lit(x).alias("x_name"), F.lit(y).alias("y_name"), F.count(known).alias("n"),
+                        F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
+                        F.min(known).alias("x_min"), F.max(known).alias("x_max"))
+    return df.agg(F.array(*[line(x, y) for x, y in combinations(measures, 2)]).alias("lines")).select(F.inline("lines"))
+
+
 def weighted_line(df: DataFrame, x: str, y: str, w: str, power: float = 2.0) -> DataFrame:
     """Weighted least-squares line minimising ``sum w**power * residual**2``.
 

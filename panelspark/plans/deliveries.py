@@ -10,6 +10,7 @@ never matters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import nan_to_null, utc_date
@@ -52,6 +53,35 @@ def posting_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_postings(read_table(spark, data_dir, "posting_index"))
 
 
+def posting_versions(deliveries: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Every version of each posting value with the time it was valid.
+
+    With a stored ``history``, the deliveries are added to it and close the versions that
+    they replace; deliveries already in it change nothing. A late delivery takes its place
+    by the time it was published.
+    """
+    rows = deliveries.select(*POSTING_KEY, "published_at", nan_to_null("value").alias("value"))
+    if history is not None:
+        rows = rows.unionByName(history.select(*POSTING_KEY, F.col("valid_from").alias("published_at"), "value"))
+    by_time = Window.partitionBy(*POSTING_KEY).orderBy("published_at")  # the revisions of one series-day
+    return rows.dropDuplicates([*POSTING_KEY, "published_at"]).select(
+        *POSTING_KEY, F.row_number().over(by_time).alias("version"), "value", F.col("published_at").alias("valid_from"),
+        F.lead("published_at").over(by_time).alias("valid_to"))
+
+
+def posting_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of all posting values, so that the state at any past time can be read."""
+    return posting_versions(read_table(spark, data_dir, "posting_index"))
+
+
+VERSION_HISTORY_SQL = """
+SELECT sector_name, region, variant, obs_date,
+       (row_number() OVER w)::INTEGER AS version, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+       published_at AS valid_from, lead(published_at) OVER w AS valid_to
+FROM (SELECT DISTINCT sector_name, region, variant, obs_date, published_at, value FROM posting_index)
+WINDOW w AS (PARTITION BY sector_name, region, variant, obs_date ORDER BY published_at)
+"""
+
 CURRENT_POSTINGS_SQL = """
 SELECT sector_name, region, variant, obs_date,
        CASE WHEN isnan(value) THEN NULL ELSE value END AS value, published_at

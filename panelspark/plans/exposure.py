@@ -3,12 +3,14 @@ component, and descriptive statistics across sectors."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators.pca import first_component
 from panelspark.operators.stats import (
-    correlation_matrix, histogram, median_split, row_mean, scale_to_max, standardize,
+    correlation_matrix, histogram, median_split, pair_lines, row_mean, scale_to_max, standardize,
     weighted_covariance, weighted_rollup,
 )
 from panelspark.plans.occupations import (
@@ -20,6 +22,8 @@ from panelspark.sources.tables import read_table
 
 MEASURES = SOURCES + ["pc1"]
 ANCHOR = "ability_overlap"
+# The score listed first is the x of a line between two of them.
+PAIR_ORDER = ["ability_overlap", "observed_usage", "applicability", "genai_tasks", "task_rating"]
 
 
 def sector_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +99,11 @@ def weighted_exposure_correlation(spark: SparkSession, data_dir: str) -> DataFra
         .select("measure_a", "measure_b", F.col("n").cast("long"), "cov", "r")
 
 
+def exposure_pair_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line between each two of the five sector scores; sectors count equally."""
+    return pair_lines(sector_weighted_scores(spark, data_dir), PAIR_ORDER)
+
+
 def exposure_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Equal-width bins per exposure measure across sectors, empty bins included."""
     return histogram(sector_exposure_index(spark, data_dir), MEASURES, bins)
@@ -153,6 +162,14 @@ FROM ({WEIGHTED_SCORES_SQL})
 """
 
 
+PAIR_LINES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{x}' AS x_name, '{y}' AS y_name, regr_count({y}, {x})::BIGINT AS n,
+       CASE WHEN regr_sxx({y}, {x}) > 0 THEN regr_slope({y}, {x}) END AS slope,
+       CASE WHEN regr_sxx({y}, {x}) > 0 THEN regr_intercept({y}, {x}) END AS intercept,
+       min({x}) FILTER (WHERE {y} IS NOT NULL) AS x_min, max({x}) FILTER (WHERE {y} IS NOT NULL) AS x_max
+FROM ({WEIGHTED_SCORES_SQL})""" for x, y in combinations(PAIR_ORDER, 2))
+
+
 UNSCORED_SECTORS_SQL = f"""
 WITH p AS (SELECT DISTINCT sector_name FROM posting_index),
 e AS (SELECT sector_name FROM ({WEIGHTED_SCORES_SQL})

@@ -23,6 +23,8 @@ SCHEMAS: dict[str, T.StructType] = {
     # daily remote-work share (percent) per (sector, region)
     "remote_share": _schema(("sector_name", S), ("region", S), ("obs_date", DT),
                             ("value", D), ("published_at", TS)),
+    # monthly posting counts per (sector, area), with missing months
+    "posting_counts": _schema(("sector_name", S), ("area", S), ("month", DT), ("n_postings", T.LongType())),
     # statistical series as text
     "series_obs": _schema(("series_id", S), ("freq", S), ("units", S),
                           ("observation_date", DT), ("value", S)),

@@ -68,17 +68,35 @@ def test_missing_reference_period_raises(spark):
                           ref_period=3)
 
 
-def test_entity_blocks_give_the_same_fit(spark, monkeypatch):
-    import panelspark.operators.absorb as absorb
+def test_small_batches_give_the_same_fit(spark):
     pdf = _panel(seed=21)
-    whole = fit_fixed_effects(spark.createDataFrame(pdf), ["sector"], "t", ["x1"], ["y"],
-                              exposure="z", ref_period=3, correction="cr1")
-    monkeypatch.setattr(absorb, "ENTITY_BLOCK", 3)
-    blocks = absorb.fit_fixed_effects(spark.createDataFrame(pdf).repartition(2), ["sector"], "t", ["x1"],
-                                      ["y"], exposure="z", ref_period=3, correction="cr1")
-    np.testing.assert_allclose(blocks.coef, whole.coef, atol=1e-10)
-    np.testing.assert_allclose(blocks.se, whole.se, atol=1e-10)
-    assert blocks.n == whole.n and blocks.n_entities == whole.n_entities
+    fit = lambda rows: fit_fixed_effects(rows, ["sector"], "t", ["x1"], ["y"], exposure="z", ref_period=3, correction="cr1")
+    whole = fit(spark.createDataFrame(pdf))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "5")  # fewer rows than an entity has cells
+    try:
+        small = fit(spark.createDataFrame(pdf).repartition(2))
+    finally:
+        spark.conf.set(size, before)
+    np.testing.assert_allclose(small.coef, whole.coef, atol=1e-10)
+    np.testing.assert_allclose(small.se, whole.se, atol=1e-10)
+    assert small.n == whole.n and small.n_entities == whole.n_entities
+
+
+def test_large_common_level_keeps_the_residuals(spark):
+    pdf = _panel(seed=13)
+    fit = lambda rows: fit_fixed_effects(spark.createDataFrame(rows), ["sector"], "t", ["x1"], ["y"])
+    plain, raised = fit(pdf), fit(pdf.assign(y=pdf.y + 1e8))
+    assert abs(raised.ssr[0] / plain.ssr[0] - 1) < 1e-6
+    np.testing.assert_allclose(raised.coef, plain.coef, atol=1e-6)
+
+
+def test_terms_that_stand_in_for_each_other_are_null(spark):
+    pdf = _panel(seed=17)
+    pdf["x2"] = 2 * pdf.x1
+    fit = fit_fixed_effects(spark.createDataFrame(pdf), ["sector"], "t", ["x1", "x2"], ["y"])
+    assert np.isnan(fit.coef[:2, 0]).all() and np.isfinite(fit.coef[2:, 0]).all()
 
 
 def test_unidentified_exposure_term_is_null_and_others_unchanged(spark):

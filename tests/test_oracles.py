@@ -56,6 +56,8 @@ CASES = [
     (c.change_vs_exposure, c.CHANGE_VS_EXPOSURE_SQL, None),
     (e.unscored_panel_sectors, e.UNSCORED_SECTORS_SQL, ["sector_name"]),
     (d.posting_quarantine_rows, d.POSTING_QUARANTINE_SQL, ["sector_name", "region", "variant", "obs_date"]),
+    (d.posting_version_history, d.VERSION_HISTORY_SQL, ["sector_name", "region", "variant", "obs_date", "version"]),
+    (e.exposure_pair_lines, e.PAIR_LINES_SQL, ["x_name", "y_name"]),
     (d.share_quarantine_rows, d.SHARE_QUARANTINE_SQL, ["sector_name", "region", "obs_date"]),
     (e.exposure_first_component, e.FIRST_COMPONENT_SQL, ["sector_name"]),
     (e.sector_exposure_index, e.EXPOSURE_INDEX_SQL, ["sector_name"]),
