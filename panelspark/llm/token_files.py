@@ -16,6 +16,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
@@ -30,6 +31,10 @@ PLANES = 4
 MARK = b"TOKPLANE"
 END_ID = 1
 PLAIN = re.compile("[a-z]+").fullmatch
+LETTER, SIGN = 1, 2
+_KIND = np.zeros(256, np.uint8)
+_KIND[list(b"abcdefghijklmnopqrstuvwxyz")] = LETTER
+_KIND[list(b".,;:!?$%&*#@+=/()")] = SIGN
 
 
 class WordEncoder:
@@ -37,9 +42,9 @@ class WordEncoder:
     white space, so that each distinct word goes through the tokenizer once.
 
     Words of plain letters go straight to the tokenizer's model, which gets exactly them after
-    normalising and splitting. Words are known by a 64-bit hash. A full stop or similar mark after a letter counts as
-    a word of its own, which such tokenizers split off too. Texts that may hold special
-    tokens (``<|``) are encoded whole.
+    normalising and splitting. Words are known by a 64-bit hash. Signs
+    such as full stops after a letter begin a word of their own, as such tokenizers split
+    them off too. Texts that may hold special tokens (``<|``) are encoded whole.
     """
 
     MOST_WORDS = 3_000_000
@@ -83,11 +88,18 @@ class WordEncoder:
         data, solid, starts, ends, first = split_words(texts)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        last, before = data[ends - 1], data[np.maximum(ends - 2, 0)]
-        marked = np.flatnonzero(np.isin(last, list(b".,;:!?")) & (ends - starts > 1) & (before >= 97) & (before <= 122))
-        first = first + np.searchsorted(marked, first)
-        starts, ends = np.insert(starts, marked + 1, ends[marked] - 1), np.insert(ends, marked, ends[marked] - 1)
-        keys, where, which = np.unique(hash_runs(solid, ends - starts), return_index=True, return_inverse=True)
+        kind = _KIND[data]
+        marks = np.flatnonzero((kind[:-1] == LETTER) & (kind[1:] == SIGN)) + 1  # where signs follow a letter
+        word = np.searchsorted(starts, marks) - 1
+        first = first + np.searchsorted(word, first)
+        starts, ends = np.insert(starts, word + 1, marks), np.insert(ends, word, marks)
+        which, keys = pd.factorize(hash_runs(solid, ends - starts))
+        order = np.argsort(keys)
+        rank = np.empty(len(keys), np.int64)
+        rank[order] = np.arange(len(keys))
+        keys, which = keys[order], rank[which]
+        where = np.zeros(len(keys), np.int64)
+        where[which] = np.arange(len(which))
         if len(self.keys) > self.MOST_WORDS:
             self.forget()
         at = np.searchsorted(self.keys, keys)

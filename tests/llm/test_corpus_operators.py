@@ -144,6 +144,19 @@ def test_tokens_round_trip(spark, docs, texts):
     assert token_files.read_tokens(token_files.write_tokens(docs.limit(0), path)).count() == 0
 
 
+def test_words_with_signs_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    pieces = ["a", "Word", "é", "don't", "'s", "$$$", "%", ".", ",,", "!?", "=\u0338", "e\u0301", "1", "23", "_", "-", "#", "<", "|>", "(x)", "/", " ", "\n", "\u00a0", "日本"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))).replace("<|", "<") for _ in range(3000)]
+    ids, counts = encoder.encode([t.encode() for t in texts])
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [e.ids for e in whole] == [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+
+
 def test_secrets_by_pattern_and_novelty():
     key = "AKIA" + "Q7" * 8
     text = f'é api_key: "k9f8Zq7Lm2Xw4" {key} password=short deadbeefdeadbeef'
