@@ -63,14 +63,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """One row per document and benchmark item that some window of it resembles: the ids,
     ``start`` (number of words before the best window) and ``similarity``.
 
-    A window has as many words as its item and lies where a shared shingle puts it. Items
-    of fewer than five words, and null texts, match nothing. Rows that repeat a document
-    id count as one document.
+    A window has as many words as its item and begins with a shared shingle, or ends with
+    the text: moving any other window right to its first shared shingle never makes it less
+    similar. Items of fewer than five words, and null texts, match nothing. Rows that repeat
+    a document id count as one document.
     """
     spark = docs.sparkSession
     bench = materialize(spark, items.select(F.col(item_col).alias("item_id"), shingles(F.col(item_text_col)).alias("item"))
                         .where(F.size("item") > 0).withColumn("bits", simhash(F.col("item"))), "benchmark-items")
-    places = bench.select(F.size("item").alias("n"), F.posexplode("item").alias("at", "hash")).distinct()
+    places = bench.select(F.size("item").alias("n"), F.explode("item").alias("hash")).distinct()
     n_places = places.count()
     small = F.broadcast if n_places <= BROADCAST_SHINGLES else lambda table: table
 
@@ -83,9 +84,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         rows = rows.join(hits.select("id").distinct(), "id", "left_semi")
     rows = materialize(spark, rows.withColumn("row", F.monotonically_increasing_id()), "benchmark-hits")
 
-    first = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("at"), F.col("size") - F.col("n")))
-    starts = (rows.select("row", F.size("all").alias("size"), F.posexplode("all").alias("pos", "hash"))
-              .join(small(places), "hash").select("row", "n", first.alias("start")).distinct())
+    shared = (rows.select("row", F.size("all").alias("size"), F.posexplode("all").alias("pos", "hash"))
+              .join(small(places), "hash").groupBy("row", "size", "n").agg(F.array_sort(F.collect_set("pos")).alias("at")))
+    # A window reaches the similarity only with so many shared shingles; the small number absorbs rounding
+    least = F.greatest(F.lit(1), F.ceil((F.least("size", "n") + F.col("n")) * (similarity / (1 + similarity)) - 1e-6)).cast("int")
+    enough = F.filter("at", lambda pos, i: F.get(F.col("at"), i + F.col("least") - 1) < pos + F.col("n"))
+    starts = (shared.withColumn("least", least).select("row", "size", "n", F.explode(enough).alias("pos"))
+              .select("row", "n", F.greatest(F.lit(0), F.least(F.col("pos"), F.col("size") - F.col("n"))).alias("start")).distinct())
     windows = (starts.join(rows, "row").select("id", "n", "start", F.slice("all", F.col("start") + 1, F.col("n")).alias("window"))
                .withColumn("window_bits", simhash(F.col("window"))))
     windows = windows.withColumn("key", F.explode(blocks(F.col("window_bits"))))

@@ -107,6 +107,15 @@ def test_benchmark_items_in_documents(spark):
     assert decontamination.find_leaks(frame, items.limit(0)).count() == 0
 
 
+def test_leak_whose_best_window_fits_no_shingle_in_place(spark):
+    item = words(20, 49)
+    leaked = ["first", *item[1:25], "two", "more", *item[25:48], "last"]
+    frame = spark.createDataFrame([(1, " ".join(words(21, 100) + leaked + words(22, 100))), (2, " ".join(leaked))], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    got = {r["doc_id"]: (r["start"], r["similarity"]) for r in decontamination.find_leaks(frame, items).collect()}
+    assert got == {1: (101, 39 / 51), 2: (1, 39 / 51)}
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), ["a", "b", "c", None][min(3, i % 9)]) for i in range(4000)]
     frame = spark.createDataFrame(rows + [(-1, None, "empty")], "doc_id bigint, text string, source string")
