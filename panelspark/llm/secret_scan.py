@@ -48,6 +48,14 @@ def marginal_bytes(value: str, surroundings: str, identifiers: str = IDENTIFIERS
     return size(value.encode()) - size(b"")
 
 
+def surroundings(text: str, start: int, end: int, reach: int = SURROUNDING) -> str:
+    """The text on either side of a value, with all other copies of the value blanked out."""
+    value = text[start:end].strip("+/_.=-") or text[start:end]  # a copy may lack the full stop behind it
+    wide = reach + len(value)  # so that a copy across the edge is whole
+    blank = lambda part: part.replace(value, "\n" * len(value))
+    return blank(text[max(0, start - wide):start])[-reach:] + blank(text[end:end + wide])[:reach]
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns that are long enough."""
     spans = [Span(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
@@ -66,8 +74,7 @@ def novel_spans(text: str, known: list[Span], identifiers: str = IDENTIFIERS, su
             furthest, i = max(furthest, covered[i][1]), i + 1
         if furthest > start:
             continue
-        around = text[max(0, start - surrounding):start] + text[end:end + surrounding]
-        if marginal_bytes(m[1], around, identifiers) >= novelty * (end - start):
+        if marginal_bytes(m[1], surroundings(text, start, end, surrounding), identifiers) >= novelty * (end - start):
             spans.append(Span(start, 3, end))
     return spans
 
