@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,9 +18,14 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: A value that follows a word of a sensitive context within a few characters
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase)|secret|token|credential|private|auth|bearer|signature|api.?key|access.?key)
-                         [^\n]{0,24}?[\x20:="'>]([A-Za-z0-9+/_.=-]{12,})""", re.IGNORECASE | re.ASCII | re.VERBOSE)
+#: Words of a sensitive context
+CONTEXT = re.compile(r"pass(?:word|wd|phrase)|secret|token|credential|private|auth|bearer|signature|api.?key|access.?key",
+                     re.IGNORECASE | re.ASCII)
+DELIMITER = re.compile(r"""[\x20:="'>]""")
+VALUE = re.compile(r"[A-Za-z0-9+/_.=-]*")
+PART = re.compile(r"(?:[A-Za-z0-9+/_.-]+=*)?")  # of a value, up to the next one that an equals sign sets off
+SHORTEST = 12  # characters of a value
+REACH = 24     # characters between a context word and the delimiter before a value
 
 #: Identifiers and placeholder values that are common in code and settings
 IDENTIFIERS = (
@@ -63,19 +70,42 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans + [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def value_starts(text: str) -> list[int]:
+    """Where values may begin: behind each delimiter within reach of a context word, on its line."""
+    starts = set()
+    for m in CONTEXT.finditer(text):
+        until = m.end() + REACH + 1
+        line_end = text.find("\n", m.end(), until)
+        starts.update(d.end() for d in DELIMITER.finditer(text, m.end(), until if line_end < 0 else line_end))
+    return sorted(starts)
+
+
 def novel_spans(text: str, known: list[Span], identifiers: str = IDENTIFIERS, surrounding: int = SURROUNDING,
                 novelty: float = NOVELTY) -> list[Span]:
-    """Incompressible values in a sensitive context that no known span overlaps."""
-    spans, covered, i = [], sorted((s.start, s.end) for s in known), 0
-    furthest = 0  # where the known spans that begin before the candidate's end reach to
-    for m in CONTEXT.finditer(text):
-        start, end = m.span(1)
-        while i < len(covered) and covered[i][0] < end:
-            furthest, i = max(furthest, covered[i][1]), i + 1
-        if furthest > start:
+    """Incompressible values in a sensitive context that no known span overlaps.
+
+    Where a value as a whole is none, the parts behind its equals signs are measured too.
+    """
+    covered = sorted((s.start, s.end) for s in known)
+    furthest = list(accumulate((end for _, end in covered), max, initial=0))  # where the first known spans reach to
+
+    def is_novel(start: int, end: int) -> bool:
+        if end - start < SHORTEST or furthest[bisect_left(covered, (end,))] > start:
+            return False
+        return marginal_bytes(text[start:end], surroundings(text, start, end, surrounding), identifiers) >= novelty * (end - start)
+
+    spans, value_end, found = [], 0, 0
+    for start in value_starts(text):
+        if start < found:
             continue
-        if marginal_bytes(m[1], surroundings(text, start, end, surrounding), identifiers) >= novelty * (end - start):
+        ends = [PART.match(text, start).end()]
+        if start >= value_end:
+            value_end = VALUE.match(text, start).end()
+            ends = sorted({value_end, *ends}, reverse=True)
+        end = next((e for e in ends if is_novel(start, e)), None)
+        if end is not None:
             spans.append(Span(start, 3, end))
+            found = end
     return spans
 
 

@@ -19,3 +19,11 @@ def test_repeated_secret_is_found_at_each_place():
     assert novel(f"the credential is {SECRET}. Use {SECRET} here") == [f"{SECRET}."]
     for gap in range(2020, 2060):  # a copy across the edge of the surroundings
         assert novel(SECRET + " " * gap + line) == [SECRET]
+
+
+def test_every_value_within_reach_is_measured():
+    assert SECRET in novel(f"credential production-database {SECRET}")
+    assert novel(f"credential deadbeefdeadbeef {SECRET}") == [SECRET]
+    assert novel(f"private configuration={SECRET}") in ([SECRET], [f"configuration={SECRET}"])
+    assert novel(f"credential\n{SECRET}") == novel(f"credential {'.' * 25} {SECRET}") == []
+    assert novel("auth=" * 50_000) == []
