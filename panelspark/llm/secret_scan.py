@@ -4,8 +4,12 @@ the surrounding text nor a dictionary of identifiers helps to compress."""
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from bisect import bisect_left
+from collections import Counter
+from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -38,7 +42,12 @@ IDENTIFIERS = (
 
 KINDS = ("assign", "access", "hex", "novel")
 SURROUNDING = 2048  # characters of text on either side that a candidate is measured against
-NOVELTY = 0.8       # compressed bytes a byte from which a candidate counts as incompressible
+NOVELTY = 0.8       # share of a random value's compressed bytes from which a candidate counts as incompressible
+ALPHABETS = tuple(map(frozenset, (
+    string.digits, string.digits + "ABCDEF", string.digits + "abcdef", string.ascii_uppercase, string.ascii_lowercase,
+    string.digits + string.ascii_uppercase, string.digits + string.ascii_lowercase, string.ascii_letters + string.digits + "+/_.=-")))
+STRAYS = 0.1        # share of characters, such as a prefix, that may lie outside a value's alphabet
+SAMPLE = 4096       # longest random value that is compressed; longer ones need bytes in proportion
 
 
 class Span(NamedTuple):
@@ -55,6 +64,26 @@ def marginal_bytes(value: str, surroundings: str, identifiers: str = IDENTIFIERS
     return size(value.encode()) - size(b"")
 
 
+@lru_cache(maxsize=None)
+def sample_bytes(alphabet: int, length: int) -> int:
+    """Bytes that zstandard needs for a random value of an alphabet."""
+    value = "".join(random.Random(length).choices(sorted(ALPHABETS[alphabet]), k=length))
+    compress = zstandard.ZstdCompressor(level=3, write_content_size=False).compress
+    return len(compress(value.encode())) - len(compress(b""))
+
+
+def random_bytes(value: str) -> float:
+    """Bytes that zstandard needs for a random value of the same length and alphabet.
+
+    Short values need a byte a character, long ones no more than the entropy of their alphabet.
+    """
+    counts = Counter(value)
+    alphabet = next(i for i, a in enumerate(ALPHABETS)
+                    if sum(n for c, n in counts.items() if c not in a) <= STRAYS * len(value) or i == len(ALPHABETS) - 1)
+    length = min(len(value), SAMPLE)
+    return sample_bytes(alphabet, length) * len(value) / length
+
+
 def surroundings(text: str, start: int, end: int, reach: int = SURROUNDING) -> str:
     """The text on either side of a value, with all other copies of the value blanked out."""
     value = text[start:end].strip("+/_.=-") or text[start:end]  # a copy may lack the full stop behind it
@@ -92,7 +121,8 @@ def novel_spans(text: str, known: list[Span], identifiers: str = IDENTIFIERS, su
     def is_novel(start: int, end: int) -> bool:
         if end - start < SHORTEST or furthest[bisect_left(covered, (end,))] > start:
             return False
-        return marginal_bytes(text[start:end], surroundings(text, start, end, surrounding), identifiers) >= novelty * (end - start)
+        value = text[start:end]
+        return marginal_bytes(value, surroundings(text, start, end, surrounding), identifiers) >= novelty * random_bytes(value)
 
     spans, value_end, found = [], 0, 0
     for start in value_starts(text):

@@ -27,3 +27,14 @@ def test_every_value_within_reach_is_measured():
     assert novel(f"private configuration={SECRET}") in ([SECRET], [f"configuration={SECRET}"])
     assert novel(f"credential\n{SECRET}") == novel(f"credential {'.' * 25} {SECRET}") == []
     assert novel("auth=" * 50_000) == []
+
+
+def test_long_random_values_are_novel():
+    rng = random.Random(3)
+    for alphabet in (string.ascii_letters + string.digits + "+/", "0123456789ABCDEF", string.ascii_uppercase + "234567", string.digits):
+        for length in (12, 40, 100, 256, 700, 3200, 20_000):
+            value = "".join(rng.choices(alphabet, k=length))
+            for text in (f"the signature is >{value}\n", f"the signature is >sk-{value}\n"):
+                assert [(s.start, s.end) for s in secret_scan.novel_spans(text, [])] == [(18, len(text) - 1)]
+    for repeated in ("-", "x", "0", "ab", "0123456789ABCDEF"):
+        assert novel(f"the signature is >{repeated * 200}\n") == []
