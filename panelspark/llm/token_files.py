@@ -32,11 +32,18 @@ MARK = b"TOKPLANE"
 END_ID = 1
 PLAIN = re.compile("[a-z]+").fullmatch
 LETTER, SIGN = 1, 2
+#: A-Z with a combining mark (U+0300 to U+036F) behind it, directly or after other characters beyond ASCII
+MARKED_CAPITAL = re.compile(rb"[A-Z][\x80-\xff]*?(?:\xcc|\xcd[\x80-\xaf])").search
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b"abcdefghijklmnopqrstuvwxyz")] = LETTER
 _KIND[list(b".,;:!?$%&*#@+=/()")] = SIGN
 
 
+def needs_whole(text: bytes) -> bool:
+    """Whether a text may hold special tokens, or capitals that form one letter with a mark only once lower-cased."""
+    return b"<|" in text or (b"\xcc" in text or b"\xcd" in text) and MARKED_CAPITAL(text) is not None
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that ignores letter case and the kind and amount of
     white space, so that each distinct word goes through the tokenizer once.
@@ -44,7 +51,9 @@ class WordEncoder:
     Words of plain letters go straight to the tokenizer's model, which gets exactly them after
     normalising and splitting. Words are known by a 64-bit hash. Signs
     such as full stops after a letter begin a word of their own, as such tokenizers split
-    them off too. Texts that may hold special tokens (``<|``) are encoded whole.
+    them off too. Texts that may hold special tokens (``<|``) are encoded whole, and so are
+    those with a combining mark after A-Z: tokenizers may compose letters before they lower-case
+    them, and J with a caron is one letter only in lower case.
     """
 
     MOST_WORDS = 3_000_000
@@ -77,9 +86,11 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and how many each text has."""
-        special = [i for i, t in enumerate(texts) if b"<|" in t]
+        special = [i for i, t in enumerate(texts) if needs_whole(t)]
         if special:
-            plain = [b"" if b"<|" in t else t for t in texts]
+            plain = list(texts)
+            for i in special:
+                plain[i] = b""
             ids, counts = self.encode(plain)
             parts = np.split(ids, np.cumsum(counts)[:-1])
             for i, own in zip(special, self._whole([texts[i].decode() for i in special])):

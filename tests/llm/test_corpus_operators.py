@@ -161,6 +161,7 @@ def test_words_with_signs_encode_like_whole_texts():
     pieces = ["a", "Word", "é", "don't", "'s", "$$$", "%", ".", ",,", "!?", "=\u0338", "e\u0301", "1", "23", "_", "-", "#", "<", "|>", "(x)", "/", " ", "\n", "\u00a0", "日本"]
     rng = random.Random(5)
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))).replace("<|", "<") for _ in range(3000)]
+    texts += [f"a {pair}b word" for pair in ("J\u030c", "H\u0331", "T\u0308", "W\u030a", "Y\u030a", "J\u0323\u030c", "J\u0591\u030c")]
     ids, counts = encoder.encode([t.encode() for t in texts])
     whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert [e.ids for e in whole] == [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
