@@ -80,8 +80,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         known = [r["hash"] for r in places.select("hash").distinct().collect()]
         rows = rows.where(F.exists("all", lambda h: h.isin(known)) if known else F.lit(False))
     else:
-        hits = rows.select("id", F.explode("all").alias("hash")).join(small(places.select("hash").distinct()), "hash", "left_semi")
-        rows = rows.join(hits.select("id").distinct(), "id", "left_semi")
+        rows = rows.withColumn("key", F.xxhash64("id", "all"))  # never null, unlike the id
+        hits = rows.select("key", F.explode("all").alias("hash")).join(small(places.select("hash").distinct()), "hash", "left_semi")
+        rows = rows.join(hits.select("key").distinct(), "key", "left_semi").drop("key")
     rows = materialize(spark, rows.withColumn("row", F.monotonically_increasing_id()), "benchmark-hits")
 
     shared = (rows.select("row", F.size("all").alias("size"), F.posexplode("all").alias("pos", "hash"))

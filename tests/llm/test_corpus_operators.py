@@ -116,6 +116,15 @@ def test_leak_whose_best_window_fits_no_shingle_in_place(spark):
     assert got == {1: (101, 39 / 51), 2: (1, 39 / 51)}
 
 
+@pytest.mark.parametrize("listed", [decontamination.LISTED_SHINGLES, 0])
+def test_leaks_of_rows_without_id(spark, monkeypatch, listed):
+    monkeypatch.setattr(decontamination, "LISTED_SHINGLES", listed)
+    item = " ".join(words(23, 30))
+    frame = spark.createDataFrame([(None, item), (1, item), (None, " ".join(words(24, 30)))], "doc_id bigint, text string")
+    found = decontamination.find_leaks(frame, spark.createDataFrame([(7, item)], "item_id bigint, text string")).collect()
+    assert {tuple(r) for r in found} == {(None, 7, 0, 1.0), (1, 7, 0, 1.0)}
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), ["a", "b", "c", None][min(3, i % 9)]) for i in range(4000)]
     frame = spark.createDataFrame(rows + [(-1, None, "empty")], "doc_id bigint, text string, source string")
