@@ -3,8 +3,8 @@ runs the regular expressions of only those rules that share a token with it.
 
 Rule syntax: ``||`` at the start anchors the rule at the start of the host or of any
 parent domain, ``*`` stands for any text, ``^`` for the start, the end or one character
-other than a letter or digit (A-Z, a-z, 0-9), everything else is literal. Rules are matched
-against host and path joined.
+other than a letter or digit (A-Z, a-z, 0-9), ``|`` at the end for the end, everything else
+is literal. Rules are matched against host and path joined.
 """
 
 from __future__ import annotations
@@ -36,8 +36,9 @@ SITES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 #: Path and host patterns of unwanted pages: spam, adverts, trackers, logins, carts and feeds
 PATTERNS = ("^casino^", "^poker^", "^bets^", "^betting^", "^pills^", "^viagra^", "^porn^", "^xxx^", "^adult^", "^spam^",
             "^ads^", "^adserver^", "^track^", "^tracker^", "^doubleclick^",
-            "/login/", "/signin/", "/logout/", "/cart/", "/checkout/", "/wp-admin/", "/wp-login.php", "/cgi-bin/",
-            "/feed/", "/rss.xml", "/sitemap.xml", "/banner*/click/")
+            # as a folder, a file or the last part; ^ would also block articles such as /feed-the-birds
+            *(f"/{page}{end}" for page in ("login", "signin", "logout", "cart", "checkout", "wp-admin", "feed") for end in "/.;|"),
+            "/wp-login.php", "/cgi-bin/", "/rss.xml", "/sitemap.xml", "/banner*/click/")
 
 RULES = tuple(Rule(a, f"||{p}", True) for a, p in SITES) + tuple(Rule("block", p) for p in PATTERNS)
 
@@ -46,7 +47,7 @@ def expression(pattern: str) -> re.Pattern:
     """The regular expression of a rule, to be used with ``match``."""
     body = pattern.removeprefix("||")
     special = {"*": ".*", "^": r"(?:[^A-Za-z0-9]|(?<![A-Za-z0-9])(?=[A-Za-z0-9])|\Z)"}
-    text = "".join(special.get(c) or re.escape(c) for c in body)
+    text = "".join(special.get(c) or re.escape(c) for c in body.removesuffix("|")) + (r"\Z" if body.endswith("|") else "")
     return re.compile((r"(?:[^/]*\.)?" if body != pattern else ".*") + text, re.S)
 
 

@@ -191,6 +191,8 @@ def test_url_rules(spark):
              "http://free-bets.example.com/x": (None, "block"), "http://better.example.com/x": (None, "allow"),
              "http://x.org/fr/1": ("org/fr/", "allow"), "http://x.net": (None, "allow"), "nothing": (None, "allow"), None: (None, "allow")}
     cases["http://A.Example.NET/en/1?x"] = ("example.net/en/", "allow")
+    cases |= {f"https://a.example/{p}": (None, "block") for p in ("login", "login/", "cart?id=1", "checkout#top", "feed", "x/signin.php", "cart;id=1")}
+    cases |= {f"https://a.example/{p}": (None, "allow") for p in ("feed-the-birds", "cartoons", "logins")}
     frame = spark.createDataFrame([(u, "clash") for u in cases], "url string, host string")
     assert {r["url"]: (r["rule"], r["verdict"]) for r in url_filter.judge_urls(frame).collect()} == cases
     for u in cases:  # the index finds the same rules as running all of them
