@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _c(c) -> Column:
@@ -30,13 +31,14 @@ def month_start(d) -> Column:
 
 
 def parse_decimal(s) -> Column:
-    """Text to double; '.', '' and anything unparsable give NULL."""
-    return F.trim(_c(s)).try_cast("double")
+    """Decimal text to double; '.', '' and anything else give NULL, also what a cast would take, such as 12d or NaN."""
+    text = F.trim(_c(s))
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def parse_grouped_number(s) -> Column:
     """Text with thousands separators ('6,827.41') to double; NULL if unparsable."""
-    return F.regexp_replace(F.trim(_c(s)), ",", "").try_cast("double")
+    return parse_decimal(F.regexp_replace(_c(s), ",", ""))
 
 
 def parse_grouped_long(s) -> Column:

@@ -37,6 +37,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PARTS = "k int, v double"
+
 
 @dataclass
 class Design:
@@ -279,6 +281,53 @@ def build_cells(rows: DataFrame, entity: list[str], period: str, xs: list[str],
     return rows.groupBy(*entity, F.col(period).alias("_period")).agg(*aggs)
 
 
+def _sorted_cells(rows: DataFrame, entity: list[str], period: str, xs: list[str], ys: list[str], exposure: str | None) -> DataFrame:
+    """Cells with all of an entity in one task, kept until the fit is done."""
+    cells = build_cells(rows, entity, period, xs, ys, exposure)
+    return cells.repartition(*entity).sortWithinPartitions(*entity).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _design(cells: DataFrame, xs: list[str], ys: list[str], exposure: str | None, ref_period) -> tuple[Design, dict]:
+    """The columns of the fit and the number of each period.
+
+    Without cells in the reference period no interaction is left out. They then add up to
+    what the entity effects absorb, and none of them is determined.
+    """
+    periods = [r[0] for r in cells.select("_period").distinct().orderBy("_period").collect()]
+    tindex = {v: i for i, v in enumerate(periods)}
+    ref = tindex.get(ref_period) if exposure is not None else None
+    return Design(xs, ys, periods, ref, exposure is not None, ref or 0), tindex
+
+
+def _solved(design: Design, vec: np.ndarray) -> tuple[FixedEffectsFit, np.ndarray, list[int]]:
+    """The fit without errors, the inverse of the normal matrix over the columns kept, and
+    the columns that the rows don't determine. Those have NaN as their coefficient."""
+    q, k = design.q, len(design.ys)
+    m, b, yy, (n_obs, n_ent) = np.split(vec, np.cumsum([q * q, q * k, k]))
+    m, b = m.reshape(q, q), b.reshape(q, k)
+    keep, determined = _independent_columns(m) if m.any() else ([], [])
+    h_inv = np.zeros((q, q))
+    h_inv[np.ix_(keep, keep)] = np.linalg.inv(m[np.ix_(keep, keep)])
+    solution = h_inv @ b
+    ssr = yy - 2 * np.einsum("qk,qk->k", solution, b) + np.einsum("qk,qr,rk->k", solution, m, solution)
+    loose = [i for i in range(q) if i not in determined]
+    beta = solution.copy()
+    beta[loose] = np.nan
+    n_obs, n_ent = round(n_obs), round(n_ent)
+    fit = FixedEffectsFit(design.names, beta, None, n_obs, n_ent, len(design.periods), n_ent + len(keep), ssr, yy, design, m, b, yy, solution)
+    return fit, h_inv, loose
+
+
+def _cluster_scale(fit: FixedEffectsFit, correction: str) -> float:
+    """Factor of the cluster sandwich; NaN where it is undefined, as with one entity or no residual freedom."""
+    left, groups = fit.n - fit.k_params, fit.n_entities
+    if correction not in ("panel", "cr1"):
+        raise ValueError(f"unknown correction {correction!r}")
+    if left <= 0 or correction == "cr1" and groups < 2:
+        return np.nan
+    return fit.n / left if correction == "panel" else groups / (groups - 1) * (fit.n - 1) / left
+
+
 def fit_fixed_effects(rows: DataFrame, entity: list[str], period: str, xs: list[str],
                       ys: list[str], exposure: str | None = None, ref_period=None,
                       correction: str = "panel", with_se: bool = True) -> FixedEffectsFit:
@@ -286,60 +335,59 @@ def fit_fixed_effects(rows: DataFrame, entity: list[str], period: str, xs: list[
 
     ``correction`` scales the cluster sandwich: 'panel' uses N/(N-K); 'cr1' uses
     G/(G-1) * (N-1)/(N-K). K counts entity and period effects and all slopes.
-    Rows with a NULL or NaN in any used column are dropped first.
+    Rows with a NULL or NaN in any used column are dropped first. Coefficients that the rows
+    don't determine are NaN, as without any rows, and so are errors whose scale is undefined.
     """
-    cells = build_cells(rows, entity, period, xs, ys, exposure)
-    cells = cells.repartition(*entity).sortWithinPartitions(*entity).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = _sorted_cells(rows, entity, period, xs, ys, exposure)
     try:
-        periods = [r[0] for r in cells.select("_period").distinct().orderBy("_period").collect()]
-        if not periods:
-            raise ValueError("no complete rows to fit")
-        tindex = {v: i for i, v in enumerate(periods)}
-        ref_index = None
-        if exposure is not None:
-            if ref_period not in tindex:
-                raise ValueError(f"reference period {ref_period} has no rows; the exposure "
-                                 "terms would be collinear with the entity effects")
-            ref_index = tindex[ref_period]
-        base = ref_index if ref_index is not None else 0
-        design = Design(xs, ys, periods, ref_index, exposure is not None, base)
+        design, tindex = _design(cells, xs, ys, exposure, ref_period)
         q, k = design.q, len(ys)
-        schema = "k int, v double"
-        size = q * q + q * k + k + 2
-        vec = _reduce(cells.mapInPandas(_normal_partials(design, entity, tindex), schema), size)
-        m = vec[:q * q].reshape(q, q)
-        b = vec[q * q:q * q + q * k].reshape(q, k)
-        yy = vec[q * q + q * k:q * q + q * k + k]
-        n_obs, n_ent = int(round(vec[-2])), int(round(vec[-1]))
-        keep, determined = _independent_columns(m)
-        if not keep:
-            raise ValueError("no regressor is identified (each is constant within entities)")
-        h_inv = np.zeros((q, q))
-        h_inv[np.ix_(keep, keep)] = np.linalg.inv(m[np.ix_(keep, keep)])
-        beta = h_inv @ b
-        ssr = yy - 2 * np.einsum("qk,qk->k", beta, b) + np.einsum("qk,qr,rk->k", beta, m, beta)
-        k_params = n_ent + len(keep)
-        se = None
+        fit, h_inv, loose = _solved(design, _reduce(cells.mapInPandas(_normal_partials(design, entity, tindex), PARTS), q * q + q * k + k + 2))
         if with_se:
-            meat = _reduce(cells.mapInPandas(_score_partials(design, entity, tindex, beta), schema), k * q * q).reshape(k, q, q)
-            if correction == "panel":
-                c = n_obs / (n_obs - k_params)
-            elif correction == "cr1":
-                c = n_ent / (n_ent - 1) * (n_obs - 1) / (n_obs - k_params)
-            else:
-                raise ValueError(f"unknown correction {correction!r}")
-            se = np.zeros((q, k))
-            cov = []
-            for l in range(k):
-                v = c * h_inv @ meat[l] @ h_inv
-                cov.append(v)
-                se[:, l] = np.sqrt(np.clip(np.diag(v), 0, None))
-            se[[i for i in range(q) if i not in determined]] = np.nan
-        else:
-            cov = None
-        solution = beta.copy()
-        beta[[i for i in range(q) if i not in determined]] = np.nan
-        return FixedEffectsFit(design.names, beta, se, n_obs, n_ent, len(periods), k_params,
-                               ssr, yy, design, m, b, yy, solution, cov)
+            meat = _reduce(cells.mapInPandas(_score_partials(design, entity, tindex, fit.solution), PARTS), k * q * q).reshape(k, q, q)
+            fit.cov = [_cluster_scale(fit, correction) * h_inv @ part @ h_inv for part in meat]
+            fit.se = np.stack([np.sqrt(np.clip(np.diag(v), 0, None)) for v in fit.cov], axis=1)
+            fit.se[loose] = np.nan
+        return fit
+    finally:
+        cells.unpersist()
+
+
+def fit_without_each(rows: DataFrame, entity: list[str], group: str, period: str, ys: list[str], exposure: str,
+                     ref_period) -> tuple[FixedEffectsFit, dict[object, FixedEffectsFit]]:
+    """The fit on all rows, and one for each value of the entity column ``group`` on the rows without it; no errors.
+
+    The entity effects are absorbed entity by entity, so the normal equations of all rows are
+    the sum of those of each group. They are formed once per group, and every fit adds up
+    those of the other groups: the rows are passed over once for all fits. Each group's
+    equations (q x q numbers) reach the driver, so groups must be few, such as sectors.
+    """
+    cells = _sorted_cells(rows, entity, period, [], ys, exposure)
+    try:
+        design, tindex = _design(cells, [], ys, exposure, ref_period)
+        parts = _normal_partials(design, entity, tindex)
+
+        def by_group(batches):
+            for pdf in _whole_entities(batches, entity):
+                for value, own in pdf.groupby(group, sort=False, dropna=False):
+                    for part in parts([own]):
+                        yield pd.DataFrame({"group": [value], "v": [part["v"].to_numpy()]})
+
+        def added(batches):
+            value = total = None
+            for pdf in batches:
+                for name, v in zip(pdf["group"], pdf["v"]):
+                    if total is not None and name != value:
+                        yield pd.DataFrame({"group": [value], "v": [total]})
+                        total = None
+                    value, total = name, v if total is None else total + v
+            if total is not None:
+                yield pd.DataFrame({"group": [value], "v": [total]})
+
+        kind = f"group {cells.schema[group].dataType.simpleString()}, v array<double>"
+        equations = cells.mapInPandas(by_group, kind).repartition("group").sortWithinPartitions("group").mapInPandas(added, kind).collect()
     finally:
         cells.unpersist()
+    sums = np.array([r["v"] for r in equations]).reshape(len(equations), design.q ** 2 + design.q * len(ys) + len(ys) + 2)
+    return _solved(design, sums.sum(axis=0))[0], {
+        r["group"]: _solved(design, np.delete(sums, i, axis=0).sum(axis=0))[0] for i, r in enumerate(equations)}

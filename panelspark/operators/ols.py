@@ -84,6 +84,23 @@ def line_inference(fit: DataFrame, by: list[str]) -> DataFrame:
         (-2 * F.col("loglik") + 2 * F.log(nd)).alias("bic"))
 
 
+def prediction_ranges(rows: DataFrame, fit: DataFrame, by: list[str], x: str, y: str) -> DataFrame:
+    """Rows with what their group's line expects (``expected``) and the range that holds 95% of new values.
+
+    ``fit`` has the columns of :func:`fit_line`. Groups with fewer than three rows in the fit,
+    or constant x, give no rows.
+    """
+    left = (F.col("n") - 2).cast("double")
+    ssr = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
+    lines = (fit.filter((F.col("n") >= 3) & F.col("slope").isNotNull())
+             .select(*by, "n", "intercept", "slope", "mean_x", "sxx", (_t_q975(left) * F.sqrt(ssr / left)).alias("_reach")))
+    off = F.col(x) - F.col("mean_x")
+    reach = F.col("_reach") * F.sqrt(1 + 1 / F.col("n") + off * off / F.col("sxx"))
+    expected = F.col("intercept") + F.col("slope") * F.col(x)
+    return (rows.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).join(lines, by)
+            .withColumns({"expected": expected, "lower": expected - reach, "upper": expected + reach}))
+
+
 def _skew_z(s, n):
     """D'Agostino's normal approximation for the sample skewness (column expression)."""
     y = s * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
@@ -122,7 +139,7 @@ def residual_diagnostics(rows: DataFrame, fit: DataFrame, by: list[str], time: s
 
     params = fit.select(*by, "intercept", "slope")
     r = (rows.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-         .join(F.broadcast(params), by)  # one row per fitted group
+         .join(params, by)
          .filter(F.col("slope").isNotNull())
          .withColumn("_e", F.col(y) - F.col("intercept") - F.col("slope") * F.col(x)))
     w = Window.partitionBy(*by).orderBy(time)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import month_start, safe_div
@@ -72,13 +72,10 @@ def rebase(panel: DataFrame, entity: list[str], month_col: str, value_col: str,
            base_month) -> DataFrame:
     """Adds ``rebased = 100 * value / the entity's base-month value``.
 
-    The base values are one row per entity, joined back on the entity key
-    (no unpartitioned window).
+    The base value is taken within each entity's own months, so the panel is read once.
     """
-    base = (panel.filter(F.col(month_col) == F.lit(_d(base_month)))
-            .groupBy(*entity).agg(F.max(value_col).alias("_base")))
-    return (panel.join(base, entity, "left")
-            .withColumn("rebased", safe_div(F.col(value_col) * 100, F.col("_base"))))
+    base = F.max(F.when(F.col(month_col) == F.lit(_d(base_month)), F.col(value_col))).over(Window.partitionBy(*entity))
+    return panel.withColumn("rebased", safe_div(F.col(value_col) * 100, base))
 
 
 def base_to_late_change(panel: DataFrame, entity: list[str], month_col: str, value_col: str,

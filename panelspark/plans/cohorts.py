@@ -50,7 +50,7 @@ def group_index(rebased: DataFrame, groups: DataFrame) -> DataFrame:
 
 def exposure_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """(sector_name, group_label, weight): high or low at the exact median of pc1."""
-    idx = sector_exposure_index(spark, data_dir)
+    idx = sector_exposure_index.compute(spark, data_dir)
     return median_split(idx, "pc1", out_col="group_label").select("sector_name", "group_label", "weight")
 
 
@@ -76,7 +76,7 @@ def weighted_group_index(spark: SparkSession, data_dir: str,
     sector_name, group_label); sectors without a label are left out. By default
     sectors are grouped into exposure halves at the median of pc1.
     """
-    idx = sector_exposure_index(spark, data_dir).select("sector_name", "weight")
+    idx = sector_exposure_index.compute(spark, data_dir).select("sector_name", "weight")
     if grouping is None:
         groups = exposure_halves(spark, data_dir)
     else:
@@ -93,7 +93,7 @@ def like_for_like_change(spark: SparkSession, data_dir: str) -> DataFrame:
                              REFERENCE_MONTH, LATE_START, LATE_END)
     sh = period_mean(remote_share_monthly_panel(spark, data_dir), SERIES, "month", "share",
                      BASELINE_START, BASELINE_END, out_col="share_2021")
-    pc = sector_exposure_index(spark, data_dir).select("sector_name", "pc1")
+    pc = sector_exposure_index.compute(spark, data_dir).select("sector_name", "pc1")
     # pc holds one row per sector (bounded by the rule table)
     kept = (ch.join(sh, SERIES).join(F.broadcast(pc), "sector_name")
             .filter(F.col("change").isNotNull() & F.col("share_2021").isNotNull()
@@ -113,7 +113,7 @@ def change_exposure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per sector, fetched once for the several one-row statistics taken over it.
     """
     ch = sector_changes(spark, data_dir).filter(F.col("pct_change").isNotNull())
-    return local_copy(ch.join(sector_exposure_index(spark, data_dir), "sector_name"))
+    return local_copy(ch.join(sector_exposure_index.compute(spark, data_dir), "sector_name"))
 
 
 def change_vs_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

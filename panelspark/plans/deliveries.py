@@ -14,8 +14,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import nan_to_null, utc_date
-from panelspark.operators.latest import latest_per_key
+from panelspark.operators.latest import latest_per_key, upsert_latest
 from panelspark.plans.dates import LATE_DELIVERY_DAYS
+from panelspark.session import fresh_dir
+from panelspark.sources.releases import publish, published, read_version, versions
 from panelspark.sources.tables import read_table
 
 POSTING_KEY = ["sector_name", "region", "variant", "obs_date"]
@@ -33,12 +35,17 @@ def current_postings(raw: DataFrame) -> DataFrame:
     return cur.select(*POSTING_KEY, nan_to_null("value").alias("value"), "published_at")
 
 
-def posting_quarantine(current_raw: DataFrame) -> DataFrame:
-    """Current rows whose value is unusable, with the reason (null, nan, nonpositive)."""
+def with_reason(current_raw: DataFrame) -> DataFrame:
+    """Add why a value is unusable: null, nan or nonpositive; NULL for usable ones."""
     v = F.col("value")
     reason = (F.when(v.isNull(), F.lit("null")).when(F.isnan(v), F.lit("nan"))
               .when(v <= 0, F.lit("nonpositive")))
-    return current_raw.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return current_raw.withColumn("reason", reason)
+
+
+def posting_quarantine(current_raw: DataFrame) -> DataFrame:
+    """Current rows whose value is unusable, with the reason."""
+    return with_reason(current_raw).filter(F.col("reason").isNotNull())
 
 
 def posting_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +55,24 @@ def posting_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return posting_quarantine(cur).select(*POSTING_KEY, "value", "published_at", "reason")
 
 
-def posting_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current posting table: one row per series, variant and day."""
-    return current_postings(read_table(spark, data_dir, "posting_index"))
+def _next_version(spark: SparkSession, root: str, name: str, merge) -> DataFrame:
+    """Publish what ``merge`` makes of the latest version of a table (None before the first), and read it."""
+    before = read_version(spark, root, name) if versions(spark, root) else None
+    return read_version(spark, root, name, publish(spark, root, {name: merge(before)}))
+
+
+def posting_delivery_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Current posting table: one row per series, variant and day.
+
+    The deliveries are merged into the table stored under ``root`` (a new one by default):
+    later deliveries replace earlier ones, and the same deliveries again change nothing. The stored rows
+    keep their value as delivered and say in ``reason`` why one is held back from analysis.
+    """
+    deliveries = read_table(spark, data_dir, "posting_index")
+    merge = lambda before: with_reason(current_postings_raw(deliveries) if before is None else
+                                       upsert_latest(before, deliveries, POSTING_KEY, "published_at", ["value"]))
+    current = _next_version(spark, root or fresh_dir(spark, "current-postings"), "current_postings", merge)
+    return current.select(*POSTING_KEY, nan_to_null("value").alias("value"), "published_at")
 
 
 def posting_versions(deliveries: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -69,9 +91,14 @@ def posting_versions(deliveries: DataFrame, history: DataFrame | None = None) ->
         F.lead("published_at").over(by_time).alias("valid_to"))
 
 
-def posting_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All versions of all posting values, so that the state at any past time can be read."""
-    return posting_versions(read_table(spark, data_dir, "posting_index"))
+def posting_version_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """All versions of all posting values, so that the state at any past time can be read.
+
+    The deliveries are added to the history stored under ``root`` (a new one by default).
+    """
+    deliveries = read_table(spark, data_dir, "posting_index")
+    return _next_version(spark, root or fresh_dir(spark, "posting-history"), "posting_history",
+                         lambda before: posting_versions(deliveries, before))
 
 
 VERSION_HISTORY_SQL = """
@@ -114,6 +141,7 @@ def share_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_quarantine(cur).select(*SHARE_KEY, "value", "published_at", "reason")
 
 
+@published()
 def remote_share_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current remote-share table: one row per series and day, range-checked."""
     return current_shares(read_table(spark, data_dir, "remote_share"))

@@ -18,7 +18,8 @@ from panelspark.plans.occupations import (
     occupation_score_matrix, occupation_weights,
 )
 from panelspark.session import local_copy
-from panelspark.sources.tables import read_table
+from panelspark.sources.releases import published
+from panelspark.sources.tables import read_table, stored_conf
 
 MEASURES = SOURCES + ["pc1"]
 ANCHOR = "ability_overlap"
@@ -52,12 +53,15 @@ def exposure_index(scores: DataFrame) -> DataFrame:
         "sector_name", *SOURCES, "weight", "pc1")
 
 
+@published()
 def sector_exposure_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sector: five weighted scores, total weight and ``pc1``.
 
-    Write it with ``write_table``; ``score_coverage_audit`` lists source codes
-    that carry no employment weight.
+    ``score_coverage_audit`` lists source codes that carry no employment weight.
     """
+    stored = spark.conf.get(stored_conf("sector_exposure_index", data_dir), None)
+    if stored:
+        return spark.read.parquet(stored)
     return local_copy(exposure_index(local_copy(sector_weighted_scores(spark, data_dir))))
 
 
@@ -76,13 +80,13 @@ def exposure_composite_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_median_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """High or low exposure at the exact median of pc1 (ties high, NULL low)."""
-    idx = sector_exposure_index(spark, data_dir)
+    idx = sector_exposure_index.compute(spark, data_dir)
     return median_split(idx, "pc1").select("sector_name", "pc1", "half")
 
 
 def exposure_weight_scaling(spark: SparkSession, data_dir: str, top: float = 1.0) -> DataFrame:
     """Sector weights scaled so the largest equals ``top``."""
-    idx = sector_exposure_index(spark, data_dir)
+    idx = sector_exposure_index.compute(spark, data_dir)
     return scale_to_max(idx, "weight", top).select("sector_name", "weight", "scaled")
 
 
@@ -95,7 +99,7 @@ def exposure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame
 def weighted_exposure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employment-weighted covariance and correlation for all 36 ordered pairs of
     the five scores and pc1."""
-    return weighted_covariance(sector_exposure_index(spark, data_dir), MEASURES, "weight") \
+    return weighted_covariance(sector_exposure_index.compute(spark, data_dir), MEASURES, "weight") \
         .select("measure_a", "measure_b", F.col("n").cast("long"), "cov", "r")
 
 
@@ -106,14 +110,14 @@ def exposure_pair_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Equal-width bins per exposure measure across sectors, empty bins included."""
-    return histogram(sector_exposure_index(spark, data_dir), MEASURES, bins)
+    return histogram(sector_exposure_index.compute(spark, data_dir), MEASURES, bins)
 
 
 def unscored_panel_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors that publish postings but have no pc1, and scored sectors that never publish."""
     p = read_table(spark, data_dir, "posting_index").select("sector_name").distinct() \
         .withColumn("_p", F.lit(True))
-    e = (sector_exposure_index(spark, data_dir).filter(F.col("pc1").isNotNull())
+    e = (sector_exposure_index.compute(spark, data_dir).filter(F.col("pc1").isNotNull())
          .select("sector_name").distinct().withColumn("_e", F.lit(True)))
     j = p.join(e, "sector_name", "full")
     return (j.filter(F.col("_p").isNull() | F.col("_e").isNull())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.tdist import chi2_sf, f_sf, t_quantile, t_two_sided_p
-from panelspark.operators.absorb import FixedEffectsFit, fit_fixed_effects
+from panelspark.operators.absorb import FixedEffectsFit, fit_fixed_effects, fit_without_each
 from panelspark.operators.stats import standardize
 from panelspark.plans.dates import REFERENCE_MONTH
 from panelspark.plans.exposure import sector_exposure_index
@@ -64,7 +64,7 @@ def posting_twfe_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = treatment_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        full = regime_rows(rows, sector_exposure_index(spark, data_dir)).where("x is not null")
+        full = regime_rows(rows, sector_exposure_index.compute(spark, data_dir)).where("x is not null")
         out = [*_coefficient_rows("base", fit_fixed_effects(rows, SERIES, "iso_week", ["post"], ["value"])),
                *_coefficient_rows("exposure", fit_fixed_effects(full, SERIES, "iso_week", EXPOSURE_REGRESSORS, ["value"]))]
     finally:
@@ -101,7 +101,7 @@ def exposure_model_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cols = ["value", *EXPOSURE_REGRESSORS]
     daily = treatment_rows(spark, data_dir)
-    rows = (regime_rows(daily, sector_exposure_index(spark, data_dir)).where("x is not null")
+    rows = (regime_rows(daily, sector_exposure_index.compute(spark, data_dir)).where("x is not null")
             .select(*SERIES, "iso_week", *cols).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         fit = fit_fixed_effects(rows, SERIES, "iso_week", EXPOSURE_REGRESSORS, ["value"])
@@ -173,33 +173,57 @@ def event_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, report, "event-study-report")
 
 
+def pretrend_statistic(fit: FixedEffectsFit, place: int) -> tuple[float | None, int]:
+    """Wald statistic of an outcome's coefficients before the reference month, and their number.
+
+    None where their covariance is singular, as it is with no more series than months.
+    """
+    at = _months(fit, place, True)
+    if not at or fit.n_entities <= len(at):
+        return None, len(at)
+    b, v = fit.coef[at, place], fit.cov[place][np.ix_(at, at)]
+    scale = np.sqrt(np.diag(v))
+    unit = v / np.outer(scale, scale) if (scale > 0).all() else None
+    if unit is None or np.linalg.matrix_rank(unit, tol=1e-10, hermitian=True) < len(at):
+        return None, len(at)
+    return float((b / scale) @ np.linalg.solve(unit, b / scale)), len(at)
+
+
 def event_study_pretrend_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joint test that exposed sectors did not move differently before the event.
+    """Joint test that exposed sectors did not move differently before the event, for each event study.
 
-    Wald statistic of all coefficients before the reference month with errors clustered by
-    series, against chi-square. NULL where their covariance is singular, as it is with no
-    more series than months.
+    Wald statistic with errors clustered by series, against chi-square.
     """
     out = []
     for name, place, fit, _ in _event_studies(spark, data_dir):
-        at = _months(fit, place, True)
-        wald = None
-        if at and fit.n_entities > len(at):
-            b, v = fit.coef[at, place], fit.cov[place][np.ix_(at, at)]
-            scale = np.sqrt(np.diag(v))
-            if (scale > 0).all() and np.linalg.matrix_rank(v / np.outer(scale, scale), tol=1e-10, hermitian=True) == len(at):
-                wald = float((b / scale) @ np.linalg.solve(v / np.outer(scale, scale), b / scale))
-        out.append((name, fit.n_entities, len(at), wald, None if wald is None else round(chi2_sf(wald, len(at)), 6)))
+        wald, months = pretrend_statistic(fit, place)
+        out.append((name, fit.n_entities, months, wald, None if wald is None else round(chi2_sf(wald, months), 6)))
     return spark.createDataFrame(out, "outcome string, n_series long, n_months long, wald double, p double")
 
 
+def event_study_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the event study of postings rests on any one sector: it is fitted again without each in turn.
+
+    One row per sector left out, with the mean coefficients before and after the reference
+    month, and how far the latter moves from the fit on all cells. Coefficients that the
+    remaining cells don't determine are skipped.
+    """
+    whole, without = fit_without_each(event_cells(spark, data_dir), SERIES, "sector_name", "month", ["y"], "pc1", REFERENCE_MONTH)
+    mean = lambda fit, before: float(np.mean(fit.coef[at, 0])) if (at := _months(fit, 0, before)) else None
+    after, out = mean(whole, False), []
+    for sector, fit in without.items():
+        post = mean(fit, False)
+        out.append((sector, fit.n, mean(fit, True), post, None if post is None or after is None else post - after))
+    return spark.createDataFrame(out, "sector_name string, n long, pre_mean double, post_mean double, post_shift double")
+
+
 def exposure_event_study_unbalanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event study of log monthly posting counts on pc1 where many cells are missing.
 
     Series that start late, end early or pause stay in, and nothing is filled. The path is
     written to the shared state folder; how far the residual sums are from 0 is logged.
     """
-    index = sector_exposure_index(spark, data_dir).where("pc1 is not null").select("sector_name", "pc1")
+    index = sector_exposure_index.compute(spark, data_dir).where("pc1 is not null").select("sector_name", "pc1")
     cells = (read_table(spark, data_dir, "posting_counts").where("n_postings > 0")
              .select("sector_name", "area", "month", F.log("n_postings").alias("y")).distinct()
              .join(F.broadcast(index), "sector_name")  # one row per sector

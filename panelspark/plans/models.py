@@ -36,6 +36,7 @@ from panelspark.plans.postings import (
     SA_MONTHLY_SQL, SERIES, SHARE_MONTHLY_PANEL_SQL, TREATMENT_FEATURES_SQL, decompose_share,
     remote_share_monthly_panel, sa_monthly, treatment_rows,
 )
+from panelspark.sources.releases import published
 from panelspark.sources.store import save_model
 
 Z95 = 1.96
@@ -64,7 +65,7 @@ def regime_rows(rows: DataFrame, index: DataFrame) -> DataFrame:
 def regime_exposure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily estimation rows with the regime-switching exposure and post x exposure."""
     rows = treatment_rows(spark, data_dir)
-    out = regime_rows(rows, sector_exposure_index(spark, data_dir))
+    out = regime_rows(rows, sector_exposure_index.compute(spark, data_dir))
     return out.select(*SERIES, "obs_date", "post", "x", "post_x")
 
 
@@ -78,11 +79,12 @@ def _twfe_fit(rows: DataFrame, xs: list[str]):
     return fit_fixed_effects(rows, SERIES, "iso_week", xs, ["value"], correction="panel")
 
 
+@published()
 def posting_twfe(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Level shift of the daily raw index after the event, with series and ISO-week
     effects and errors clustered by series (scaled by N/(N-K)).
 
-    With ``model_path`` the one-row result is stored there.
+    With ``model_path`` the one-row result is also stored there, as JSON.
     """
     fit = _twfe_fit(treatment_rows(spark, data_dir), ["post"])
     coef, se = _num(fit.coef[0, 0]), _num(fit.se[0, 0])
@@ -163,7 +165,7 @@ def posting_twfe_exposure(spark: SparkSession, data_dir: str, common_sample: boo
     rows = treatment_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     xs = ["post", "x", "post_x"]
     try:
-        index = sector_exposure_index(spark, data_dir)
+        index = sector_exposure_index.compute(spark, data_dir)
         full_rows = regime_rows(rows, index).filter(F.col("x").isNotNull())
         full = _twfe_fit(full_rows, xs)
         base_rows = full_rows if common_sample else rows
@@ -181,7 +183,7 @@ def event_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sa cells from the panel start with the sector's pc1 and y = ln(mean);
     cells with NULL pc1 or a mean <= 0 are dropped."""
     cells = sa_monthly(spark, data_dir).filter(F.col("month") >= F.lit(PANEL_START))
-    pc = sector_exposure_index(spark, data_dir).filter(F.col("pc1").isNotNull()) \
+    pc = sector_exposure_index.compute(spark, data_dir).filter(F.col("pc1").isNotNull()) \
         .select("sector_name", "pc1")
     # pc holds one row per sector (bounded by the rule table)
     return (cells.join(F.broadcast(pc), "sector_name")
@@ -205,32 +207,50 @@ def _path_rows(fit, outcome: int):
     return out
 
 
+@published()
 def exposure_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly coefficients of log postings on pc1 around the reference month, with
     errors clustered by series (CR1 scaling). No row for the reference month."""
-    fit = _event_fit(event_cells(spark, data_dir), ["y"], "pc1")
+    return event_path(spark, event_fit(spark, data_dir))
+
+
+def event_fit(spark: SparkSession, data_dir: str):
+    """The event study of postings."""
+    return _event_fit(event_cells(spark, data_dir), ["y"], "pc1")
+
+
+def event_path(spark: SparkSession, fit) -> DataFrame:
+    """The monthly coefficients of an event study."""
     rows = [(m, b, s, fit.n) for m, b, s in _path_rows(fit, 0)]
     return spark.createDataFrame(rows, "month string, beta double, se double, n long")
 
 
 def event_study_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% band around each event-study coefficient."""
-    es = exposure_event_study(spark, data_dir)
+    es = exposure_event_study.compute(spark, data_dir)
     return confidence_band(es, "beta", "se", Z95).select("month", "beta", "lower", "upper")
 
 
 def event_path_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain means of the event-study betas before and after the reference month."""
-    es = exposure_event_study(spark, data_dir)
+    return path_means(exposure_event_study.compute(spark, data_dir))
+
+
+def path_means(path: DataFrame, beta: str = "beta") -> DataFrame:
+    """Plain means of a path's coefficients on either side of the reference month."""
     ref = REFERENCE_MONTH.strftime("%Y-%m")
-    return es.agg(F.avg(F.when(F.col("month") < ref, F.col("beta"))).alias("pre_mean"),
-                  F.avg(F.when(F.col("month") > ref, F.col("beta"))).alias("post_mean"))
+    return path.agg(F.avg(F.when(F.col("month") < ref, F.col(beta))).alias("pre_mean"),
+                    F.avg(F.when(F.col("month") > ref, F.col(beta))).alias("post_mean"))
 
 
 def exposure_partial_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the residual variation left by series and month effects that the
     exposure-by-month terms explain, on the event-study cells."""
-    fit = _event_fit(event_cells(spark, data_dir), ["y"], "pc1", with_se=False)
+    return explained_by_exposure(spark, _event_fit(event_cells(spark, data_dir), ["y"], "pc1", with_se=False))
+
+
+def explained_by_exposure(spark: SparkSession, fit) -> DataFrame:
+    """Sums of squares of an event study with and without its exposure terms, one row."""
     idx = [i for i, n in enumerate(fit.names) if not n.startswith("exposure:")]
     ssr_r = float(fit.ssr_of(idx)[0])
     ssr_f = float(fit.ssr[0])
@@ -244,7 +264,7 @@ def triple_difference_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     flag for cells where any of them is undefined."""
     p = sa_monthly(spark, data_dir).select(*SERIES, "month", F.col("value").alias("total"))
     s = remote_share_monthly_panel(spark, data_dir).select(*SERIES, "month", "share")
-    pc = sector_exposure_index(spark, data_dir).filter(F.col("pc1").isNotNull()) \
+    pc = sector_exposure_index.compute(spark, data_dir).filter(F.col("pc1").isNotNull()) \
         .select("sector_name", "pc1")
     cells = (p.join(s, SERIES + ["month"])
              .filter(F.col("month").between(F.lit(PANEL_START), F.lit(SHARE_PANEL_END)))

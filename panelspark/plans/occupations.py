@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.codes import classify_codes, prefix_rollup, remap_codes, rule_matches
 from panelspark.plans.dates import DEFAULT_SECTOR
+from panelspark.sources.releases import published
 from panelspark.sources.tables import read_table
 
 # The five score sources, in output column order.
@@ -152,9 +153,10 @@ def label_codes(spark: SparkSession, data_dir: str, codes: DataFrame) -> DataFra
     return classify_codes(codes, rules, DEFAULT_SECTOR)
 
 
+@published()
 def sector_code_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each national detailed code labelled with a sector: exact rule, else the
-    longest prefix rule, else the default label. Store it with ``write_table``."""
+    longest prefix rule, else the default label."""
     rules = read_table(spark, data_dir, "sector_rules")
     return classify_codes(national_codes(spark, data_dir), rules, DEFAULT_SECTOR) \
         .select("occ_code", "occ_title", "sector_name")
@@ -177,7 +179,7 @@ FROM c
 
 def sector_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of national detailed codes per sector label, largest first."""
-    m = sector_code_mapping(spark, data_dir)
+    m = sector_code_mapping.compute(spark, data_dir)
     return (m.groupBy("sector_name").agg(F.count_distinct("occ_code").alias("n_codes"))
             .select("sector_name", F.col("n_codes").cast("long"))
             .orderBy(F.desc("n_codes"), "sector_name"))

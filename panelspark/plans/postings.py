@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import iso_week, safe_log
-from panelspark.operators.stats import attach_scalars
 from panelspark.operators.panel import (
     base_to_late_change, event_window, monthly_panel, period_mean, pre_post_change, rebase,
 )
@@ -20,29 +19,24 @@ from panelspark.plans.dates import (
     BASELINE_END, BASELINE_START, EVENT_DATE, LATE_END, LATE_START, REFERENCE_MONTH,
 )
 from panelspark.plans.deliveries import current_postings, current_shares
-from panelspark.session import materialize
-from panelspark.sources.tables import read_table
+from panelspark.sources.releases import published
+from panelspark.sources.tables import read_table, stored_conf
 
 SERIES = ["sector_name", "region"]
 
 
-def stored_conf(table: str, data_dir: str) -> str:
-    """Session setting that names the stored current rows (see ``store_current``) of a table
-    in one folder. When set, jobs over that folder read them instead of all deliveries."""
-    return f"panelspark.current.{table}.{data_dir.rstrip('/')}"
-
-
 def store_current(spark: SparkSession, data_dir: str, posting_path: str,
                   share_path: str | None = None) -> None:
     """Write the current posting (and share) tables once, partitioned by variant and
     month of the day observed, and let the session's later jobs over ``data_dir`` read them."""
     cur = current_postings(read_table(spark, data_dir, "posting_index"))
-    (cur.withColumn("month", F.trunc("obs_date", "month")).write.mode("overwrite")
+    # rebalancing gives each partition few files, and splits large ones over tasks
+    (cur.withColumn("month", F.trunc("obs_date", "month")).hint("rebalance", "variant", "month").write.mode("overwrite")
      .partitionBy("variant", "month").parquet(posting_path))
     spark.conf.set(stored_conf("posting_index", data_dir), posting_path)
     if share_path:
         sh = current_shares(read_table(spark, data_dir, "remote_share"))
-        (sh.withColumn("month", F.trunc("obs_date", "month")).write.mode("overwrite")
+        (sh.withColumn("month", F.trunc("obs_date", "month")).hint("rebalance", "month").write.mode("overwrite")
          .partitionBy("month").parquet(share_path))
         spark.conf.set(stored_conf("remote_share", data_dir), share_path)
 
@@ -68,17 +62,10 @@ def shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_shares(read_table(spark, data_dir, "remote_share"))
 
 
-def posting_monthly_panel(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Mean of the non-null current values per series, variant and month (observed cells).
-
-    With ``store_path`` the cell table is written there (partitioned by variant)
-    and returned from storage, for reuse by later models.
-    """
-    cells = monthly_panel(postings(spark, data_dir), SERIES + ["variant"], "obs_date", "value")
-    if store_path:
-        stored = materialize(spark, cells, "posting_monthly_panel", store_path, ["variant"])
-        return stored.select(*SERIES, "variant", "month", "value", "n_days")
-    return cells
+@published()
+def posting_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the non-null current values per series, variant and month (observed cells)."""
+    return monthly_panel(postings(spark, data_dir), SERIES + ["variant"], "obs_date", "value")
 
 
 MONTHLY_PANEL_SQL = """
@@ -115,12 +102,12 @@ GROUP BY ALL
 """
 
 
+@published("csv", order=lambda: [F.desc_nulls_last("pct_change"), *SERIES])
 def posting_pre_post_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: mean raw index in the year before and after the event, and the
     percent change, ordered by change (largest first, missing last)."""
-    out = pre_post_change(postings(spark, data_dir, "raw"), SERIES, "obs_date", "value",
-                          EVENT_DATE, years=1, event_day_is_post=True)
-    return out.orderBy(F.desc_nulls_last("pct_change"), *SERIES)
+    return pre_post_change(postings(spark, data_dir, "raw"), SERIES, "obs_date", "value",
+                           EVENT_DATE, years=1, event_day_is_post=True)
 
 
 PRE_POST_CHANGE_SQL = """
@@ -151,10 +138,11 @@ def sector_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                            "value", EVENT_DATE, years=1, event_day_is_post=True)
 
 
+@published("csv", order=lambda: [F.desc_nulls_last("pct_change"), "sector_name"])
 def sector_pre_post_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector (regions pooled): mean raw index before and after the event and
-    the percent change. Write it with ``write_table`` (header, quoted names)."""
-    return sector_changes(spark, data_dir).orderBy(F.desc_nulls_last("pct_change"), "sector_name")
+    the percent change."""
+    return sector_changes(spark, data_dir)
 
 
 SECTOR_PRE_POST_CHANGE_SQL = """
@@ -209,21 +197,17 @@ WHERE rn = 1 AND v IS NOT NULL AND obs_date >= DATE '2021-11-30' AND obs_date <
 def posting_panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape of the daily estimation panel: rows, series, weeks, date range, and
     min/mean/max rows per series and per ISO week."""
-    rows = treatment_rows(spark, data_dir)
-    per_series = rows.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("c")).agg(
-        F.count(F.lit(1)).alias("n_series"), F.min("c").alias("series_rows_min"),
-        F.avg("c").alias("series_rows_mean"), F.max("c").alias("series_rows_max"))
-    per_week = rows.groupBy("iso_week").agg(F.count(F.lit(1)).alias("c")).agg(
-        F.count(F.lit(1)).alias("n_weeks"), F.min("c").alias("week_rows_min"),
-        F.avg("c").alias("week_rows_mean"), F.max("c").alias("week_rows_max"))
-    total = rows.agg(F.count(F.lit(1)).alias("n_rows"), F.min("obs_date").alias("first_date"),
-                     F.max("obs_date").alias("last_date"))
-    out = attach_scalars(attach_scalars(total, per_series), per_week)
-    return out.select(F.col("n_rows").cast("long"), F.col("n_series").cast("long"),
-                      F.col("n_weeks").cast("long"), "first_date", "last_date",
-                      F.col("series_rows_min").cast("long"), "series_rows_mean",
-                      F.col("series_rows_max").cast("long"), F.col("week_rows_min").cast("long"),
-                      "week_rows_mean", F.col("week_rows_max").cast("long"))
+    cells = treatment_rows(spark, data_dir).groupBy(*SERIES, "iso_week").agg(
+        F.count(F.lit(1)).alias("c"), F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
+    # totals per series (kind 1) and per week (kind 6) in one aggregation of the cells
+    totals = cells.groupingSets([[*SERIES], ["iso_week"]], *SERIES, "iso_week").agg(
+        F.grouping_id().alias("kind"), F.sum("c").alias("c"), F.min("first").alias("first"), F.max("last").alias("last"))
+    series, week = (F.when(F.col("kind") == kind, F.col("c")) for kind in (1, 6))
+    return totals.agg(
+        F.coalesce(F.sum(series), F.lit(0)).alias("n_rows"), F.count(series).alias("n_series"), F.count(week).alias("n_weeks"),
+        F.min("first").alias("first_date"), F.max("last").alias("last_date"),
+        F.min(series).alias("series_rows_min"), F.avg(series).alias("series_rows_mean"), F.max(series).alias("series_rows_max"),
+        F.min(week).alias("week_rows_min"), F.avg(week).alias("week_rows_mean"), F.max(week).alias("week_rows_max"))
 
 
 PANEL_PROFILE_SQL = f"""

@@ -7,8 +7,6 @@ join of that long table to a (name, month) grid, never one join per series.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,10 +14,12 @@ from pyspark.sql import types as T
 from panelspark.functions.columns import (
     month_start, parse_decimal, parse_grouped_long, parse_grouped_number, safe_div,
 )
-from panelspark.operators.ols import fit_line, line_inference, residual_diagnostics
+from panelspark.operators.ols import fit_line, line_inference, prediction_ranges, residual_diagnostics
 from panelspark.operators.panel import latest_value, month_spine, resample_monthly
+from panelspark.operators.partners import best_partner
 from panelspark.plans.dates import OLS_CUTOFF
-from panelspark.session import fresh_dir
+from panelspark.session import fresh_dir, materialize
+from panelspark.sources.releases import published
 from panelspark.sources.store import load_model, save_model
 from panelspark.sources.tables import read_table
 
@@ -113,13 +113,13 @@ FROM g LEFT JOIN c USING (series_id, month)
 
 
 def monthly_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All monthly values as (name, month, value): monthly series, daily series
+    """All monthly values as (name, month, value, is_symbol): monthly series, daily series
     resampled to months, and quote closes under their symbols."""
     m = series_ingest(spark, data_dir).select(F.col("series_id").alias("name"), "month", "value")
     d = daily_series_monthly(spark, data_dir).select(F.col("series_id").alias("name"), "month", "value")
     q = quote_ingest(spark, data_dir).select(F.col("symbol").alias("name"), "month",
                                              F.col("close").alias("value"))
-    return m.unionByName(d).unionByName(q)
+    return m.unionByName(d).withColumn("is_symbol", F.lit(False)).unionByName(q.withColumn("is_symbol", F.lit(True)))
 
 
 MONTHLY_VALUES_SQL = f"""
@@ -151,37 +151,61 @@ def align_series(spark: SparkSession, values: DataFrame, names: list[str] | None
     return grid.join(values, ["name", "month"], "left").select("month", "name", "value")
 
 
+@published("csv")
 def series_alignment(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
-    """Chosen series (all of them by default) side by side on one month axis, gaps kept.
-    Write with ``write_table`` for a table with empty fields where values are missing."""
+    """Chosen series (all of them by default) side by side on one month axis, gaps kept."""
     return align_series(spark, monthly_values(spark, data_dir), names)
 
 
-def default_pairs(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
+def _leads(spark: SparkSession, data_dir: str) -> tuple[str | None, str | None]:
+    """The first symbol and the first monthly series."""
+    symbol = read_table(spark, data_dir, "quotes").agg(F.min("symbol")).first()[0]
+    return symbol, read_table(spark, data_dir, "series_obs").filter(F.col("freq") == "M").agg(F.min("series_id")).first()[0]
+
+
+def lead_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pair of the first symbol and the first monthly series."""
+    return spark.createDataFrame([_leads(spark, data_dir)], "x_name string, y_name string")
+
+
+def default_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote symbol (x) against the lead monthly series (the first monthly id),
     and the lead symbol (the first symbol) against every statistical series.
 
-    The list grows with symbols plus series, not their product.
+    The pairs grow with symbols plus series, not their product.
+    """
+    symbol, series = _leads(spark, data_dir)
+    pair = lambda table, x, y: read_table(spark, data_dir, table).select(x.alias("x_name"), y.alias("y_name")).distinct()
+    return (pair("quotes", F.col("symbol"), F.lit(series).cast("string"))
+            .union(pair("series_obs", F.lit(symbol).cast("string"), F.col("series_id"))).dropna().distinct())
+
+
+def _pairs_frame(spark: SparkSession, data_dir: str, pairs) -> DataFrame:
+    """The requested pairs (a list or a table of x_name and y_name), each once."""
+    if pairs is None:
+        return default_pairs(spark, data_dir)
+    table = pairs if isinstance(pairs, DataFrame) else spark.createDataFrame(list(pairs), "x_name string, y_name string")
+    return table.select("x_name", "y_name").distinct()
+
+
+def paired_values(spark: SparkSession, data_dir: str, pairs=None) -> DataFrame:
+    """(x_name, y_name, month, x_value, y_value) for months where both are non-null.
+
+    In the default pairs one side is always a lead, which has a value a month at most. Those
+    few rows are sent to every task, so that nothing is shuffled by the name of a lead.
     """
-    syms = [r[0] for r in read_table(spark, data_dir, "quotes").select("symbol").distinct()
-            .orderBy("symbol").collect()]
-    obs = read_table(spark, data_dir, "series_obs")
-    ids = [r[0] for r in obs.select("series_id").distinct().orderBy("series_id").collect()]
-    lead = obs.filter(F.col("freq") == "M").agg(F.min("series_id")).collect()[0][0]
-    pairs = [(x, lead) for x in syms] if lead is not None else []
-    if syms:
-        pairs += [(syms[0], y) for y in ids if (syms[0], y) not in pairs]
-    return pairs
-
-
-def paired_values(spark: SparkSession, values: DataFrame, pairs) -> DataFrame:
-    """(x_name, y_name, month, x_value, y_value) for months where both are non-null."""
-    p = spark.createDataFrame(list(pairs), "x_name string, y_name string")
-    v = values.filter(F.col("value").isNotNull())
-    x = v.select(F.col("name").alias("x_name"), "month", F.col("value").alias("x_value"))
-    y = v.select(F.col("name").alias("y_name"), "month", F.col("value").alias("y_value"))
-    return p.join(x, "x_name").join(y, ["y_name", "month"]) \
-            .select("x_name", "y_name", "month", "x_value", "y_value")
+    v = monthly_values(spark, data_dir).filter(F.col("value").isNotNull())
+    side = lambda rows, s: rows.select(F.col("name").alias(f"{s}_name"), "month", F.col("value").alias(f"{s}_value"))
+    columns = ["x_name", "y_name", "month", "x_value", "y_value"]
+    if pairs is not None:
+        return (_pairs_frame(spark, data_dir, pairs).join(side(v, "x"), "x_name").join(side(v, "y"), ["y_name", "month"])
+                .select(columns))
+    v = materialize(spark, v, "monthly-values")
+    symbol, series = _leads(spark, data_dir)
+    lead = lambda name, s: F.broadcast(side(v.filter(F.col("name") == F.lit(name)), s))
+    by_symbol = side(v.filter("is_symbol"), "x").join(lead(series, "y"), "month").select(columns)
+    by_series = side(v.filter("not is_symbol"), "y").join(lead(symbol, "x"), "month").select(columns)
+    return by_symbol.union(by_series.filter(~F.col("y_name").eqNullSafe(F.lit(series))))
 
 
 FIT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
@@ -193,24 +217,30 @@ FIT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
 
 def fit_pairs(spark: SparkSession, data_dir: str, pairs=None, cutoff=OLS_CUTOFF) -> DataFrame:
     """OLS of y on x per pair over months strictly before the cutoff (full co-moments)."""
-    pairs = pairs if pairs is not None else default_pairs(spark, data_dir)
-    pv = paired_values(spark, monthly_values(spark, data_dir), pairs)
+    pv = paired_values(spark, data_dir, pairs)
     fit = fit_line(pv.filter(F.col("month") < F.lit(cutoff)), ["x_name", "y_name"], "x_value", "y_value")
-    all_pairs = spark.createDataFrame(list(pairs), "x_name string, y_name string").distinct()
-    return (all_pairs.join(fit, ["x_name", "y_name"], "left")
+    return (_pairs_frame(spark, data_dir, pairs).join(fit, ["x_name", "y_name"], "left")
             .withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
             .select(*[f.name for f in FIT_SCHEMA.fields]))
 
 
+def _stored_fit(spark: SparkSession, data_dir: str, pairs, model_path: str | None, cutoff=OLS_CUTOFF,
+                store_path: str | None = None) -> DataFrame:
+    """The line parameters in ``model_path``; without one they are fitted, stored and read back."""
+    if model_path is None:
+        model_path = store_path or fresh_dir(spark, "pre_cutoff_ols") + "/model"
+        save_model(fit_pairs(spark, data_dir, pairs, cutoff), model_path)
+    return load_model(spark, model_path, FIT_SCHEMA)
+
+
 def pre_cutoff_ols(spark: SparkSession, data_dir: str, pairs=None, cutoff=OLS_CUTOFF,
                    model_path: str | None = None) -> DataFrame:
     """Line of y on x per pair before the cutoff: n, intercept, slope, r2.
 
-    With ``model_path`` the parameters are stored there for later scoring.
+    The parameters are stored in ``model_path`` (a fresh folder by default) for later scoring,
+    and returned as read from there.
     """
-    fit = fit_pairs(spark, data_dir, pairs, cutoff)
-    if model_path:
-        save_model(fit, model_path)
+    fit = _stored_fit(spark, data_dir, pairs, None, cutoff, store_path=model_path)
     return fit.select("x_name", "y_name", "n", "intercept", "slope", "r2")
 
 
@@ -224,9 +254,7 @@ def pre_cutoff_ols_diagnostics(spark: SparkSession, data_dir: str, pairs=None,
                                cutoff=OLS_CUTOFF) -> DataFrame:
     """Residual diagnostics of each pre-cutoff line: Durbin-Watson, skewness,
     kurtosis, Jarque-Bera, omnibus normality test and condition number."""
-    pairs = pairs if pairs is not None else default_pairs(spark, data_dir)
-    pv = paired_values(spark, monthly_values(spark, data_dir), pairs) \
-        .filter(F.col("month") < F.lit(cutoff))
+    pv = paired_values(spark, data_dir, pairs).filter(F.col("month") < F.lit(cutoff))
     fit = fit_line(pv, ["x_name", "y_name"], "x_value", "y_value")
     return residual_diagnostics(pv, fit, ["x_name", "y_name"], "month", "x_value", "y_value")
 
@@ -238,19 +266,42 @@ def series_calibration(spark: SparkSession, data_dir: str, pairs=None,
     Parameters are read from ``model_path``; without one they are fitted, stored in
     a fresh folder under the session's state folder, and read back from there.
     """
-    if model_path is None:
-        model_path = fresh_dir(spark, "pre_cutoff_ols") + "/model"
-        save_model(fit_pairs(spark, data_dir, pairs), model_path)
-    params = load_model(spark, model_path, FIT_SCHEMA).select("x_name", "y_name", "intercept", "slope")
-    use_pairs = pairs if pairs is not None else [tuple(r) for r in params.select("x_name", "y_name").collect()]
-    pv = paired_values(spark, monthly_values(spark, data_dir), use_pairs)
-    # one parameter row per requested pair: bounded by the pair list
-    out = pv.join(F.broadcast(params), ["x_name", "y_name"], "left")
-    return out.select("x_name", "y_name", "month", "x_value", "y_value",
+    params = _stored_fit(spark, data_dir, pairs, model_path).select("x_name", "y_name", "intercept", "slope")
+    pv = paired_values(spark, data_dir, params if pairs is None and model_path else pairs)
+    return pv.join(params, ["x_name", "y_name"], "left").select("x_name", "y_name", "month", "x_value", "y_value",
                       safe_div(F.col("y_value") - F.col("intercept"),
                                F.when(F.col("slope") != 0, F.col("slope"))).alias("y_in_x_units"))
 
 
+def series_divergence(spark: SparkSession, data_dir: str, pairs=None, model_path: str | None = None,
+                      cutoff=OLS_CUTOFF) -> DataFrame:
+    """Months since the cutoff in which y left the range that its earlier line on x predicts.
+
+    The range holds a new value with a probability of 95%. It follows from the stored line
+    parameters alone (see :func:`series_calibration`), so the months before the cutoff are
+    not read again. Lines through fewer than three months have no range.
+    """
+    params = _stored_fit(spark, data_dir, pairs, model_path, cutoff)
+    pv = paired_values(spark, data_dir, params if pairs is None and model_path else pairs)
+    return prediction_ranges(pv.filter(F.col("month") >= F.lit(cutoff)), params, ["x_name", "y_name"], "x_value", "y_value").select(
+        "x_name", "y_name", "month", "y_value", "expected", "lower", "upper",
+        (F.col("y_value") - F.col("expected")).alias("gap"),
+        ((F.col("y_value") < F.col("lower")) | (F.col("y_value") > F.col("upper"))).alias("outside"))
+
+
+def best_tracking_symbol(spark: SparkSession, data_dir: str, min_months: int = 12, cutoff=OLS_CUTOFF) -> DataFrame:
+    """For every statistical series the index symbol with the greatest squared correlation before the cutoff.
+
+    All symbols are compared with all series, over the months that both have; a symbol needs
+    ``min_months`` of them. Series without such a symbol have NULLs.
+    """
+    v = monthly_values(spark, data_dir).filter(F.col("value").isNotNull() & (F.col("month") < F.lit(cutoff)))
+    side = lambda which: v.filter(which).select("name", "month", "value")
+    best = best_partner(side("not is_symbol"), side("is_symbol"), "name", "month", "value", min_months)
+    ids = read_table(spark, data_dir, "series_obs").select(F.col("series_id").alias("name")).distinct()
+    return ids.join(best, "name", "left").select(F.col("name").alias("series_id"), F.col("partner").alias("symbol"), "n", "r2", "slope")
+
+
 def series_latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest non-null monthly value per series or symbol, and its distance from 100."""
     last = latest_value(monthly_values(spark, data_dir), ["name"], "month", "value")

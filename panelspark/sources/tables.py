@@ -6,7 +6,10 @@ Catalyst push filters and column pruning into the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, D, DT, TS = T.StringType(), T.DoubleType(), T.DateType(), T.TimestampType()
@@ -47,6 +50,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_conf(table: str, data_dir: str) -> str:
+    """Session setting that names the stored form of a table over one folder: current rows of a
+    feed, or the exposure index. When set, jobs over that folder read it instead of working it out."""
+    return f"panelspark.current.{table}.{data_dir.rstrip('/')}"
+
+
+PUBLISHED_BEFORE = "@published-before="
+
+
+def as_of(data_dir: str, moment: dt.datetime) -> str:
+    """The folder as it was at a UTC time: jobs over the returned name see only what was delivered before."""
+    return f"{data_dir.rstrip('/')}{PUBLISHED_BEFORE}{moment.isoformat()}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one input table from ``data_dir`` with its declared schema.
+
+    Of a folder named by :func:`as_of`, delivery feeds give only the rows published before that time.
+    """
+    folder, _, moment = data_dir.partition(PUBLISHED_BEFORE)
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    if moment and "published_at" in table.columns:
+        utc = dt.datetime.fromisoformat(moment).replace(tzinfo=dt.timezone.utc)
+        table = table.where(F.col("published_at") < F.timestamp_micros(F.lit(int(utc.timestamp() * 1_000_000))))
+    return table

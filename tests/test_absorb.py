@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from panelspark.operators.absorb import fit_fixed_effects
+from panelspark.operators.absorb import fit_fixed_effects, fit_without_each
 from tests.dense import dense_fit
 
 
@@ -59,13 +59,40 @@ def test_invariant_to_entity_and_period_constants(spark):
     np.testing.assert_allclose(a.se[ia, 0], b.se[ia, 0], atol=1e-9)
 
 
-def test_missing_reference_period_raises(spark):
+def test_exposure_terms_without_a_reference_period_are_undetermined(spark):
     pdf = _panel(seed=5)
     pdf = pdf[pdf.t != 3]
-    import pytest
-    with pytest.raises(ValueError, match="reference period"):
-        fit_fixed_effects(spark.createDataFrame(pdf), ["sector"], "t", [], ["y"], exposure="z",
-                          ref_period=3)
+    fit = fit_fixed_effects(spark.createDataFrame(pdf), ["sector"], "t", ["x1"], ["y"], exposure="z", ref_period=3, correction="cr1")
+    terms = [i for i, name in enumerate(fit.names) if name.startswith("exposure:")]
+    assert len(terms) == 7 and np.isnan(fit.coef[terms]).all() and np.isnan(fit.se[terms]).all() and np.isfinite(fit.coef[0, 0])
+
+
+def test_fits_without_errors_or_rows(spark):
+    pdf = _panel(seed=5)
+    one = fit_fixed_effects(spark.createDataFrame(pdf[pdf.sector == "s1"]), ["sector"], "t", ["x1"], ["y"], correction="cr1")
+    assert np.isfinite(one.coef[0, 0]) and np.isnan(one.se).all()  # a single cluster has no error
+    tight = spark.createDataFrame([("a", 0, 1.0, 2.0), ("a", 1, 2.0, 3.0)], "sector string, t int, x1 double, y double")
+    assert np.isnan(fit_fixed_effects(tight, ["sector"], "t", ["x1"], ["y"]).se).all()  # as many coefficients as rows
+    none = fit_fixed_effects(spark.createDataFrame(pdf).limit(0), ["sector"], "t", ["x1"], ["y"], exposure="z", ref_period=3)
+    assert none.n == none.n_entities == 0 and np.isnan(none.coef).all() and np.isnan(none.se).all()
+
+
+def test_fits_without_each_group_equal_refits(spark):
+    pdf = _panel(seed=23)
+    pdf = pd.concat([pdf, pdf[pdf.sector == "s2"].head(1).assign(t=11)])  # a period that only one sector has
+    rows = spark.createDataFrame(pdf).repartition(5)
+    entity = ["sector", "region"]
+    whole, without = fit_without_each(rows, entity, "sector", "t", ["y"], "z", 3)
+    assert set(without) == set(pdf.sector)
+    for name, fit in [(None, whole), *without.items()]:
+        part = pdf[pdf.sector != name]
+        names, beta, _, ssr, n, _ = dense_fit(part, entity, "t", [], "y", exposure="z", ref=3)
+        assert fit.n == n and abs(fit.ssr[0] - ssr) < 1e-7
+        for column, value in zip(fit.names, fit.coef[:, 0]):
+            if column == "exposure:11":
+                assert np.isnan(value)  # one sector at most
+            elif column.startswith("exposure:"):
+                assert abs(value - beta[names.index(column)]) < 1e-8
 
 
 def test_small_batches_give_the_same_fit(spark):

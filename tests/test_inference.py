@@ -1,17 +1,21 @@
 """Tests and summaries of the models against dense regressions of the same rows."""
 
+import datetime as dt
 import math
+import shutil
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from panelspark.functions.tdist import chi2_sf
+from panelspark.operators.absorb import fit_fixed_effects
 from panelspark.operators.stats import standardize
 from panelspark.plans import deliveries, inference, models
 from panelspark.plans.dates import REFERENCE_MONTH
 from panelspark.plans.exposure import sector_exposure_index
 from panelspark.plans.postings import treatment_rows
-from panelspark.sources.tables import read_table
+from panelspark.sources.tables import SCHEMAS, read_table
 from tests.dense import dense_fit
 
 SERIES = ["sector_name", "region"]
@@ -85,6 +89,68 @@ def test_pretrend_statistic_is_null_with_few_series(spark, sf001):
             assert row.wald is None or (row.wald >= 0 and 0 <= row.p <= 1)
 
 
+def made_up_cells(seed=1, regions=12):
+    """Monthly cells of more series than months; the sectors' exposure matters from 2023 on."""
+    rng = np.random.default_rng(seed)
+    months = [dt.date(2022, m, 1) for m in range(7, 13)] + [dt.date(2023, m, 1) for m in range(1, 5)]
+    return pd.DataFrame([
+        (f"sector {s}", f"r{r}", m, rng.normal() * 0.1 + s * (m.year == 2023), float(s) - 1.5)
+        for s in range(4) for r in range(regions) for m in months if rng.random() > 0.1 or m == REFERENCE_MONTH],
+        columns=["sector_name", "region", "month", "y", "pc1"])
+
+
+def test_pretrend_statistic_matches_dense(spark):
+    cells = made_up_cells()
+    fit = fit_fixed_effects(spark.createDataFrame(cells), SERIES, "month", [], ["y"], exposure="pc1", ref_period=REFERENCE_MONTH, correction="cr1")
+    wald, months = inference.pretrend_statistic(fit, 0)
+    # the same from a regression on dummy columns
+    x = pd.get_dummies(cells[SERIES].agg("|".join, axis=1), dtype=float)
+    for m in sorted(cells.month.unique()):
+        if m != REFERENCE_MONTH:
+            x[f"period {m}"] = (cells.month == m).astype(float)
+            x[f"exposure {m}"] = (cells.month == m) * cells.pc1
+    inverse = np.linalg.inv(x.T.to_numpy() @ x.to_numpy())
+    beta = inverse @ x.T.to_numpy() @ cells.y.to_numpy()
+    left = (x.mul(cells.y - x.to_numpy() @ beta, axis=0)).groupby([cells.sector_name, cells.region]).sum().to_numpy()
+    n, k, g = len(cells), x.shape[1], len(left)
+    cov = g / (g - 1) * (n - 1) / (n - k) * inverse @ left.T @ left @ inverse
+    at = [i for i, c in enumerate(x) if c.startswith("exposure 2022") and c < f"exposure {REFERENCE_MONTH}"]
+    assert months == len(at) == 4
+    assert wald == pytest.approx(beta[at] @ np.linalg.solve(cov[np.ix_(at, at)], beta[at]), rel=1e-6)
+
+
+def test_event_study_without_each_sector(spark, sf001):
+    cells = models.event_cells(spark, sf001).toPandas()
+    mean = lambda fit, after: np.mean([b for m, b in zip(fit[0], fit[1]) if m.startswith("exposure:") and (m[9:16] > "2022-11") == after])
+    refit = lambda rows: dense_fit(rows, SERIES, "month", [], "y", exposure="pc1", ref=REFERENCE_MONTH)
+    whole, got = refit(cells), {r.sector_name: r for r in inference.event_study_leave_one_out(spark, sf001).collect()}
+    assert set(got) == set(cells.sector_name)
+    checked = 0
+    for sector in sorted(got)[:6]:
+        rest = cells[cells.sector_name != sector]
+        assert got[sector].n == len(rest)
+        if rest.groupby("month").pc1.nunique().min() > 1 and got[sector].pre_mean is not None:
+            fit = refit(rest)
+            assert (got[sector].pre_mean, got[sector].post_mean) == pytest.approx((mean(fit, False), mean(fit, True)), abs=1e-7)
+            assert got[sector].post_shift == pytest.approx(mean(fit, True) - mean(whole, True), abs=1e-7)
+            checked += 1
+    assert checked > 0
+
+
+def test_models_of_an_empty_feed(spark, sf001, tmp_path):
+    for name in SCHEMAS:
+        if name in ("posting_index", "remote_share"):
+            spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+        else:
+            shutil.copyfile(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    data = str(tmp_path)
+    assert tuple(models.posting_twfe(spark, data).first()) == (0, 0, *[None] * 5)
+    assert {r.coef for r in inference.posting_twfe_inference(spark, data).collect()} == {None}
+    assert tuple(models.event_path_summary(spark, data).first()) == (None, None)
+    assert {(r.n_cells, r.pre_mean, r.partial_r2) for r in inference.event_study_report(spark, data).collect()} == {(0, None, None)}
+    assert inference.event_study_leave_one_out(spark, data).count() == 0
+
+
 def test_chi_square_tails():
     assert chi2_sf(3.841458821, 1) == pytest.approx(0.05, abs=1e-9)
     assert chi2_sf(11.07049769, 5) == pytest.approx(0.05, abs=1e-9)

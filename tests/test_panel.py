@@ -64,8 +64,8 @@ def test_latest_per_key_is_order_free_and_idempotent(spark):
 
 def test_stored_monthly_panel_round_trip(spark, sf001, tmp_path):
     from panelspark.plans.postings import posting_monthly_panel
-    direct = posting_monthly_panel(spark, sf001)
-    stored = posting_monthly_panel(spark, sf001, store_path=str(tmp_path / "cells"))
+    direct = posting_monthly_panel.compute(spark, sf001)
+    stored = posting_monthly_panel(spark, sf001)
     assert stored.columns == direct.columns
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
 

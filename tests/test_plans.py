@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from panelspark.sources.tables import read_table
 from panelspark.plans import cohorts, deliveries, exposure, models, occupations, postings, series
 
 MODULES = [cohorts, deliveries, exposure, models, occupations, postings, series]
@@ -37,7 +38,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name,job", JOBS, ids=[j[0] for j in JOBS])
 def test_plan_shape(spark, sf001, name, job):
-    plan = _plan(job(spark, sf001))
+    plan = _plan(getattr(job, "compute", job)(spark, sf001))  # not of reading what it stores
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
     for line in plan.splitlines():
@@ -46,12 +47,12 @@ def test_plan_shape(spark, sf001, name, job):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(postings.posting_pre_post_change(spark, sf001))
+    plan = _plan(postings.posting_pre_post_change.compute(spark, sf001))
     assert "PushedFilters: [IsNotNull(variant), IsNotNull(obs_date), EqualTo(variant,raw)" in plan
     plan = _plan(occupations.task_rating_rollup(spark, sf001))
     assert re.search(r"ReadSchema: struct<source:string,occ_code:string,score:double>", plan)
 
 
 def test_dedup_is_a_hash_aggregate(spark, sf001):
-    plan = _plan(deliveries.posting_delivery_ingest(spark, sf001))
+    plan = _plan(deliveries.current_postings(read_table(spark, sf001, "posting_index")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -13,7 +13,7 @@ def test_index_follows_changed_scores(spark, sf001, tmp_path):
     data = tmp_path / "tables"
     data.mkdir()
     for name in ("code_crosswalk", "exposure_scores", "employment", "sector_rules"):
-        shutil.copy(f"{sf001}/{name}.parquet", data)
+        shutil.copyfile(f"{sf001}/{name}.parquet", data / f"{name}.parquet")
     read = lambda: {r["sector_name"]: r["observed_usage"] for r in sector_exposure_index(spark, str(data)).collect()}
     before = read()
     doubled = spark.read.parquet(f"{sf001}/exposure_scores.parquet").withColumn("score", F.col("score") * 2)
