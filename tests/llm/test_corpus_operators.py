@@ -138,6 +138,26 @@ def test_mix_reaches_targets(spark):
     assert all(abs(taken.get(s, 0) - t["target"]) <= 0.1 * t["target"] + 1 for s, t in targets.items())
 
 
+def test_mix_is_as_near_its_targets_as_documents_allow(spark):
+    rng = random.Random(6)
+    sizes = {i: 0 if i % 50 == 0 else rng.choice([1, 3, 40, 400]) for i in range(600)}
+    rows = [(i, " ".join(["w"] * n), f"s{min(7, i % 11)}" if i % 13 else None, 1, 2, 3) for i, n in sizes.items()]
+    rows += [(1000, "w " * 60_000, "long", 1, 2, 3), (1001, "", "empty", 1, 2, 3), (1002, None, "empty", 1, 2, 3)]
+    rows += [(2000 + i % 2, "a b c", "repeated ids", 1, 2, 3) for i in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _copy int, _mix int, _rate int")
+    targets = {r["source"]: r for r in source_mixing.source_targets(frame).collect()}
+    mixed = source_mixing.mix_sources(frame)
+    words_of = lambda t: t.groupBy("source").agg(F.sum(source_mixing.word_count(F.col("text"))).alias("n")).collect()
+    taken = {r["source"]: r["n"] for r in words_of(mixed)}
+    assert mixed.columns == frame.columns and taken == {r["source"]: r["n"] for r in words_of(source_mixing.mix_sources(frame.repartition(5)))}
+    for source, t in targets.items():
+        largest = {"long": 60_000, "repeated ids": 60}.get(source, 400)  # rows that share an id are taken together
+        assert abs(taken.get(source, 0) - t["target"]) <= largest / 2 + 1e-6, source
+    times = mixed.groupBy("doc_id").count().join(frame.groupBy("doc_id").agg(F.count("*").alias("rows")), "doc_id")
+    assert times.where("`count` > 3 * `rows`").isEmpty()
+    assert source_mixing.mix_sources(frame.limit(0)).count() == 0
+
+
 def test_archive_round_trip(spark):
     rows = [(1, "http://a.example/ü x", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b.example/", None), (4, "", ""), (5, "u", "\r\n\r\nWARC/1.1")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
