@@ -13,7 +13,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.components import connected_components
@@ -24,8 +24,8 @@ SIMILARITY_PERCENT = 75
 CHUNKS, CHUNK_SYMBOLS = 10, 6
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 SKETCH_BITS = 2       # low bits of every symbol kept for comparing two signatures
-SKETCH_DISTANCE = 36  # differing bits of 120; 15 are expected at a similarity of 0.75, with a deviation of 3.7
-PARITY_WORDS = 8      # 64-bit words of the bitmap that bounds how many shingles two sets differ in
+SKETCH_DISTANCE = 38  # differing bits of 120, as many as the 19 differing symbols that the keys allow can have
+PARITY_WORDS = 8      # 64-bit words of the short bitmap that bounds how many shingles two sets differ in
 CENTRAL_ROUNDS = 2    # rounds that compare with central documents before all remaining pairs
 
 _RANDOM = np.random.default_rng(7)
@@ -55,13 +55,13 @@ def sketches(signature: np.ndarray) -> np.ndarray:
     return np.packbits(flat, axis=1).view(np.int64)
 
 
-def parities(hashes: np.ndarray) -> np.ndarray:
-    """For each of 512 classes of shingles whether the set holds an odd number of them.
+def parities(hashes: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
+    """For each of 64 classes of shingles a word whether the set holds an odd number of them.
 
     Every shingle that only one of two sets holds changes one bit: the bitmaps of two sets
     never differ in more bits than the sets in shingles.
     """
-    odd = np.bincount((hashes % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    odd = np.bincount((hashes % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -88,6 +88,27 @@ def _sign(batches):
                 pa.array(map(parities, sets), pa.list_(pa.int64()))], ["id", "n", "set", "keys", "low", "high", "parity"])
 
 
+def _long_parities(batches):
+    """Id, set size, and a parity bitmap with two to four bits for each shingle of the set."""
+    for batch in batches:
+        texts = encoded(batch.column(1))
+        for a, z in chunks(texts):
+            hashes, first = shingle_hashes(texts[a:z])
+            sets = [np.unique(hashes[i:j]) for i, j in zip(first, first[1:])]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(a, z - a), pa.array(map(len, sets), pa.int64()),
+                pa.array([parities(s, 1 << (max(len(s), 32) * 2 // 64).bit_length()) for s in sets], pa.list_(pa.int64()))], ["id", "n", "bits"])
+
+
+def _few_differ(one: Column, two: Column) -> Column:
+    """Whether the long bitmaps allow the similarity. The longer one is folded: its halves share their classes in the shorter."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    words = F.least(F.size(one["bits"]), F.size(two["bits"]))
+    short = lambda b: F.when(F.size(b) > words, F.zip_with(F.slice(b, F.lit(1), words), F.slice(b, words + 1, words), xor)).otherwise(b)
+    apart = F.aggregate(F.zip_with(short(one["bits"]), short(two["bits"]), xor), F.lit(0), lambda n, x: n + F.bit_count(x))
+    return apart * (100 + SIMILARITY_PERCENT) <= (one["n"] + two["n"]) * (100 - SIMILARITY_PERCENT)
+
+
 def _similar(batches):
     """The pairs whose full shingle sets are similar enough; pairs come grouped by ``b``."""
     last, known = None, None
@@ -134,7 +155,8 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Equal sets are collapsed first. Then each document is compared with the closest of its
     buckets' central documents, one comparison a document and round however large the
     buckets are; that joins most of every group. What remains are pairs within a bucket
-    whose documents are still in different groups, and all of those are compared too.
+    whose documents are still in different groups. Bitmaps that grow with the sets rule out
+    those that differ in too many shingles, and the texts of all others are compared.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -173,8 +195,12 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         tried, links = tried.union(closest), links.union(confirmed(closest, texts))
         groups = connected_components(links)
 
-    one, two = open_rows.alias("one"), open_rows.alias("two")
+    remaining = texts.join(open_rows.select("id").distinct(), "id", "left_semi").select("id", "text")
+    long = remaining.mapInArrow(_long_parities, f"id {kind}, n bigint, bits array<bigint>").select("id", F.struct("n", "bits").alias("long"))
+    paired = materialize(spark, open_rows.join(long, "id"), "open-bitmaps")
+    one, two = paired.alias("one"), paired.alias("two")
     allowed, _ = _close("one.own", "two.own")
+    allowed = allowed & _few_differ(F.col("one.long"), F.col("two.long"))
     rest = (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.component") < F.col("two.component")) & allowed)
             .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
     rest = materialize(spark, rest, "open-pairs")

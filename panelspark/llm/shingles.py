@@ -11,9 +11,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 
 CHUNK_BYTES = 2 << 20
 WIDTH = 5
+SHORT = 64
 
 _BYTE_KEYS = np.random.default_rng(20250101).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -70,12 +72,19 @@ def split_words(texts: list[bytes]) -> Words:
 
 
 def hash_runs(solid: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """64-bit hashes of consecutive runs that make up all of ``solid``."""
+    """64-bit hashes of consecutive runs that make up all of ``solid``.
+
+    Sums of powers modulo 2^64 can be equal for different long runs of two letters, so those
+    longer than ``SHORT`` bytes are hashed one by one.
+    """
     if not len(lengths):
         return np.zeros(0, np.uint64)
     at = np.cumsum(lengths) - lengths
     place = np.arange(len(solid)) - np.repeat(at, lengths)
-    h = np.add.reduceat(_BYTE_KEYS[solid] * _powers(int(lengths.max()))[place], at)
+    place[place >= SHORT] = 0
+    h = np.add.reduceat(_BYTE_KEYS[solid] * _powers(SHORT)[place], at)
+    long = np.flatnonzero(lengths > SHORT)
+    h[long] = [xxhash.xxh3_64_intdigest(solid[at[i]:at[i] + lengths[i]].tobytes()) for i in long]
     return mix(h + lengths.astype(np.uint64))
 
 

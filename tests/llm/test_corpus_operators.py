@@ -71,6 +71,39 @@ def test_near_copies(spark, docs, texts):
     assert near_dedup.group_near_copies(docs.limit(0)).count() == 0
 
 
+def test_words_that_sums_of_powers_confuse(spark, tmp_path):
+    word = "a"
+    for _ in range(11):
+        word += word.translate(str.maketrans("ab", "ba"))
+    mirror = word.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, word), (2, mirror), (3, word)], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_dedup.group_near_copies(docs).collect()} == {1: 1, 2: 2, 3: 1}
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        ids, counts = token_files.WordEncoder(f.read()).encode([word.encode(), mirror.encode()])
+    assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])] == [e.ids for e in Tokenizer.from_file(path).encode_batch([word, mirror])]
+
+
+def test_texts_of_one_template_are_ruled_out_by_bitmaps(spark, monkeypatch):
+    """Many texts that share much, but less than the threshold, are not compared as texts."""
+    template, rng = words(30, 1500), random.Random(8)
+    texts = {}
+    for i in range(60):
+        own = template[:]
+        for k in rng.sample(range(1500), 75 if i < 58 else 30):  # 0.64 alike; the last two are closer to each other
+            own[k] = f"own{i}x{k}"
+        texts[i] = " ".join(own)
+    compared = []
+    confirmed = near_dedup.confirmed
+    monkeypatch.setattr(near_dedup, "confirmed", lambda pairs, t: (compared.append(pairs.count()), confirmed(pairs, t))[1])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.group_near_copies(docs).collect()}
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(1496)} for i, t in texts.items()}
+    linked = {(i, j) for i in sets for j in sets if i < j and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+    assert {i for i in got if got[i] != i} == {j for _, j in linked} and sum(compared) < 60 * 59 / 2 / 4
+
+
 def test_repeated_strings(spark, docs, texts):
     data = [(t or "").encode() for t in texts]
     seen = {}
