@@ -29,6 +29,7 @@ Periods are calendar months or weeks, so their number stays small; entities and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -264,12 +265,21 @@ def _reduce(parts: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def build_cells(rows: DataFrame, entity: list[str], period: str, xs: list[str],
-                ys: list[str], exposure: str | None = None) -> DataFrame:
-    """Reduce complete rows to (entity, period) cells of counts, means and covariances."""
+def build_cells(rows: DataFrame, entity: list[str], period: str, xs: list[str], ys: list[str],
+                exposure: str | None = None, grouped: tuple[str, str] | None = None) -> DataFrame:
+    """Reduce complete rows to (entity, period) cells of counts, means and covariances.
+
+    With ``grouped``, each row already stands for several with equal regressors: the two
+    columns hold their number and the variance of the outcome, and the outcome is their mean.
+    """
     need = xs + ys + ([exposure] if exposure else [])
     for c in need:
         rows = rows.filter(F.col(c).isNotNull() & ~F.isnan(F.col(c)))
+    if grouped:
+        flat = {f"_cxy_{j}_0": F.lit(0.0) for j in range(len(xs))} | {_cxx(j, m): F.lit(0.0) for j in range(len(xs)) for m in range(j, len(xs))}
+        return rows.select(*entity, F.col(period).alias("_period"), F.col(grouped[0]).alias("_n"), F.col(ys[0]).alias("_my_0"),
+                           F.col(grouped[1]).alias("_cyy_0"), *[F.col(x).alias(f"_mx_{j}") for j, x in enumerate(xs)],
+                           *[v.alias(k) for k, v in flat.items()])
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.avg(x).alias(f"_mx_{j}") for j, x in enumerate(xs)]
     aggs += [F.avg(y).alias(f"_my_{l}") for l, y in enumerate(ys)]
@@ -281,9 +291,9 @@ def build_cells(rows: DataFrame, entity: list[str], period: str, xs: list[str],
     return rows.groupBy(*entity, F.col(period).alias("_period")).agg(*aggs)
 
 
-def _sorted_cells(rows: DataFrame, entity: list[str], period: str, xs: list[str], ys: list[str], exposure: str | None) -> DataFrame:
+def _sorted_cells(rows: DataFrame, entity: list[str], *columns) -> DataFrame:
     """Cells with all of an entity in one task, kept until the fit is done."""
-    cells = build_cells(rows, entity, period, xs, ys, exposure)
+    cells = build_cells(rows, entity, *columns)
     return cells.repartition(*entity).sortWithinPartitions(*entity).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -328,66 +338,136 @@ def _cluster_scale(fit: FixedEffectsFit, correction: str) -> float:
     return fit.n / left if correction == "panel" else groups / (groups - 1) * (fit.n - 1) / left
 
 
+def _add_errors(fit: FixedEffectsFit, h_inv: np.ndarray, loose: list[int], meat: np.ndarray, correction: str) -> None:
+    """Clustered covariances and errors from the summed outer products of the entities' scores."""
+    q, k = fit.solution.shape
+    fit.cov = [_cluster_scale(fit, correction) * h_inv @ part @ h_inv for part in meat.reshape(k, q, q)]
+    fit.se = np.stack([np.sqrt(np.clip(np.diag(v), 0, None)) for v in fit.cov], axis=1)
+    fit.se[loose] = np.nan
+
+
 def fit_fixed_effects(rows: DataFrame, entity: list[str], period: str, xs: list[str],
                       ys: list[str], exposure: str | None = None, ref_period=None,
-                      correction: str = "panel", with_se: bool = True) -> FixedEffectsFit:
+                      correction: str = "panel", with_se: bool = True, grouped: tuple[str, str] | None = None) -> FixedEffectsFit:
     """Fit the model above and return coefficients, clustered errors and sums of squares.
 
+    ``grouped`` names the columns of rows that each stand for several (see :func:`build_cells`).
+
     ``correction`` scales the cluster sandwich: 'panel' uses N/(N-K); 'cr1' uses
     G/(G-1) * (N-1)/(N-K). K counts entity and period effects and all slopes.
     Rows with a NULL or NaN in any used column are dropped first. Coefficients that the rows
     don't determine are NaN, as without any rows, and so are errors whose scale is undefined.
     """
-    cells = _sorted_cells(rows, entity, period, xs, ys, exposure)
+    cells = _sorted_cells(rows, entity, period, xs, ys, exposure, grouped)
     try:
         design, tindex = _design(cells, xs, ys, exposure, ref_period)
         q, k = design.q, len(ys)
         fit, h_inv, loose = _solved(design, _reduce(cells.mapInPandas(_normal_partials(design, entity, tindex), PARTS), q * q + q * k + k + 2))
         if with_se:
-            meat = _reduce(cells.mapInPandas(_score_partials(design, entity, tindex, fit.solution), PARTS), k * q * q).reshape(k, q, q)
-            fit.cov = [_cluster_scale(fit, correction) * h_inv @ part @ h_inv for part in meat]
-            fit.se = np.stack([np.sqrt(np.clip(np.diag(v), 0, None)) for v in fit.cov], axis=1)
-            fit.se[loose] = np.nan
+            meat = _reduce(cells.mapInPandas(_score_partials(design, entity, tindex, fit.solution), PARTS), k * q * q)
+            _add_errors(fit, h_inv, loose, meat, correction)
         return fit
     finally:
         cells.unpersist()
 
 
+def _group_sums(cells: DataFrame, entity: list[str], group: str, parts: Callable) -> dict[object, np.ndarray]:
+    """What ``parts(value)`` adds up over the entities of each value of the entity column ``group``.
+
+    Each group's sum reaches the driver, so groups must be few, such as sectors or months.
+    """
+    def by_group(batches):
+        for pdf in _whole_entities(batches, entity):
+            for value, own in pdf.groupby(group, sort=False, dropna=False):
+                for part in parts(value)([own]):
+                    yield pd.DataFrame({"group": [value], "v": [part["v"].to_numpy()]})
+
+    def added(batches):
+        value = total = None
+        for pdf in batches:
+            for name, v in zip(pdf["group"], pdf["v"]):
+                if total is not None and name != value:
+                    yield pd.DataFrame({"group": [value], "v": [total]})
+                    total = None
+                value, total = name, v if total is None else total + v
+        if total is not None:
+            yield pd.DataFrame({"group": [value], "v": [total]})
+
+    kind = f"group {cells.schema[group].dataType.simpleString()}, v array<double>"
+    sums = cells.mapInPandas(by_group, kind).repartition("group").sortWithinPartitions("group").mapInPandas(added, kind)
+    return {r["group"]: np.array(r["v"]) for r in sums.collect()}
+
+
+def fit_each(rows: DataFrame, entity: list[str], group: str, period: str, xs: list[str], ys: list[str], exposure: str | None = None,
+             ref_period=None, correction: str = "panel", with_se: bool = True,
+             grouped: tuple[str, str] | None = None) -> dict[object, FixedEffectsFit]:
+    """A fit of its own for the rows of each value of the column ``group``, all in the passes of a single fit.
+
+    The arguments are those of :func:`fit_fixed_effects`. An entity in two groups has an effect
+    in each, and so have the periods. Values of ``group`` must be few.
+    """
+    entity = [group, *entity]
+    cells = _sorted_cells(rows, entity, period, xs, ys, exposure, grouped)
+    try:
+        design, tindex = _design(cells, xs, ys, exposure, ref_period)
+        normal = _normal_partials(design, entity, tindex)
+        solved = {value: _solved(design, vec) for value, vec in _group_sums(cells, entity, group, lambda _: normal).items()}
+        if with_se:
+            slopes = {value: fit.solution for value, (fit, *_) in solved.items()}
+            meat = _group_sums(cells, entity, group, lambda value: _score_partials(design, entity, tindex, slopes[value]))
+            for value, (fit, h_inv, loose) in solved.items():
+                _add_errors(fit, h_inv, loose, meat[value], correction)
+        return {value: fit for value, (fit, *_) in solved.items()}
+    finally:
+        cells.unpersist()
+
+
 def fit_without_each(rows: DataFrame, entity: list[str], group: str, period: str, ys: list[str], exposure: str,
                      ref_period) -> tuple[FixedEffectsFit, dict[object, FixedEffectsFit]]:
     """The fit on all rows, and one for each value of the entity column ``group`` on the rows without it; no errors.
 
     The entity effects are absorbed entity by entity, so the normal equations of all rows are
     the sum of those of each group. They are formed once per group, and every fit adds up
-    those of the other groups: the rows are passed over once for all fits. Each group's
-    equations (q x q numbers) reach the driver, so groups must be few, such as sectors.
+    those of the other groups: the rows are passed over once for all fits.
     """
     cells = _sorted_cells(rows, entity, period, [], ys, exposure)
     try:
         design, tindex = _design(cells, [], ys, exposure, ref_period)
-        parts = _normal_partials(design, entity, tindex)
-
-        def by_group(batches):
-            for pdf in _whole_entities(batches, entity):
-                for value, own in pdf.groupby(group, sort=False, dropna=False):
-                    for part in parts([own]):
-                        yield pd.DataFrame({"group": [value], "v": [part["v"].to_numpy()]})
-
-        def added(batches):
-            value = total = None
-            for pdf in batches:
-                for name, v in zip(pdf["group"], pdf["v"]):
-                    if total is not None and name != value:
-                        yield pd.DataFrame({"group": [value], "v": [total]})
-                        total = None
-                    value, total = name, v if total is None else total + v
-            if total is not None:
-                yield pd.DataFrame({"group": [value], "v": [total]})
-
-        kind = f"group {cells.schema[group].dataType.simpleString()}, v array<double>"
-        equations = cells.mapInPandas(by_group, kind).repartition("group").sortWithinPartitions("group").mapInPandas(added, kind).collect()
+        normal = _normal_partials(design, entity, tindex)
+        equations = _group_sums(cells, entity, group, lambda _: normal)
     finally:
         cells.unpersist()
-    sums = np.array([r["v"] for r in equations]).reshape(len(equations), design.q ** 2 + design.q * len(ys) + len(ys) + 2)
+    sums = np.array(list(equations.values())).reshape(len(equations), design.q ** 2 + design.q * len(ys) + len(ys) + 2)
     return _solved(design, sums.sum(axis=0))[0], {
-        r["group"]: _solved(design, np.delete(sums, i, axis=0).sum(axis=0))[0] for i, r in enumerate(equations)}
+        value: _solved(design, np.delete(sums, i, axis=0).sum(axis=0))[0] for i, value in enumerate(equations)}
+
+
+def exposure_equations(rows: DataFrame, entity: list[str], group: str, period: str, y: str, ref_period) -> tuple[list, Callable]:
+    """The values of the entity column ``group``, and a function that fits an event study to any exposure of theirs.
+
+    The function takes one exposure per value, in their order. It puts the normal equations
+    together from those of the period effects alone: a group's interactions are its
+    period effects times its exposure. So the rows are passed over once however many exposures are tried.
+    """
+    cells = _sorted_cells(rows, entity, period, [], [y], None)
+    try:
+        plain, tindex = _design(cells, [], [y], None, None)
+        periods = len(plain.periods)
+        every = Design([], [y], plain.periods, None, False, base_index=-1)  # an effect for each period, none left out
+        normal = _normal_partials(every, entity, tindex)
+        sums = _group_sums(cells, entity, group, lambda _: normal)
+    finally:
+        cells.unpersist()
+    ref = tindex.get(ref_period)
+    design = Design([], [y], plain.periods, ref, True, ref or 0)
+    vec = np.array(list(sums.values())).reshape(len(sums), periods ** 2 + periods + 3)
+    m, b, rest = vec[:, :periods ** 2], vec[:, periods ** 2:-3], vec[:, -3:].sum(axis=0)
+    places = np.concatenate([np.flatnonzero(design.dpos >= 0), periods + np.flatnonzero(design.ipos >= 0)])
+
+    def fit(exposures: np.ndarray) -> FixedEffectsFit:
+        z = np.stack([np.ones(len(exposures)), exposures, exposures ** 2])
+        one, linear, square = (z @ m).reshape(3, periods, periods)
+        whole = np.block([[one, linear], [linear, square]])[np.ix_(places, places)]
+        return _solved(design, np.concatenate([whole.ravel(), (z[:2] @ b).ravel()[places], rest]))[0]
+
+    return list(sums), fit

@@ -19,7 +19,7 @@ from panelspark.plans.exposure import (
 )
 from panelspark.plans.postings import (
     SA_MONTHLY_SQL, SECTOR_PRE_POST_CHANGE_SQL, SERIES, SHARE_MONTHLY_PANEL_SQL,
-    remote_share_monthly_panel, sa_monthly, sector_changes,
+    days_of, remote_share_monthly_panel, sa_monthly, sector_changes,
 )
 from panelspark.session import local_copy, materialize
 
@@ -89,9 +89,10 @@ def weighted_group_index(spark: SparkSession, data_dir: str,
 def like_for_like_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change from 2022-11 to the mean of 2026-03..06 for office-type series
     (baseline remote share at or above its median), split at their own median pc1."""
-    ch = base_to_late_change(sa_monthly(spark, data_dir), SERIES, "month", "value",
+    needed = days_of((REFERENCE_MONTH, REFERENCE_MONTH), (LATE_START, LATE_END))
+    ch = base_to_late_change(sa_monthly(spark, data_dir, needed), SERIES, "month", "value",
                              REFERENCE_MONTH, LATE_START, LATE_END)
-    sh = period_mean(remote_share_monthly_panel(spark, data_dir), SERIES, "month", "share",
+    sh = period_mean(remote_share_monthly_panel(spark, data_dir, days_of((BASELINE_START, BASELINE_END))), SERIES, "month", "share",
                      BASELINE_START, BASELINE_END, out_col="share_2021")
     pc = sector_exposure_index.compute(spark, data_dir).select("sector_name", "pc1")
     # pc holds one row per sector (bounded by the rule table)

@@ -1,5 +1,6 @@
 """Dates that define the analyses: the event, the reference month and windows."""
 
+import calendar
 import datetime as dt
 
 EVENT_DATE = dt.date(2022, 11, 30)        # the event whose effect is measured
@@ -14,3 +15,8 @@ BASELINE_END = dt.date(2021, 12, 1)
 OLS_CUTOFF = dt.date(2020, 3, 1)          # series fits use months strictly before this
 LATE_DELIVERY_DAYS = 7                    # a delivery later than this many days is late
 DEFAULT_SECTOR = "General Management"     # label of codes no rule matches
+
+
+def calendar_month_end(day: dt.date) -> dt.date:
+    """The last day of a date's month."""
+    return day.replace(day=calendar.monthrange(day.year, day.month)[1])

@@ -21,8 +21,8 @@ from panelspark.operators.absorb import FixedEffectsFit, fit_fixed_effects, fit_
 from panelspark.operators.stats import standardize
 from panelspark.plans.dates import REFERENCE_MONTH
 from panelspark.plans.exposure import sector_exposure_index
-from panelspark.plans.models import event_cells, regime_rows, triple_difference_cells
-from panelspark.plans.postings import SERIES, treatment_rows
+from panelspark.plans.models import GROUPED, event_cells, exposure_cells, triple_difference_cells
+from panelspark.plans.postings import SERIES
 from panelspark.session import materialize
 from panelspark.sources.tables import read_table
 
@@ -62,25 +62,29 @@ def posting_twfe_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     Student t with N-K degrees of freedom. ``se_event_scale`` is the error under the scaling
     that the event studies use, so that both kinds of model can be compared.
     """
-    rows = treatment_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        full = regime_rows(rows, sector_exposure_index.compute(spark, data_dir)).where("x is not null")
-        out = [*_coefficient_rows("base", fit_fixed_effects(rows, SERIES, "iso_week", ["post"], ["value"])),
-               *_coefficient_rows("exposure", fit_fixed_effects(full, SERIES, "iso_week", EXPOSURE_REGRESSORS, ["value"]))]
-    finally:
-        rows.unpersist()
+    cells = exposure_cells(spark, data_dir)
+    fit = lambda rows, xs: fit_fixed_effects(rows, SERIES, "iso_week", xs, ["value"], grouped=GROUPED)
+    out = [*_coefficient_rows("base", fit(cells, ["post"])),
+           *_coefficient_rows("exposure", fit(cells.where("x is not null"), EXPOSURE_REGRESSORS))]
     return spark.createDataFrame(out, "model string, regressor string, coef double, se double, t double, p double, "
                                       "ci_low double, ci_high double, se_event_scale double")
 
 
-def _moments(rows: DataFrame, cols: list[str]) -> tuple[int, np.ndarray, np.ndarray]:
-    """Number of rows, means and population covariances of the columns."""
+def _moments(rows: DataFrame, cols: list[str], count: str | None = None, spread: str | None = None) -> tuple[int, np.ndarray, np.ndarray]:
+    """Number of rows, means and population covariances of the columns.
+
+    Rows may stand for ``count`` rows each, over which the first column varies by ``spread``.
+    """
+    n = F.col(count) if count else F.lit(1)
+    total, *means = rows.agg(F.sum(n), *[F.sum(n * F.col(c)) / F.sum(n) for c in cols]).first()
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    got = rows.agg(F.count(F.lit(1)), *[F.avg(c) for c in cols], *[F.covar_pop(cols[i], cols[j]) for i, j in pairs]).first()
+    off = [F.col(c) - F.lit(m) for c, m in zip(cols, means)]
+    got = rows.agg(*[F.sum(n * off[i] * off[j]) / F.sum(n) for i, j in pairs], F.sum(n * F.col(spread)) / F.sum(n) if spread else F.lit(0.0)).first()
     cov = np.zeros((len(cols), len(cols)))
-    for (i, j), value in zip(pairs, got[1 + len(cols):]):
-        cov[i, j] = cov[j, i] = value
-    return got[0], np.array(got[1:1 + len(cols)], float), cov
+    for (i, j), value in zip(pairs, got):
+        cov[i, j] = cov[j, i] = np.nan if value is None else value
+    cov[0, 0] += got[-1] or 0.0
+    return total, np.array(means, float), cov
 
 
 def _explained(moments: tuple[int, np.ndarray, np.ndarray], slopes: np.ndarray) -> float | None:
@@ -100,15 +104,10 @@ def exposure_model_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     does so with errors clustered by series, and ``f_pool`` tests all effects together.
     """
     cols = ["value", *EXPOSURE_REGRESSORS]
-    daily = treatment_rows(spark, data_dir)
-    rows = (regime_rows(daily, sector_exposure_index.compute(spark, data_dir)).where("x is not null")
-            .select(*SERIES, "iso_week", *cols).persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        fit = fit_fixed_effects(rows, SERIES, "iso_week", EXPOSURE_REGRESSORS, ["value"])
-        plain = _moments(rows, cols)
-        means = _moments(rows.groupBy(*SERIES).agg(*[F.avg(c).alias(c) for c in cols]), cols)
-    finally:
-        rows.unpersist()
+    rows = exposure_cells(spark, data_dir).where("x is not null")
+    fit = fit_fixed_effects(rows, SERIES, "iso_week", EXPOSURE_REGRESSORS, ["value"], grouped=GROUPED)
+    plain = _moments(rows, cols, *GROUPED)
+    means = _moments(rows.groupBy(*SERIES).agg(*[(F.sum(F.col("n") * F.col(c)) / F.sum("n")).alias(c) for c in cols]), cols)
     q, n, ssr = len(EXPOSURE_REGRESSORS), fit.n, float(fit.ssr[0])
     left, effects = n - fit.k_params, fit.n_entities + fit.n_periods - 2
     b = fit.coef[:q, 0]
@@ -156,6 +155,12 @@ def _months(fit: FixedEffectsFit, place: int, before: bool) -> list[int]:
             and (name.removeprefix("exposure:") < reference) == before and math.isfinite(fit.coef[i, place])]
 
 
+def path_mean(fit: FixedEffectsFit, place: int, before: bool) -> float | None:
+    """Plain mean of an outcome's determined coefficients on one side of the reference month."""
+    at = _months(fit, place, before)
+    return float(fit.coef[at, place].mean()) if at else None
+
+
 def event_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample, mean coefficients before and after the reference month, and partial
     R-squared of the event studies of postings, on-site and remote postings and their gap.
@@ -164,10 +169,9 @@ def event_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = []
     for name, place, fit, (sectors, first, last) in _event_studies(spark, data_dir):
-        mean = lambda at: float(fit.coef[at, place].mean()) if at else None
         alone = float(fit.ssr_of(_effects(fit))[place])
-        out.append((name, fit.n, fit.n_entities, sectors, first, last, mean(_months(fit, place, True)),
-                    mean(_months(fit, place, False)), float((alone - fit.ssr[place]) / alone) if alone > 0 else None))
+        out.append((name, fit.n, fit.n_entities, sectors, first, last, path_mean(fit, place, True),
+                    path_mean(fit, place, False), float((alone - fit.ssr[place]) / alone) if alone > 0 else None))
     report = spark.createDataFrame(out, "outcome string, n_cells long, n_series long, n_sectors long, first_month string, "
                                         "last_month string, pre_mean double, post_mean double, partial_r2 double")
     return materialize(spark, report, "event-study-report")
@@ -209,11 +213,10 @@ def event_study_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
     remaining cells don't determine are skipped.
     """
     whole, without = fit_without_each(event_cells(spark, data_dir), SERIES, "sector_name", "month", ["y"], "pc1", REFERENCE_MONTH)
-    mean = lambda fit, before: float(np.mean(fit.coef[at, 0])) if (at := _months(fit, 0, before)) else None
-    after, out = mean(whole, False), []
+    after, out = path_mean(whole, 0, False), []
     for sector, fit in without.items():
-        post = mean(fit, False)
-        out.append((sector, fit.n, mean(fit, True), post, None if post is None or after is None else post - after))
+        post = path_mean(fit, 0, False)
+        out.append((sector, fit.n, path_mean(fit, 0, True), post, None if post is None or after is None else post - after))
     return spark.createDataFrame(out, "sector_name string, n long, pre_mean double, post_mean double, post_shift double")
 
 

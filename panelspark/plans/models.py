@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from panelspark.functions.columns import safe_log
 from panelspark.functions.tdist import f_sf
 from panelspark.operators.absorb import fit_fixed_effects
-from panelspark.operators.stats import confidence_band, row_mean, standardize
+from panelspark.operators.stats import confidence_band, standardize
 from panelspark.plans.dates import PANEL_START, REFERENCE_MONTH, SHARE_PANEL_END
 from panelspark.plans.exposure import (
     EXPOSURE_INDEX_SQL, SOURCES, WEIGHTED_SCORES_SQL, sector_exposure_index,
@@ -36,6 +36,7 @@ from panelspark.plans.postings import (
     SA_MONTHLY_SQL, SERIES, SHARE_MONTHLY_PANEL_SQL, TREATMENT_FEATURES_SQL, decompose_share,
     remote_share_monthly_panel, sa_monthly, treatment_rows,
 )
+from panelspark.session import materialize
 from panelspark.sources.releases import published
 from panelspark.sources.store import save_model
 
@@ -45,21 +46,45 @@ POST_REGIME_SOURCES = ["genai_tasks", "task_rating", "applicability", "observed_
 PRE_REGIME_SOURCE = "ability_overlap"
 
 
-def regime_rows(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """Attach the regime-switching exposure to daily rows.
+def regime_exposure(counts: DataFrame, index: DataFrame) -> DataFrame:
+    """Each sector's exposure ``before`` and ``after`` the event.
 
-    Each row gets its sector's five scores (left match on sector_name); scores are
-    z-scored over the panel rows (sample sd); ``x = z(pre source) * (1 - post) +
-    mean of the non-null post-regime z-scores * post``, NULL if either part is.
+    ``counts`` has the number of panel rows (``n``) per ``sector_name``. The sectors' five scores are
+    z-scored over these rows (sample sd); before the event a sector has the z-score of one source,
+    after it the mean of those of the others. Both are NULL if either is missing.
     """
-    # the index holds one row per sector (bounded by the rule table)
-    scored = rows.join(F.broadcast(index.select("sector_name", *SOURCES)), "sector_name", "left")
-    z = standardize(scored, SOURCES)
-    m, _ = row_mean([f"z_{s}" for s in POST_REGIME_SOURCES])
-    post = F.col("post")
-    x = F.col(f"z_{PRE_REGIME_SOURCE}") * (1 - post) + m * post
+    sectors = counts.join(index, "sector_name", "left").select("sector_name", "n", *SOURCES).toPandas()  # one row per sector
+    n, scores = sectors[["n"]].to_numpy(float), sectors[SOURCES].to_numpy(float)
+    total = (n * ~np.isnan(scores)).sum(axis=0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        off = scores - np.nansum(n * scores, axis=0) / total
+        sd = np.sqrt(np.nansum(n * off ** 2, axis=0) / (total - 1))
+        z = np.where(sd > 0, off / sd, np.nan)
+        later = z[:, [SOURCES.index(s) for s in POST_REGIME_SOURCES]]
+        after = np.nansum(later, axis=1) / (~np.isnan(later)).sum(axis=1)
+    before = z[:, SOURCES.index(PRE_REGIME_SOURCE)]
+    rows = [(s, float(x), float(y)) for s, x, y in zip(sectors["sector_name"], before, after) if np.isfinite([x, y]).all()]
+    return counts.sparkSession.createDataFrame(rows, "sector_name string, before double, after double")
+
+
+def regime_rows(rows: DataFrame, index: DataFrame, count: str | None = None) -> DataFrame:
+    """Attach the regime-switching exposure ``x`` and ``post_x`` to panel rows, or to rows that stand for ``count`` of them."""
+    counts = rows.groupBy("sector_name").agg((F.sum(count) if count else F.count(F.lit(1))).alias("n"))
+    x = F.when(F.col("post") == 1, F.col("after")).otherwise(F.col("before"))
     # adding 0.0 turns the -0.0 of (0 * negative x) into 0.0
-    return z.withColumn("x", x).withColumn("post_x", post * F.col("x") + F.lit(0.0))
+    return (rows.join(F.broadcast(regime_exposure(counts, index)), "sector_name", "left")  # one row per sector
+            .withColumn("x", x + F.lit(0.0)).withColumn("post_x", F.col("post") * F.col("x") + F.lit(0.0)))
+
+
+GROUPED = ("n", "spread")
+
+
+def exposure_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily panel reduced once: per series, week and side of the event the number of rows,
+    their mean ``value`` and its variance (``spread``), with the exposure, which is the same for all of them."""
+    days = treatment_rows(spark, data_dir).groupBy(*SERIES, "iso_week", "post").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("value"), F.var_pop("value").alias("spread"))
+    return regime_rows(materialize(spark, days, "exposure-cells"), sector_exposure_index.compute(spark, data_dir), "n")
 
 
 def regime_exposure_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +100,8 @@ def _num(v) -> float | None:
     return None if math.isnan(v) else v
 
 
-def _twfe_fit(rows: DataFrame, xs: list[str]):
-    return fit_fixed_effects(rows, SERIES, "iso_week", xs, ["value"], correction="panel")
+def _twfe_fit(rows: DataFrame, xs: list[str], **options):
+    return fit_fixed_effects(rows, SERIES, "iso_week", xs, ["value"], correction="panel", **options)
 
 
 @published()
@@ -162,16 +187,11 @@ def posting_twfe_exposure(spark: SparkSession, data_dir: str, common_sample: boo
     in the restricted one); ``common_sample=True`` fits the restricted model on the
     full model's rows instead.
     """
-    rows = treatment_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     xs = ["post", "x", "post_x"]
-    try:
-        index = sector_exposure_index.compute(spark, data_dir)
-        full_rows = regime_rows(rows, index).filter(F.col("x").isNotNull())
-        full = _twfe_fit(full_rows, xs)
-        base_rows = full_rows if common_sample else rows
-        base = fit_fixed_effects(base_rows, SERIES, "iso_week", ["post"], ["value"], with_se=False)
-    finally:
-        rows.unpersist()
+    cells = exposure_cells(spark, data_dir)
+    scored = cells.filter(F.col("x").isNotNull())
+    full = _twfe_fit(scored, xs, grouped=GROUPED)
+    base = _twfe_fit(scored if common_sample else cells, ["post"], grouped=GROUPED, with_se=False)
     partial = float((base.ssr[0] - full.ssr[0]) / base.ssr[0]) if base.ssr[0] > 0 else None
     out = [(name, _num(full.coef[i, 0]), _num(full.se[i, 0]), full.n, partial)
            for i, name in enumerate(xs)]

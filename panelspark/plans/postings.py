@@ -8,7 +8,10 @@ the aggregation into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import iso_week, safe_log
@@ -16,7 +19,7 @@ from panelspark.operators.panel import (
     base_to_late_change, event_window, monthly_panel, period_mean, pre_post_change, rebase,
 )
 from panelspark.plans.dates import (
-    BASELINE_END, BASELINE_START, EVENT_DATE, LATE_END, LATE_START, REFERENCE_MONTH,
+    BASELINE_END, BASELINE_START, EVENT_DATE, LATE_END, LATE_START, REFERENCE_MONTH, calendar_month_end,
 )
 from panelspark.plans.deliveries import current_postings, current_shares
 from panelspark.sources.releases import published
@@ -80,14 +83,22 @@ GROUP BY ALL
 """
 
 
-def sa_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly cells of the seasonally adjusted variant."""
-    return monthly_panel(postings(spark, data_dir, "sa"), SERIES, "obs_date", "value")
+def days_of(*months: tuple[dt.date, dt.date]) -> Column:
+    """Whether ``obs_date`` lies in one of the ranges of months. It is a key of the current rows, so the filter reaches the scan."""
+    inside = [F.col("obs_date").between(F.lit(first), F.lit(calendar_month_end(last))) for first, last in months]
+    return reduce(lambda a, b: a | b, inside)
+
+
+def sa_monthly(spark: SparkSession, data_dir: str, days: Column | None = None) -> DataFrame:
+    """Monthly cells of the seasonally adjusted variant, of certain days if these are given."""
+    rows = postings(spark, data_dir, "sa")
+    return monthly_panel(rows if days is None else rows.filter(days), SERIES, "obs_date", "value")
 
 
-def remote_share_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean remote share (percent) per series and month, observed cells only."""
-    return monthly_panel(shares(spark, data_dir), SERIES, "obs_date", "value", out_value="share")
+def remote_share_monthly_panel(spark: SparkSession, data_dir: str, days: Column | None = None) -> DataFrame:
+    """Mean remote share (percent) per series and month, observed cells only, of certain days if these are given."""
+    rows = shares(spark, data_dir)
+    return monthly_panel(rows if days is None else rows.filter(days), SERIES, "obs_date", "value", out_value="share")
 
 
 SHARE_MONTHLY_PANEL_SQL = """
@@ -243,6 +254,7 @@ FROM p LEFT JOIN b USING (sector_name, region)
 
 def posting_base_to_late_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: 2022-11 level, mean of 2026-03..2026-06, and the percent change."""
+    # series without a value on these days have a row too, so all days are read
     return base_to_late_change(sa_monthly(spark, data_dir), SERIES, "month", "value",
                                REFERENCE_MONTH, LATE_START, LATE_END)
 
@@ -260,7 +272,7 @@ FROM (SELECT sector_name, region,
 
 def remote_share_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: plain mean of the monthly remote shares in the baseline year."""
-    return period_mean(remote_share_monthly_panel(spark, data_dir), SERIES, "month", "share",
+    return period_mean(remote_share_monthly_panel(spark, data_dir, days_of((BASELINE_START, BASELINE_END))), SERIES, "month", "share",
                        BASELINE_START, BASELINE_END, out_col="share_2021")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +64,11 @@ def as_of(data_dir: str, moment: dt.datetime) -> str:
     return f"{data_dir.rstrip('/')}{PUBLISHED_BEFORE}{moment.isoformat()}"
 
 
+def utc_time(moment: dt.datetime) -> Column:
+    """A UTC time as a timestamp, whatever the session time zone."""
+    return F.timestamp_micros(F.lit(int(moment.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``data_dir`` with its declared schema.
 
@@ -72,6 +77,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder, _, moment = data_dir.partition(PUBLISHED_BEFORE)
     table = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
     if moment and "published_at" in table.columns:
-        utc = dt.datetime.fromisoformat(moment).replace(tzinfo=dt.timezone.utc)
-        table = table.where(F.col("published_at") < F.timestamp_micros(F.lit(int(utc.timestamp() * 1_000_000))))
+        table = table.where(F.col("published_at") < utc_time(dt.datetime.fromisoformat(moment)))
     return table

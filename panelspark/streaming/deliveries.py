@@ -31,7 +31,8 @@ from panelspark.operators.panel import monthly_panel
 from panelspark.plans.deliveries import CURRENT_SHARES_SQL, POSTING_KEY, SHARE_KEY
 from panelspark.plans.postings import MONTHLY_PANEL_SQL
 from panelspark.session import fresh_dir, path_exists
-from panelspark.sources.tables import SCHEMAS, read_table, table_path
+from panelspark.sources.releases import publish, read_version
+from panelspark.sources.tables import SCHEMAS, as_of, read_table, table_path, utc_time
 
 MONTH_KEY = ["sector_name", "region", "variant", "month"]
 MONTH_CELLS = "sector_name string, region string, variant string, month date, value double, n_days long"
@@ -53,16 +54,18 @@ def _table_stream(spark: SparkSession, data_dir: str, table: str) -> tuple[str,
     return (data_dir, f"{table}.parquet") if single else (path, None)
 
 
-def read_current(spark: SparkSession, changelog: str, keys: list[str], months=None, before=None) -> DataFrame:
+def read_current(spark: SparkSession, changelog: str, keys: list[str], cells: DataFrame | None = None, before=None) -> DataFrame:
     """Current rows from a day changelog: the latest (published_at, value) per key, of the
-    deliveries before a time if one is given. A changelog without a batch yet is empty."""
+    deliveries before a time and in the (series, variant, month) cells if these are given. A
+    changelog without a batch yet is empty."""
     if not path_exists(spark, changelog):
         kinds = {f.name: f.dataType for f in SCHEMAS["posting_index"]}
         empty = T.StructType([T.StructField(c, kinds[c]) for c in [*keys, "value", "published_at"]])
         return spark.createDataFrame([], empty)
     log = spark.read.parquet(changelog)
-    if months is not None:
-        log = log.filter(F.col("month").isin(list(months)))
+    if cells is not None:
+        months = [r[0] for r in cells.select("month").distinct().collect()]  # these prune the log's partitions
+        log = log.filter(F.col("month").isin(months)).join(cells, MONTH_KEY, "left_semi")
     if before is not None:
         log = log.filter(F.col("published_at") < before)
     return latest_per_key(log, keys, "published_at", ["value"])
@@ -101,8 +104,7 @@ def _refresh_months(spark: SparkSession, touched: DataFrame, day_log: str, month
                     batch_id, before=None) -> DataFrame:
     """Recompute the touched (series, variant, month) cells, from the deliveries before a
     time if one is given, and append them."""
-    months = [r[0] for r in touched.select("month").distinct().collect()]
-    cur = read_current(spark, day_log, POSTING_KEY, months, before).withColumn("month", month_start("obs_date"))
+    cur = read_current(spark, day_log, POSTING_KEY, touched, before).withColumn("month", month_start("obs_date"))
     cells = monthly_panel(cur, ["sector_name", "region", "variant"], "obs_date", "value")
     fresh = (touched.join(cells, MONTH_KEY, "left")
              .select(*MONTH_KEY, "value", F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
@@ -171,6 +173,40 @@ def posting_stream_current(spark: SparkSession, data_dir: str, state_dir: str |
     return read_current(spark, paths["days"], POSTING_KEY).select(*POSTING_KEY, "value", "published_at")
 
 
+def _log_versions(spark: SparkSession, landing: str, state_dir: str, run: int) -> None:
+    """Consume the files that the checkpoint does not know yet, and log their deliveries with the number of the run."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*POSTING_KEY, "published_at", nan_to_null("value").alias("value"), F.lit(run).alias("run"))
+        rows.distinct().write.mode("append").parquet(f"{state_dir}/versions")
+
+    query = (_stream(spark, landing, "posting_index", 8, None).writeStream.foreachBatch(handle)
+             .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def posting_stream_restart(spark: SparkSession, data_dir: str, stop: dt.datetime = dt.datetime(2024, 1, 1),
+                           state_dir: str | None = None) -> DataFrame:
+    """Current posting rows after the stream was stopped at a UTC time and restarted.
+
+    The deliveries published before ``stop`` arrive first and are consumed by one run; a second
+    run resumes from its checkpoint with the others. Each run ends with a new version of the
+    current table. ``n_versions`` counts the deliveries of a row over both runs, and ``in_first_run``
+    says whether the row was there at the stop. Batches that are consumed twice change nothing.
+    """
+    state_dir = state_dir or fresh_dir(spark, "posting_restart")
+    landing, current = f"{state_dir}/landing", f"{state_dir}/current"
+    early = read_table(spark, as_of(data_dir, stop), "posting_index")
+    late = read_table(spark, data_dir, "posting_index").where(F.col("published_at") >= utc_time(stop))
+    for run, deliveries in enumerate((early, late), 1):
+        deliveries.repartitionByRange("published_at").write.mode("append").parquet(landing)
+        _log_versions(spark, landing, state_dir, run)
+        rows = spark.read.parquet(f"{state_dir}/versions").groupBy(*POSTING_KEY).agg(
+            F.max_by("value", "published_at").alias("value"), F.max("published_at").alias("published_at"),
+            F.count_distinct("published_at").alias("n_versions"), (F.min("run") == 1).alias("in_first_run"))
+        version = publish(spark, current, {"current_postings": rows})
+    return read_version(spark, current, "current_postings", version)
+
+
 def posting_stream_monthly(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Monthly posting means per series and variant, kept up to date by the stream."""
     state_dir = state_dir or fresh_dir(spark, "posting_stream")

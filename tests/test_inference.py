@@ -13,7 +13,7 @@ from panelspark.operators.absorb import fit_fixed_effects
 from panelspark.operators.stats import standardize
 from panelspark.plans import deliveries, inference, models
 from panelspark.plans.dates import REFERENCE_MONTH
-from panelspark.plans.exposure import sector_exposure_index
+from panelspark.plans.exposure import SOURCES, sector_exposure_index
 from panelspark.plans.postings import treatment_rows
 from panelspark.sources.tables import SCHEMAS, read_table
 from tests.dense import dense_fit
@@ -24,8 +24,16 @@ XS = ["post", "x", "post_x"]
 
 @pytest.fixture(scope="module")
 def exposure_rows(spark, sf001):
-    rows = treatment_rows(spark, sf001)
-    return models.regime_rows(rows, sector_exposure_index(spark, sf001)).where("x is not null").toPandas()
+    rows = treatment_rows(spark, sf001).toPandas()
+    scores = sector_exposure_index(spark, sf001).toPandas().set_index("sector_name")
+    z = {}
+    for source in SOURCES:
+        own = rows.sector_name.map(scores[source])
+        z[source] = (own - own.mean()) / own.std()
+    later = pd.DataFrame({s: z[s] for s in models.POST_REGIME_SOURCES}).mean(axis=1)
+    rows["x"] = z[models.PRE_REGIME_SOURCE].where(rows.post == 0, later).where(z[models.PRE_REGIME_SOURCE].notna() & later.notna())
+    rows["post_x"] = rows.post * rows.x
+    return rows.dropna(subset="x")
 
 
 def test_exposure_model_coefficients_match_dense(spark, sf001, exposure_rows):

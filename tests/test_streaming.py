@@ -5,6 +5,8 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from panelspark.plans.deliveries import posting_delivery_ingest
 from panelspark.functions.columns import utc_date
@@ -139,3 +141,13 @@ def test_rerun_of_an_earlier_day_and_skipped_days(spark, tmp_path):
     assert refresh(1) == [10.0] and refresh(2) == [20.0]
     assert st.last_stored_day(spark, str(tmp_path / "s")) == dt.date(2024, 2, 4)
     assert [r["value"] for r in st.read_refreshed_months(spark, str(tmp_path / "s")).collect()] == [50.0]
+
+
+@pytest.mark.parametrize("stop", [dt.datetime(2023, 6, 1), dt.datetime(2000, 1, 1), dt.datetime(2100, 1, 1)])
+def test_restarted_stream_equals_one_batch(spark, sf001, stop):
+    rows = st.posting_stream_restart(spark, sf001, stop)
+    raw = read_table(spark, sf001, "posting_index")
+    want = current_postings(raw).join(raw.groupBy(*POSTING_KEY).agg(
+        F.count_distinct("published_at").alias("n_versions"), (F.min("published_at") < F.lit(stop)).alias("in_first_run")), POSTING_KEY)
+    cols = want.columns
+    assert set(rows.columns) == set(cols) and _rows(rows, cols) == _rows(want, cols)
