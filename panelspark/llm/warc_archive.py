@@ -10,10 +10,12 @@ import hashlib
 import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from urllib.parse import quote
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,9 @@ from panelspark.llm.storage import committed, open_root
 from panelspark.session import fresh_dir, materialize
 
 ROLL_BYTES = 512 << 20  # compressed size from which a file is closed
+SHARD_BYTES = 64 << 20, 1 << 30  # payload of a task: the first up to MANY_SHARDS tasks, then growing up to the second
+MANY_SHARDS = 1000
+BOUND_IDS = 32          # ids a shard that are looked at to find where shards end
 DATE = "2000-01-01T00:00:00Z"  # a fixed date keeps reruns equal byte for byte
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "path string, part bigint, number bigint, n_records bigint, n_bytes bigint"
@@ -98,6 +103,26 @@ def _pages(batches: Iterable[pa.RecordBatch], least_payload: int) -> Iterator[tu
                 notes[digest] = page_id  # the same page once more refers to its first copy
 
 
+def with_shard(rows: DataFrame, pages: DataFrame, id_col: str, body_col: str) -> tuple[DataFrame, int]:
+    """Add to rows with an ``id`` the shard that they go to, and return the number of shards.
+
+    Shards are ranges of ids of about equal length. Their number follows from the size of all payloads, and
+    their bounds from ids that a hash picks: the same pages always give the same shards.
+    """
+    n, size = pages.agg(F.count(F.lit(1)), F.sum(F.octet_length(F.col(body_col)))).first()
+    size = size or 0
+    shards = max(1, min(size // SHARD_BYTES[0], MANY_SHARDS), size // SHARD_BYTES[1])
+    every = max(1, n // (BOUND_IDS * shards))
+    picked = sorted(r[0] for r in pages.where(F.col(id_col).isNotNull() & (F.pmod(F.xxhash64(id_col), F.lit(every)) == 0)).select(id_col).collect())
+    bounds = [picked[i * len(picked) // shards] for i in range(1, shards)] if picked else []
+
+    @F.pandas_udf("int")
+    def shard(ids: pd.Series) -> pd.Series:
+        return pd.Series([0 if i is None or i != i else bisect_right(bounds, i) for i in ids], dtype="int32")
+
+    return rows.withColumn("shard", shard("id") if bounds else F.lit(0)), shards
+
+
 def write_archive(pages: DataFrame, folder: str | None = None, id_col: str = "page_id", url_col: str = "url",
                   body_col: str = "html", least_payload: int = 0, roll_bytes: int = ROLL_BYTES) -> DataFrame:
     """Write one record per row in ascending order of the ids, and return the manifest of files.
@@ -137,7 +162,8 @@ def write_archive(pages: DataFrame, folder: str | None = None, id_col: str = "pa
                 {"path": [f"{root}/{name}"], "part": [part], "number": [number], "n_records": [n], "n_bytes": [size]})
             number += 1
 
-    ordered = rows.unionByName(notes).repartitionByRange("id").sortWithinPartitions("id", "rank", "digest")
+    sharded, shards = with_shard(rows.unionByName(notes), pages, id_col, body_col)
+    ordered = sharded.repartitionById(shards, F.col("shard")).drop("shard").sortWithinPartitions("id", "rank", "digest", "url")
     return materialize(spark, ordered.mapInArrow(write, MANIFEST), "warc-manifest")
 
 
@@ -166,7 +192,7 @@ def read_archive(manifest: DataFrame, id_type: str = "bigint") -> DataFrame:
                     yield rows(held)
 
     text = re.sub(rf"(page_id|refers_to) {re.escape(id_type)}", r"\1 string", schema)
-    found = manifest.select("path").mapInArrow(read, text)
+    found = manifest.select("path").repartition(max(1, manifest.count()), "path").mapInArrow(read, text)
     return found.withColumns({c: F.col(c).cast(id_type) for c in ("page_id", "refers_to")})
 
 

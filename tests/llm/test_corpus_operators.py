@@ -203,6 +203,24 @@ def test_archive_round_trip(spark):
     assert warc_archive.read_archive(warc_archive.write_archive(pages.limit(0))).count() == 0
 
 
+def test_archives_of_the_same_pages_are_equal(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc_archive, "SHARD_BYTES", (3000, 9000))
+    monkeypatch.setattr(warc_archive, "MANY_SHARDS", 7)
+    rows = [(i if i % 41 else None, f"http://a.example/{i}", "<p>" + "x" * (i % 90), i) for i in range(900)]
+    rows += [(5, "http://b.example/", "<p>xxxxx", 1), (5, "http://a.example/", "<p>xxxxx", 1)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, shard int")
+    written = []
+    for run, frame in enumerate((pages.repartition(3), pages.orderBy(F.desc("url")).repartition(11))):
+        manifest = warc_archive.write_archive(frame, str(tmp_path / str(run)), roll_bytes=4000)
+        files = {os.path.basename(r["path"]): r["path"] for r in manifest.collect()}
+        written.append({name: open(path, "rb").read() for name, path in files.items()})
+        assert warc_archive.read_archive(manifest).count() == len(rows)
+    assert written[0] == written[1] and len({name[:12] for name in written[0]}) == 7
+    ids = [warc_archive.read_archive(manifest.where(F.col("path") == files[name])).agg(F.min("page_id"), F.max("page_id")).first() for name in sorted(files)]
+    ids = [r for r in ids if r[0] is not None]  # rows without an id come first
+    assert all(a[1] <= b[0] for a, b in zip(ids, ids[1:]))
+
+
 def test_tokens_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
