@@ -9,16 +9,19 @@ never matters.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import nan_to_null, utc_date
 from panelspark.operators.latest import latest_per_key, upsert_latest
+from panelspark.operators.panel import monthly_panel
 from panelspark.plans.dates import LATE_DELIVERY_DAYS
-from panelspark.session import fresh_dir
+from panelspark.session import fresh_dir, materialize
 from panelspark.sources.releases import publish, published, read_version, versions
-from panelspark.sources.tables import read_table
+from panelspark.sources.tables import read_table, utc_time
 
 POSTING_KEY = ["sector_name", "region", "variant", "obs_date"]
 SHARE_KEY = ["sector_name", "region", "obs_date"]
@@ -101,6 +104,42 @@ def posting_version_history(spark: SparkSession, data_dir: str, root: str | None
                          lambda before: posting_versions(deliveries, before))
 
 
+def posting_delivery_withdrawal(spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2023, 3, 1),
+                                end: dt.datetime = dt.datetime(2023, 4, 1), root: str | None = None) -> DataFrame:
+    """Withdraw the deliveries of a faulty period (UTC, the end excluded) and bring back the values that they had replaced.
+
+    One row per current value that came from the period: 'restored' with its latest other delivery,
+    or 'removed' if there is none. A new version under ``root`` holds the corrected current table and
+    monthly means, and the withdrawn deliveries; merging those into the corrected table gives the one
+    from before. A rerun gives the same version again.
+    """
+    deliveries = read_table(spark, data_dir, "posting_index")
+    faulty = lambda at: (F.col(at) >= utc_time(start)) & (F.col(at) < utc_time(end))
+    other = F.when(~faulty("published_at"), F.col("published_at"))
+    keys = materialize(spark, deliveries.groupBy(*POSTING_KEY).agg(
+        F.max("published_at").alias("last"), nan_to_null(F.max_by("value", "published_at")).alias("withdrawn_value"),
+        F.max(other).alias("published_at"), nan_to_null(F.max_by("value", other)).alias("value")), "withdrawal")
+    current = keys.where("published_at is not null").select(*POSTING_KEY, "value", "published_at")
+    publish(spark, root or fresh_dir(spark, "withdrawal-results"), {
+        "current_postings": current, "withdrawn_deliveries": deliveries.where(faulty("published_at")).distinct(),
+        "posting_monthly_panel": monthly_panel(current, ["sector_name", "region", "variant"], "obs_date", "value")})
+    change = F.when(F.col("published_at").isNull(), F.lit("removed")).otherwise(F.lit("restored"))
+    return keys.where(faulty("last")).select(*POSTING_KEY, change.alias("change"), "withdrawn_value", "value", "published_at")
+
+
+WITHDRAWAL_SQL = """
+WITH d AS (SELECT DISTINCT sector_name, region, variant, obs_date, published_at, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+                  published_at >= TIMESTAMPTZ '2023-03-01 00:00:00+00' AND published_at < TIMESTAMPTZ '2023-04-01 00:00:00+00' AS faulty
+           FROM posting_index),
+n AS (SELECT *, row_number() OVER (PARTITION BY sector_name, region, variant, obs_date ORDER BY published_at DESC) AS rn FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY sector_name, region, variant, obs_date ORDER BY published_at DESC) AS left_rn FROM d WHERE NOT faulty)
+SELECT n.sector_name, n.region, n.variant, n.obs_date, CASE WHEN r.left_rn IS NULL THEN 'removed' ELSE 'restored' END AS change,
+       n.value AS withdrawn_value, r.value, r.published_at
+FROM n LEFT JOIN r ON r.left_rn = 1 AND (r.sector_name, r.region, r.variant, r.obs_date) = (n.sector_name, n.region, n.variant, n.obs_date)
+WHERE n.rn = 1 AND n.faulty
+"""
+
+
 VERSION_HISTORY_SQL = """
 SELECT sector_name, region, variant, obs_date,
        (row_number() OVER w)::INTEGER AS version, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,

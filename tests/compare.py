@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["posting_index", "remote_share", "series_obs", "quotes", "code_crosswalk",
-          "exposure_scores", "employment", "sector_rules"]
+          "exposure_scores", "employment", "sector_rules", "posting_counts"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

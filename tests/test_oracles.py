@@ -4,6 +4,7 @@ same tables."""
 import pytest
 
 from panelspark.plans import cohorts as c
+from panelspark.plans import comparisons as v
 from panelspark.plans import deliveries as d
 from panelspark.plans import exposure as e
 from panelspark.plans import models as m
@@ -75,6 +76,9 @@ CASES = [
     (st.remote_share_stream_current, st.SHARE_STREAM_CURRENT_SQL, ["sector_name", "region", "obs_date"]),
     (st.posting_daily_refresh, st.LAST_DAY_REFRESH_SQL, ["sector_name", "region", "variant", "month"]),
     (s.pre_cutoff_ols_diagnostics, s.RESIDUAL_DIAGNOSTICS_SQL, ["x_name", "y_name"]),
+    (d.posting_delivery_withdrawal, d.WITHDRAWAL_SQL, ["sector_name", "region", "variant", "obs_date"]),
+    (v.matched_sector_gap, v.MATCHED_GAP_SQL, ["sector_name", "region"]),
+    (v.posting_count_index, v.COUNT_INDEX_SQL, ["sector_name", "month"]),
     (st.posting_stream_current, d.CURRENT_POSTINGS_SQL, ["sector_name", "region", "variant", "obs_date"]),
     (st.posting_stream_monthly, p.MONTHLY_PANEL_SQL, ["sector_name", "region", "variant", "month"]),
 ]

@@ -55,6 +55,17 @@ def test_deliveries_are_merged_into_the_stored_table(spark, sf001, tmp_path):
     assert None in reasons and reasons <= {None, "null", "nan", "nonpositive"}
 
 
+def test_withdrawn_deliveries_can_come_back(spark, sf001, tmp_path):
+    root, before = str(tmp_path), deliveries.posting_delivery_ingest(spark, sf001)
+    changed = deliveries.posting_delivery_withdrawal(spark, sf001, dt.datetime(2023, 1, 1), dt.datetime(2023, 7, 1), root)
+    current, withdrawn = (read_version(spark, root, name) for name in ("current_postings", "withdrawn_deliveries"))
+    assert {r[0] for r in changed.select("change").distinct().collect()} == {"restored", "removed"}
+    assert current.count() == before.count() - changed.where("change = 'removed'").count()
+    again = deliveries.upsert_latest(current, withdrawn, deliveries.POSTING_KEY, "published_at", ["value"])
+    again = again.withColumn("value", deliveries.nan_to_null("value")).select(before.columns)
+    assert again.count() == before.count() == again.intersect(before).count()
+
+
 def test_release_gives_the_figures_of_single_jobs(spark, sf001, tmp_path):
     root = str(tmp_path)
     got = dict(map(tuple, results.results_release(spark, sf001, root).collect()))
