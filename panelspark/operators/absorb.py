@@ -111,6 +111,12 @@ def _independent_columns(m: np.ndarray, tol: float = 1e-10) -> tuple[list[int],
     usable = scale > tol * max(scale.max(), 1.0)
     unit = np.where(usable, scale, 1.0)
     scaled = m / np.outer(unit, unit)
+    every = np.flatnonzero(usable).tolist()
+    try:
+        if (np.diag(np.linalg.cholesky(scaled[np.ix_(every, every)])) ** 2 > tol).all():
+            return every, every
+    except np.linalg.LinAlgError:
+        pass  # some columns depend on others
     factor = np.zeros_like(m)  # rows of a Cholesky factor over the columns kept
     keep: list[int] = []
     for i in np.flatnonzero(usable):
