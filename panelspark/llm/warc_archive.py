@@ -25,7 +25,7 @@ from panelspark.llm.storage import committed, open_root
 from panelspark.session import fresh_dir, materialize
 
 ROLL_BYTES = 512 << 20  # compressed size from which a file is closed
-SHARD_BYTES = 64 << 20, 1 << 30  # payload of a task: the first up to MANY_SHARDS tasks, then growing up to the second
+SHARD_BYTES = 16 << 20, 1 << 30  # payload of a task: the first up to MANY_SHARDS tasks, then growing up to the second
 MANY_SHARDS = 1000
 BOUND_IDS = 32          # ids a shard that are looked at to find where shards end
 DATE = "2000-01-01T00:00:00Z"  # a fixed date keeps reruns equal byte for byte
