@@ -1,7 +1,9 @@
 """Incremental ingest of the delivery feeds with Structured Streaming.
 
 Deliveries are read as a file stream (new Parquet files in a folder, oldest
-first). Each micro-batch is reduced to the latest delivery per key and appended,
+first). A run takes the files that wait in a few micro-batches, however many they
+are, so that catching up takes time in proportion to the deliveries. Each
+micro-batch is reduced to the latest delivery per key and appended,
 with its batch id, to a changelog partitioned by month. The current table is the
 latest entry per key over the changelog, so:
 
@@ -35,11 +37,17 @@ from panelspark.sources.releases import publish, read_version
 from panelspark.sources.tables import SCHEMAS, as_of, read_table, table_path, utc_time
 
 MONTH_KEY = ["sector_name", "region", "variant", "month"]
+#: Micro-batches in which a run takes the files that wait, at most
+BATCHES = 4
 MONTH_CELLS = "sector_name string, region string, variant string, month date, value double, n_days long"
 
 
-def _stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int,
+def _stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None,
             glob: str | None) -> DataFrame:
+    if files_per_batch is None:
+        where = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+        files = where.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(where).getFileCount()
+        files_per_batch = max(1, -(-files // BATCHES))
     r = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     if glob:
         r = r.option("pathGlobFilter", glob)
@@ -54,21 +62,14 @@ def _table_stream(spark: SparkSession, data_dir: str, table: str) -> tuple[str,
     return (data_dir, f"{table}.parquet") if single else (path, None)
 
 
-def read_current(spark: SparkSession, changelog: str, keys: list[str], cells: DataFrame | None = None, before=None) -> DataFrame:
-    """Current rows from a day changelog: the latest (published_at, value) per key, of the
-    deliveries before a time and in the (series, variant, month) cells if these are given. A
+def read_current(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
+    """Current rows from a day changelog: the latest (published_at, value) per key. A
     changelog without a batch yet is empty."""
     if not path_exists(spark, changelog):
         kinds = {f.name: f.dataType for f in SCHEMAS["posting_index"]}
         empty = T.StructType([T.StructField(c, kinds[c]) for c in [*keys, "value", "published_at"]])
         return spark.createDataFrame([], empty)
-    log = spark.read.parquet(changelog)
-    if cells is not None:
-        months = [r[0] for r in cells.select("month").distinct().collect()]  # these prune the log's partitions
-        log = log.filter(F.col("month").isin(months)).join(cells, MONTH_KEY, "left_semi")
-    if before is not None:
-        log = log.filter(F.col("published_at") < before)
-    return latest_per_key(log, keys, "published_at", ["value"])
+    return latest_per_key(spark.read.parquet(changelog), keys, "published_at", ["value"])
 
 
 def compact_changelog(spark: SparkSession, changelog: str, keys: list[str], out_path: str,
@@ -101,25 +102,32 @@ def _append_days(batch: DataFrame, keys: list[str], batch_id: int, path: str) ->
 
 
 def _refresh_months(spark: SparkSession, touched: DataFrame, day_log: str, month_log: str,
-                    batch_id, before=None) -> DataFrame:
+                    batch_id, before=None) -> None:
     """Recompute the touched (series, variant, month) cells, from the deliveries before a
-    time if one is given, and append them."""
-    cur = read_current(spark, day_log, POSTING_KEY, touched, before).withColumn("month", month_start("obs_date"))
-    cells = monthly_panel(cur, ["sector_name", "region", "variant"], "obs_date", "value")
-    fresh = (touched.join(cells, MONTH_KEY, "left")
-             .select(*MONTH_KEY, "value", F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
-                     F.lit(batch_id).alias("batch_id")))
-    fresh.write.mode("append").parquet(month_log)
-    return fresh
+    time if one is given, and append them.
+
+    Joining, choosing the latest deliveries and averaging all go by cell, so the log is shuffled once.
+    """
+    touched = touched.persist()
+    try:
+        months = [r[0] for r in touched.select("month").distinct().collect()]  # these prune the log's partitions
+        log = spark.read.parquet(day_log).filter(F.col("month").isin(months))
+        if before is not None:
+            log = log.filter(F.col("published_at") < before)
+        days = latest_per_key(log.join(touched, MONTH_KEY, "left_semi"), [*MONTH_KEY, "obs_date"], "published_at", ["value"])
+        cells = days.groupBy(*MONTH_KEY).agg(F.avg("value").alias("value"), F.count("value").alias("n_days"))
+        cells.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(month_log)
+    finally:
+        touched.unpersist()
 
 
 def run_posting_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                       files_per_batch: int = 1, glob: str | None = None,
+                       files_per_batch: int | None = None, glob: str | None = None,
                        monthly: bool = True) -> dict:
     """Consume posting deliveries from ``source_dir`` into changelogs under ``state_dir``.
 
-    Runs until the files available now are consumed; call again with the same
-    ``state_dir`` to resume from the checkpoint.
+    Runs until the files available now are consumed, in at most ``BATCHES`` micro-batches unless
+    ``files_per_batch`` is given; call again with the same ``state_dir`` to resume from the checkpoint.
     """
     paths = {"checkpoint": f"{state_dir}/checkpoint", "days": f"{state_dir}/days",
              "months": f"{state_dir}/months"}
@@ -127,15 +135,11 @@ def run_posting_stream(spark: SparkSession, source_dir: str, state_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.persist()
-        try:
-            _append_days(batch, POSTING_KEY, batch_id, paths["days"])
-            if monthly:
-                touched = batch.select("sector_name", "region", "variant",
-                                       month_start("obs_date").alias("month")).distinct()
-                _refresh_months(spark, touched, paths["days"], paths["months"], batch_id)
-        finally:
-            batch.unpersist()
+        _append_days(batch, POSTING_KEY, batch_id, paths["days"])
+        if monthly:
+            touched = batch.select("sector_name", "region", "variant",
+                                   month_start("obs_date").alias("month")).distinct()
+            _refresh_months(spark, touched, paths["days"], paths["months"], batch_id)
 
     q = (_stream(spark, source_dir, "posting_index", files_per_batch, glob).writeStream
          .foreachBatch(handle).option("checkpointLocation", paths["checkpoint"]).start())
@@ -147,7 +151,7 @@ def run_posting_stream(spark: SparkSession, source_dir: str, state_dir: str,
 
 
 def run_share_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                     files_per_batch: int = 1, glob: str | None = None) -> dict:
+                     files_per_batch: int | None = None, glob: str | None = None) -> dict:
     """Consume remote-share deliveries into a day changelog under ``state_dir``."""
     paths = {"checkpoint": f"{state_dir}/checkpoint", "days": f"{state_dir}/days"}
 

@@ -13,7 +13,7 @@ from panelspark.functions.columns import utc_date
 from panelspark.plans.deliveries import POSTING_KEY, SHARE_KEY, current_postings, current_shares
 from panelspark.plans.postings import SERIES
 from panelspark.operators.panel import monthly_panel
-from panelspark.sources.tables import read_table
+from panelspark.sources.tables import SCHEMAS, read_table
 from panelspark.streaming import deliveries as st
 
 
@@ -79,7 +79,6 @@ def test_daily_refresh_in_order_equals_full_run(spark):
             ("S", "R", "raw", dt.date(2024, 1, 30), 12.0, t(2024, 2, 2, 9)),
             ("S", "R", "sa", dt.date(2023, 12, 5), 7.0, t(2024, 2, 2, 23)),
             ("S", "R", "sa", dt.date(2023, 12, 5), None, t(2024, 2, 3, 1))]
-    from panelspark.sources.tables import SCHEMAS
     deliveries = spark.createDataFrame(rows, SCHEMAS["posting_index"])
     store = tempfile.mkdtemp(prefix="refresh-")
     days = sorted(r[0] for r in deliveries.select(utc_date("published_at")).distinct().collect())
@@ -151,3 +150,15 @@ def test_restarted_stream_equals_one_batch(spark, sf001, stop):
         F.count_distinct("published_at").alias("n_versions"), (F.min("published_at") < F.lit(stop)).alias("in_first_run")), POSTING_KEY)
     cols = want.columns
     assert set(rows.columns) == set(cols) and _rows(rows, cols) == _rows(want, cols)
+
+
+def test_many_waiting_files_take_few_batches(spark, tmp_path):
+    # made-up deliveries: each file has a new day and revises the first one
+    at = lambda day: dt.datetime(2024, 3, day, 6, tzinfo=dt.timezone.utc)
+    source, state = tmp_path / "posting_index.parquet", tmp_path / "state"
+    for day in range(1, 14):
+        rows = [("A", "R", "raw", dt.date(2024, 2, day), float(day), at(day)), ("A", "R", "raw", dt.date(2024, 1, 31), day * 10.0, at(day))]
+        spark.createDataFrame(rows, SCHEMAS["posting_index"]).coalesce(1).write.mode("append").parquet(str(source))
+    got = st.posting_stream_monthly(spark, str(tmp_path), str(state))
+    assert sorted((r.month.month, r.value, r.n_days) for r in got.collect()) == [(1, 130.0, 1), (2, 7.0, 13)]
+    assert 1 < len([name for name in os.listdir(state / "checkpoint" / "commits") if name.isdigit()]) <= st.BATCHES
