@@ -69,7 +69,8 @@ def read_current(spark: SparkSession, changelog: str, keys: list[str]) -> DataFr
         kinds = {f.name: f.dataType for f in SCHEMAS["posting_index"]}
         empty = T.StructType([T.StructField(c, kinds[c]) for c in [*keys, "value", "published_at"]])
         return spark.createDataFrame([], empty)
-    return latest_per_key(spark.read.parquet(changelog), keys, "published_at", ["value"])
+    # each batch holds a key once, so combining before the shuffle would only fill memory
+    return latest_per_key(spark.read.parquet(changelog).repartition(*keys), keys, "published_at", ["value"])
 
 
 def compact_changelog(spark: SparkSession, changelog: str, keys: list[str], out_path: str,
@@ -93,12 +94,12 @@ def read_monthly(spark: SparkSession, changelog: str) -> DataFrame:
     return cur.filter(F.col("n_days") > 0)
 
 
-def _append_days(batch: DataFrame, keys: list[str], batch_id: int, path: str) -> DataFrame:
-    latest = latest_per_key(batch.withColumn("value", nan_to_null("value")), keys,
-                            "published_at", ["value"])
-    out = latest.withColumn("month", month_start("obs_date")).withColumn("batch_id", F.lit(batch_id))
-    out.write.mode("append").partitionBy("month").parquet(path)
-    return out
+def _append_days(batch: DataFrame, keys: list[str], batch_id: int, path: str) -> None:
+    """Append the latest delivery per key of a batch. Rows are dealt out by month, so that each
+    task writes files for few months and their number grows with the rows."""
+    rows = batch.select(*keys, nan_to_null("value").alias("value"), "published_at", month_start("obs_date").alias("month"))
+    latest = latest_per_key(rows.repartitionByRange("month", *keys), ["month", *keys], "published_at", ["value"])
+    latest.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("month").parquet(path)
 
 
 def _refresh_months(spark: SparkSession, touched: DataFrame, day_log: str, month_log: str,

@@ -162,3 +162,19 @@ def test_many_waiting_files_take_few_batches(spark, tmp_path):
     got = st.posting_stream_monthly(spark, str(tmp_path), str(state))
     assert sorted((r.month.month, r.value, r.n_days) for r in got.collect()) == [(1, 130.0, 1), (2, 7.0, 13)]
     assert 1 < len([name for name in os.listdir(state / "checkpoint" / "commits") if name.isdigit()]) <= st.BATCHES
+
+
+def test_changelog_files_grow_with_rows_not_with_tasks_times_months(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"S{k}", "R", "raw", dt.date(2024, month, 5), 1.0, at) for month in range(1, 13) for k in range(40)]
+    spark.createDataFrame(rows, SCHEMAS["posting_index"]).write.parquet(str(tmp_path / "posting_index.parquet"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = st.posting_stream_current(spark, str(tmp_path), str(tmp_path / "state")).count()
+    finally:
+        spark.conf.set(setting, before)
+    batches = len(list((tmp_path / "state" / "checkpoint" / "commits").glob("[0-9]*")))
+    files = list((tmp_path / "state" / "days").glob("month=*/*.parquet"))
+    assert got == len(rows) and len(files) <= batches * (12 + int(spark.conf.get("spark.sql.shuffle.partitions")))
