@@ -179,16 +179,27 @@ def posting_stream_current(spark: SparkSession, data_dir: str, state_dir: str |
 
 
 def _log_versions(spark: SparkSession, landing: str, state_dir: str, run: int) -> None:
-    """Consume the files that the checkpoint does not know yet, and log their deliveries with the number of the run."""
+    """Consume the files that the checkpoint does not know yet, and log their deliveries with the number of the run.
+
+    Copies are logged as they come; :func:`_logged_rows` counts them once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*POSTING_KEY, "published_at", nan_to_null("value").alias("value"), F.lit(run).alias("run"))
-        rows.distinct().write.mode("append").parquet(f"{state_dir}/versions")
+        rows.write.mode("append").parquet(f"{state_dir}/versions")
 
     query = (_stream(spark, landing, "posting_index", 8, None).writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def _logged_rows(log: DataFrame) -> DataFrame:
+    """The current row of each key in a log of deliveries. One shuffle by key serves both steps: the copies of a
+    delivery become one version, and the versions of a key one row."""
+    versions = log.repartition(*POSTING_KEY).groupBy(*POSTING_KEY, "published_at").agg(F.max("value").alias("value"), F.min("run").alias("run"))
+    return versions.groupBy(*POSTING_KEY).agg(
+        F.max_by("value", "published_at").alias("value"), F.max("published_at").alias("published_at"),
+        F.count(F.lit(1)).alias("n_versions"), (F.min("run") == 1).alias("in_first_run"))
+
+
 def posting_stream_restart(spark: SparkSession, data_dir: str, stop: dt.datetime = dt.datetime(2024, 1, 1),
                            state_dir: str | None = None) -> DataFrame:
     """Current posting rows after the stream was stopped at a UTC time and restarted.
@@ -205,9 +216,7 @@ def posting_stream_restart(spark: SparkSession, data_dir: str, stop: dt.datetime
     for run, deliveries in enumerate((early, late), 1):
         deliveries.repartitionByRange("published_at").write.mode("append").parquet(landing)
         _log_versions(spark, landing, state_dir, run)
-        rows = spark.read.parquet(f"{state_dir}/versions").groupBy(*POSTING_KEY).agg(
-            F.max_by("value", "published_at").alias("value"), F.max("published_at").alias("published_at"),
-            F.count_distinct("published_at").alias("n_versions"), (F.min("run") == 1).alias("in_first_run"))
+        rows = _logged_rows(spark.read.parquet(f"{state_dir}/versions"))
         version = publish(spark, current, {"current_postings": rows})
     return read_version(spark, current, "current_postings", version)
 

@@ -178,3 +178,13 @@ def test_changelog_files_grow_with_rows_not_with_tasks_times_months(spark, tmp_p
     batches = len(list((tmp_path / "state" / "checkpoint" / "commits").glob("[0-9]*")))
     files = list((tmp_path / "state" / "days").glob("month=*/*.parquet"))
     assert got == len(rows) and len(files) <= batches * (12 + int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def test_logged_deliveries_are_shuffled_once(spark):
+    at = lambda day: dt.datetime(2024, 3, day, 6, tzinfo=dt.timezone.utc)
+    key = ("A", "R", "raw", dt.date(2024, 2, 1))
+    log = spark.createDataFrame([(*key, at(1), 1.0, 1), (*key, at(1), 1.0, 2), (*key, at(2), None, 2)],
+                                "sector_name string, region string, variant string, obs_date date, published_at timestamp, value double, run int")
+    rows = st._logged_rows(log)
+    assert [(r.value, r.n_versions, r.in_first_run) for r in rows.collect()] == [(None, 2, True)]
+    assert rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
