@@ -56,3 +56,18 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_dedup_is_a_hash_aggregate(spark, sf001):
     plan = _plan(deliveries.current_postings(read_table(spark, sf001, "posting_index")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def _combined_before_shuffle(plan: str) -> bool:
+    """Whether the deliveries are aggregated in the tasks that read them."""
+    steps = re.findall(r"(\w*Aggregate|Exchange|FileScan)\b", plan.split("Initial Plan")[0])
+    scans = [i for i, step in enumerate(steps) if step == "FileScan"]
+    assert scans
+    return any(steps[i - 1] != "Exchange" for i in scans)
+
+
+def test_withdrawal_groups_deliveries_after_their_shuffle(spark, sf001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(deliveries, "materialize", lambda spark, df, name: plans.append(_plan(df)) or df)
+    deliveries.posting_delivery_withdrawal(spark, sf001)
+    assert len(plans) == 1 and not _combined_before_shuffle(plans[0])
