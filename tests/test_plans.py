@@ -71,3 +71,7 @@ def test_withdrawal_groups_deliveries_after_their_shuffle(spark, sf001, monkeypa
     monkeypatch.setattr(deliveries, "materialize", lambda spark, df, name: plans.append(_plan(df)) or df)
     deliveries.posting_delivery_withdrawal(spark, sf001)
     assert len(plans) == 1 and not _combined_before_shuffle(plans[0])
+
+
+def test_copies_are_counted_after_their_shuffle(spark, sf001):
+    assert not _combined_before_shuffle(_plan(deliveries.delivery_duplicate_audit(spark, sf001)))
