@@ -291,7 +291,7 @@ def _earlier_result(deliveries: DataFrame, day: dt.date) -> DataFrame:
     known = deliveries.filter(F.col("published_at") < hi).withColumn("value", nan_to_null("value"))
     touched = (known.filter(F.col("published_at") >= lo)
                .select("sector_name", "region", "variant", month_start("obs_date").alias("month")).distinct())
-    cells = monthly_panel(latest_per_key(known, POSTING_KEY, "published_at", ["value"]),
+    cells = monthly_panel(latest_per_key(known.repartition(*POSTING_KEY), POSTING_KEY, "published_at", ["value"]),
                           ["sector_name", "region", "variant"], "obs_date", "value")
     return cells.join(touched, MONTH_KEY, "left_semi").select(*MONTH_KEY, "value", "n_days")
 

@@ -75,3 +75,11 @@ def test_withdrawal_groups_deliveries_after_their_shuffle(spark, sf001, monkeypa
 
 def test_copies_are_counted_after_their_shuffle(spark, sf001):
     assert not _combined_before_shuffle(_plan(deliveries.delivery_duplicate_audit(spark, sf001)))
+
+
+def test_current_rows_are_chosen_after_their_shuffle(spark, sf001):
+    feed, shares = (read_table(spark, sf001, name) for name in ("posting_index", "remote_share"))
+    merged = deliveries.upsert_latest(feed, feed, deliveries.POSTING_KEY, "published_at", ["value"])
+    for rows in (deliveries.current_postings(feed), deliveries.current_shares(shares)):
+        assert not _combined_before_shuffle(_plan(rows))
+    assert not re.search(r"partial_max.*\n.*Union", _plan(merged))
