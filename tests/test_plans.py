@@ -83,3 +83,8 @@ def test_current_rows_are_chosen_after_their_shuffle(spark, sf001):
     for rows in (deliveries.current_postings(feed), deliveries.current_shares(shares)):
         assert not _combined_before_shuffle(_plan(rows))
     assert not re.search(r"partial_max.*\n.*Union", _plan(merged))
+
+
+def test_versions_take_one_shuffle_and_one_sort(spark, sf001):
+    plan = _plan(deliveries.posting_versions(read_table(spark, sf001, "posting_index"))).split("Initial Plan")[0]
+    assert plan.count("Exchange ") == plan.count("Sort [") == 1 and not _combined_before_shuffle(plan)
